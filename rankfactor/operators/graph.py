@@ -119,11 +119,14 @@ def aggregate_neighbors(
     row.  Output: ``(id, msg)``.
     """
     t = triplets(edges, state, sides=sides, value=value)
-    t = t.select(F.col(to).alias("id"), message(t).alias("_msg")).filter(F.col("_msg").isNotNull())
-    if dim is not None:
-        return t.groupBy("id").agg(sum_vectors(lambda i: F.col("_msg")[i], dim).alias("msg"))
+    # Null messages are dropped after the aggregate, not by a filter: a filter
+    # on the message could be pushed below the join and evaluate it for
+    # vertices that send nothing.
+    t = t.select(F.col(to).alias("id"), message(t).alias("_msg"))
     fn = _AGGREGATES[agg] if isinstance(agg, str) else agg
-    return t.groupBy("id").agg(fn(F.col("_msg")).alias("msg"))
+    combined = sum_vectors(lambda i: F.col("_msg")[i], dim) if dim is not None else fn(F.col("_msg"))
+    g = t.groupBy("id").agg(combined.alias("msg"), F.count("_msg").alias("_sent"))
+    return g.filter(F.col("_sent") > 0).select("id", "msg")
 
 
 def update_vertices(

@@ -241,3 +241,21 @@ def _quantiles(df: DataFrame, col: str, qs: list[float], name: str, dtype: str)
     rows = est.select(F.posexplode("_v").alias("_i", "_x"))
     q_of = F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1)
     return rows.select(q_of.alias("q"), F.col("_x").cast(dtype).alias(name))
+
+
+def incoming_transition_mass(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbor aggregation: per page, the sum of ``1 / out_degree`` over its in-links."""
+    e = _edges(spark, folder)
+    state = G.out_degrees(e).select("id", F.col("out_degree").cast("double").alias("value"))
+    return G.aggregate_neighbors(e, state, lambda t: F.lit(1.0) / F.col("src_value"), to="dst", agg="sum", sides=("src",))
+
+
+def damped_incoming_mass(spark: SparkSession, folder: str) -> DataFrame:
+    """Vertex update: every page gets ``0.85 * incoming mass + 0.15``, pages without in-links 0.15."""
+    e = _edges(spark, folder)
+    state = G.vertices(e, F.lit(1.0))
+    msgs = incoming_transition_mass(spark, folder)
+    return G.update_vertices(
+        state, msgs, lambda value, msg: F.lit(1.0 - RESET_PROB) * F.coalesce(msg, F.lit(0.0)) + F.lit(RESET_PROB) * value,
+        missing="null",
+    )
