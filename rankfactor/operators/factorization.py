@@ -146,7 +146,29 @@ def _attach(rows: DataFrame, factors: DataFrame, key: str, out: str, hot: Stored
     return cold.unionByName(hot_j)
 
 
-def _half_step(cells: TrainingCells, side: _Side, factors: DataFrame, k: int, learn_rate: float, reg: float) -> DataFrame:
+@dataclass
+class _Exprs:
+    """Column expressions of a half-step, built once per training run.
+
+    The unrolled K-term expressions are large; building them once and
+    reusing them keeps the per-step planning cost on the driver small.
+    """
+
+    residual: object
+    gradient: object
+    step: object
+
+
+def _expressions(k: int, learn_rate: float, reg: float) -> _Exprs:
+    residual = (F.col("copies") * (F.col("weight") - dot("fa", "fb", k))).alias("_ce")
+    gradient = sum_vectors(lambda i: F.col("_ce") * F.col("fb")[i], k).alias("_g")
+    step = F.when(F.col("_gid").isNull(), F.col("features")).otherwise(
+        projected_step("features", "_g", 1.0 - learn_rate * reg, learn_rate, k)
+    ).alias("features")
+    return _Exprs(residual, gradient, step)
+
+
+def _half_step(cells: TrainingCells, side: _Side, factors: DataFrame, exprs: _Exprs) -> DataFrame:
     """Update the vectors of ``side.key`` ids; other vectors pass through."""
     a, b = side.key, side.other
     # Vectors of the updated side: both tables are bucketed by that id.
@@ -163,14 +185,10 @@ def _half_step(cells: TrainingCells, side: _Side, factors: DataFrame, k: int, le
     # Vectors of the other side: the one shuffle of the cells per half-step.
     other = cells.by_src if b == "src" else cells.by_dst
     u = _attach(t, factors, b, "fb", other.hot_ids, f"{b}_hot")
-    scaled = u.select(a, (F.col("copies") * (F.col("weight") - dot("fa", "fb", k))).alias("_ce"), "fb")
-    grad = scaled.groupBy(F.col(a).alias("_gid")).agg(sum_vectors(lambda i: F.col("_ce") * F.col("fb")[i], k).alias("_g"))
+    scaled = u.select(a, exprs.residual, "fb")
+    grad = scaled.groupBy(F.col(a).alias("_gid")).agg(exprs.gradient)
     j = factors.join(grad, factors["id"] == grad["_gid"], "left")
-    shrink = 1.0 - learn_rate * reg
-    new = F.when(F.col("_gid").isNull(), F.col("features")).otherwise(
-        projected_step("features", "_g", shrink, learn_rate, k)
-    )
-    return j.select("id", new.alias("features"))
+    return j.select("id", exprs.step)
 
 
 @dataclass
@@ -223,11 +241,12 @@ def nmf(
         else:
             seeded = init_factors(verts, k, seed)
         state = store(seeded.repartition(n, "id"), "factors", bucket_by="id", buckets=n)
+        exprs = _expressions(k, learn_rate, reg)
         if observe is not None:
             observe(0, state.df)
         for it in range(1, max_iter + 1):
             for side in (prepared.by_src, prepared.by_dst):
-                new = store(_half_step(prepared, side, state.df, k, learn_rate, reg), "factors", bucket_by="id", buckets=n)
+                new = store(_half_step(prepared, side, state.df, exprs), "factors", bucket_by="id", buckets=n)
                 state.drop()
                 state = new
             if observe is not None:
