@@ -221,14 +221,18 @@ def pagerank(
     ``vertex_ids (id)`` may add vertices that are on no edge.  An empty
     graph gives an empty table.
     """
-    e = edges.select("src", "dst")
-    verts = vertices(e)
-    if vertex_ids is not None:
-        verts = verts.unionByName(vertex_ids.select("id")).distinct()
-    run = propagate(
-        folded_transitions(e), verts.select("id", F.lit(1.0).alias("x")),
-        reset_prob=reset_prob, max_iter=max_iter, tol=tol, partitions=partitions, hot_rows=hot_rows,
-    )
+    # The input is read once: every later pass works from the stored transitions.
+    transitions = store(folded_transitions(edges.select("src", "dst")), "transitions")
+    try:
+        verts = vertices(transitions.df)
+        if vertex_ids is not None:
+            verts = verts.unionByName(vertex_ids.select("id")).distinct()
+        run = propagate(
+            transitions.df, verts.select("id", F.lit(1.0).alias("x")),
+            reset_prob=reset_prob, max_iter=max_iter, tol=tol, partitions=partitions, hot_rows=hot_rows,
+        )
+    finally:
+        transitions.drop()
     return PageRank(normalize_ranks(run.scores, "x", total=run.total), run)
 
 
