@@ -46,9 +46,9 @@ def parts_for(size: int) -> int:
     return max(1, math.ceil(size / PART_BYTES))
 
 
-def text_blocks(docs: DataFrame, size: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``(block, doc_id, text)``, dealt out by ``block``; a block holds about ``BLOCK_BYTES`` of text."""
-    n = max(1, math.ceil(size / BLOCK_BYTES))
+def text_blocks(docs: DataFrame, size: int, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """``(block, doc_id, text)``, dealt out by ``block``; a block holds about ``block_bytes`` of text."""
+    n = max(1, math.ceil(size / block_bytes))
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     return named.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).alias("block"), "doc_id", "text").repartition("block")
 

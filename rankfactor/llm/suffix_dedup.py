@@ -22,7 +22,9 @@ from rankfactor.llm.arrays import covered, runs, span_hashes, text_bytes
 from rankfactor.llm.suffixes import sort_suffixes
 
 ANCHOR = 32
-SHARD_BYTES = 8 << 20
+# Text for each block and for each shard; a task needs up to about 100 times the bytes it sorts at once.
+BLOCK_BYTES = 2 << 20
+SHARD_BYTES = 2 << 20
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -78,7 +80,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "d
     """
     size = blocks.text_size(docs, text)
     parts, shards = blocks.parts_for(size // 8), max(1, math.ceil(size / SHARD_BYTES))
-    dealt = blocks.text_blocks(docs, size, doc_id, text)
+    dealt = blocks.text_blocks(docs, size, doc_id, text, BLOCK_BYTES)
     id_type = dealt.schema["doc_id"].dataType.simpleString()
 
     def parse(table: pa.Table):
