@@ -24,7 +24,7 @@ from rankfactor.llm.suffixes import sort_suffixes
 ANCHOR = 32
 # Text for each block and for each shard; a task needs up to about 100 times the bytes it sorts at once.
 BLOCK_BYTES = 2 << 20
-SHARD_BYTES = 2 << 20
+SHARD_BYTES = 1 << 20
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,9 +59,9 @@ def repeated_starts(pieces: list[bytes], often: np.ndarray, length: int) -> list
     ends = np.cumsum(sizes)
     text[ends - 1] = 0  # no letter: keeps pieces apart
     order, shared = sort_suffixes(text, length)
-    piece = np.repeat(np.arange(len(pieces)), sizes)
-    valid = np.arange(len(text)) + length < np.repeat(ends, sizes)
-    group = np.cumsum(shared < length)
+    piece = np.repeat(np.arange(len(pieces), dtype=np.int32), sizes)
+    valid = np.arange(len(text)) + length < ends[piece]
+    group = np.cumsum(shared < length, dtype=np.int32)
     weight = np.where(valid[order], 1 + often[piece[order]], 0)
     again = np.zeros(len(text), bool)
     again[order] = (np.bincount(group, weight)[group] > 1) & valid[order]

@@ -30,6 +30,7 @@ class LetterQueues:
 
     def push(self, letters: np.ndarray, places: np.ndarray, shared: np.ndarray) -> None:
         """Append entries; ``letters`` is sorted."""
+        places, shared = places.astype(np.int32), shared.astype(np.int32)
         cuts = np.flatnonzero(np.diff(letters, prepend=-1))
         for a, b in zip(cuts, [*cuts[1:], len(letters)]):
             self.runs.setdefault(int(letters[a]), []).append((places[a:b], shared[a:b]))
@@ -44,7 +45,7 @@ class LetterQueues:
             for i, run in enumerate(runs):
                 if isinstance(run[0], np.ndarray):
                     at = self.file.tell()
-                    self.file.write(run[0].astype(np.int64).tobytes() + run[1].astype(np.int64).tobytes())
+                    self.file.write(run[0].tobytes() + run[1].tobytes())
                     runs[i] = (at, len(run[0]))
         self.held = 0
 
@@ -54,10 +55,10 @@ class LetterQueues:
         for first, second in self.runs.pop(letter, []):
             if not isinstance(first, np.ndarray):
                 self.file.seek(first)
-                first, second = np.frombuffer(self.file.read(16 * second), np.int64).reshape(2, -1)
+                first, second = np.frombuffer(self.file.read(8 * second), np.int32).reshape(2, -1)
             out.append((first, second))
         if not out:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
+            return np.zeros(0, np.int32), np.zeros(0, np.int32)
         return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -181,7 +182,7 @@ class _Prefixes:
 
 
 def sort_suffixes(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """All suffixes of ``text`` in ascending order, and the prefix each shares with the one before, up to ``limit``.
+    """All suffixes of ``text`` (under 2**31 letters) in ascending order, and the prefix each shares with the one before, up to ``limit``.
 
     With ``limit`` 0 only the order is worked out.
     """
@@ -195,9 +196,9 @@ def sort_suffixes(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]
     prefixes = _Prefixes(text, limit) if limit else None
 
     def common(a, b) -> np.ndarray:
-        return prefixes.common(np.asarray(a), np.asarray(b)) if limit else np.zeros(len(a), np.int64)
+        return (prefixes.common(a, b) if limit else np.zeros(len(a))).astype(np.int32)
 
-    seed_shared = np.concatenate([[0], common(seeds[:-1], seeds[1:])])[: len(seeds)]
+    seed_shared = np.concatenate([[0], common(seeds[:-1], seeds[1:])]).astype(np.int32)[: len(seeds)]
     letters = np.unique(text)
     cuts = np.searchsorted(text[seeds], letters)
 
@@ -206,9 +207,8 @@ def sort_suffixes(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]
         done, run = [], step.queues.pop(letter)
         while len(run[0]):
             done.append(run)
-            run = step.scan(*run, letter)
-        places, shared = (np.concatenate(x) for x in zip(*done)) if done else run
-        return places, shared
+            run = tuple(x.astype(np.int32) for x in step.scan(*run, letter))
+        return tuple(np.concatenate(x) for x in zip(*done)) if done else run
 
     falling: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     step = _Induction(text, ~rising, limit)
@@ -218,7 +218,7 @@ def sort_suffixes(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]
     for letter, a, b in zip(letters.tolist(), cuts, [*cuts[1:], len(seeds)]):
         places, shared = falling[letter] = bucket(step, letter)
         if b > a:
-            first = common(places[-1:], seeds[a : a + 1]) if len(places) else np.zeros(1, np.int64)
+            first = common(places[-1:], seeds[a : a + 1]) if len(places) else np.zeros(1, np.int32)
             step.scan(seeds[a:b], np.concatenate([first, seed_shared[a + 1 : b]]))
 
     order, lengths = [], []
@@ -227,11 +227,14 @@ def sort_suffixes(text: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]
         places, shared = bucket(step, letter)
         below, below_shared = falling.pop(letter)
         if len(below):  # now downwards: each shares with the one after it
-            first = common(places[-1:], below[-1:]) if len(places) else np.zeros(1, np.int64)
+            first = common(places[-1:], below[-1:]) if len(places) else np.zeros(1, np.int32)
             down = below[::-1], np.concatenate([first, below_shared[:0:-1]])
             step.scan(*down)
             places, shared = np.concatenate([places, down[0]]), np.concatenate([shared, down[1]])
         order.append(places)
-        lengths.append(np.concatenate([[0], shared[1:]])[: len(places)])
+        shared[:1] = 0
+        lengths.append(shared)
     order, lengths = np.concatenate(order)[::-1], np.concatenate(lengths)[::-1]
-    return order, np.concatenate([[0], lengths[:-1]])
+    lengths = np.roll(lengths, 1)
+    lengths[0] = 0
+    return order, lengths
