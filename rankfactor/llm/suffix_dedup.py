@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from rankfactor.llm import blocks
-from rankfactor.llm.arrays import covered, runs, span_hashes, text_bytes
+from rankfactor.llm.arrays import covered, mix, runs, span_hashes, text_bytes
 from rankfactor.llm.suffixes import sort_suffixes
 
 ANCHOR = 32
@@ -46,7 +46,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     starts, places = starts[inside], (least[inside] & low).astype(np.int64)
     new = np.flatnonzero(np.diff(places, prepend=-1))
     ends = np.append(new[1:], len(starts)) - 1
-    return starts[new], starts[ends] + 1 if len(new) else starts[new], hashes[places[new]]
+    return starts[new], starts[ends] + 1 if len(new) else starts[new], mix(hashes[places[new]])  # spread again: minima are small
 
 
 def repeated_starts(pieces: list[bytes], often: np.ndarray, length: int) -> list[np.ndarray]:
