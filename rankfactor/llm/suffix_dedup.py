@@ -105,6 +105,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "d
             "block": pa.array([table["block"][0].as_py()] * len(groups), pa.int64()),
             "shard": pa.array([int(shard[g[0]]) for g in groups], pa.int32()),
             "names": pa.array([names[g].tobytes() for g in groups], pa.binary()),
+            "anchors": pa.array([anchors[some[g]].tobytes() for g in groups], pa.binary()),
             "sizes": pa.array([(last[some[g]] - first[some[g]]).astype(np.int32).tobytes() for g in groups], pa.binary()),
             "twice": pa.array([np.packbits(counts[g] > 1).tobytes() for g in groups], pa.binary()),
             "pieces": pa.array([b"".join([whole[a:b] for a, b in map(spans.__getitem__, g.tolist())]) for g in groups], pa.large_binary()).cast(pa.binary()),
@@ -113,20 +114,28 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "d
     def sort(table: pa.Table) -> pa.Table:
         pieces: dict[int, bytes] = {}
         often: dict[int, bool] = {}
+        alike: dict[int, list[int]] = {}
         named = []
-        for names, sizes, twice, packed in zip(*[table[c] for c in ("names", "sizes", "twice", "pieces")]):
+        for names, anchors, sizes, twice, packed in zip(*[table[c] for c in ("names", "anchors", "sizes", "twice", "pieces")]):
             names = np.frombuffer(names.as_buffer(), np.uint64).tolist()
             ends = np.cumsum(np.frombuffer(sizes.as_buffer(), np.int32) + length - 1).tolist()
             packed = packed.as_py()
             named.append(names)
-            for name, a, b, more in zip(names, [0, *ends[:-1]], ends, blocks.unpack(twice, len(names)).tolist()):
+            anchors = np.frombuffer(anchors.as_buffer(), np.uint64).tolist()
+            for name, anchor, a, b, more in zip(names, anchors, [0, *ends[:-1]], ends, blocks.unpack(twice, len(names)).tolist()):
                 often[name] = more or name in pieces
-                pieces.setdefault(name, packed[a:b])
-        flags = dict(zip(pieces, repeated_starts(list(pieces.values()), np.array(list(often.values())), length)))
+                if name not in pieces:
+                    pieces[name] = packed[a:b]
+                    alike.setdefault(anchor, []).append(name)
+        # The only piece with its anchor can match nothing but its own copies.
+        flags = {n: np.full(len(pieces[n]) - length + 1, often[n]) for (n, *more) in alike.values() if not more}
+        several = [n for same in alike.values() if len(same) > 1 for n in same]
+        if several:
+            flags.update(zip(several, repeated_starts([pieces[n] for n in several], np.array([often[n] for n in several]), length)))
         bits = [np.packbits(np.concatenate([flags[n] for n in names])).tobytes() for names in named]
         return pa.table({"block": table["block"], "names": table["names"], "sizes": table["sizes"], "bits": pa.array(bits, pa.binary())})
 
-    sent = dealt.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(send, "block long, shard int, names binary, sizes binary, twice binary, pieces binary")
+    sent = dealt.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(send, "block long, shard int, names binary, anchors binary, sizes binary, twice binary, pieces binary")
     answers = sent.groupBy("shard").applyInArrow(sort, "block long, names binary, sizes binary, bits binary")
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
