@@ -26,7 +26,8 @@ from rankfactor.llm.components import connected_components
 # this many; every fingerprint is then searched.
 TREE_SAMPLE = 100_000
 SHARD_PRINTS = 20_000
-_BRUTE = 1024
+# A branch is compared directly once it has at most this many pairs.
+_COMPARE = 1 << 24
 
 
 def fingerprint(text: str | None, shingle: int = 3, seed: int = 42) -> int:
@@ -131,19 +132,19 @@ def close_pairs(prints: np.ndarray, guests: np.ndarray, bits: int) -> Iterator[t
         places, visiting = waiting.pop()
         if visiting.all():
             continue
-        here = prints[places]
-        split = _split(here) if len(here) > _BRUTE else None
+        here, owners = prints[places], np.flatnonzero(~visiting)
+        # Owners alone decide the split: each branch has fewer of them, however many guests come along.
+        split = _split(here[owners]) if len(owners) * len(here) > _COMPARE else None
         if split is None:
-            owners = np.flatnonzero(~visiting)
-            for start in range(0, len(owners), _BRUTE):
-                rows = owners[start : start + _BRUTE]
+            for start in range(0, len(owners), 1024):
+                rows = owners[start : start + 1024]
                 for column in range(0, len(here), 1 << 14):
                     near = np.bitwise_count(here[rows, None] ^ here[None, column : column + (1 << 14)]) <= bits
                     a, b = np.nonzero(near)
                     yield places[rows[a]], places[b + column]
             continue
-        _, radius, far = split
-        inside, outside, then = _sides(far, radius, visiting, bits)
+        vantage, radius, _ = split
+        inside, outside, then = _sides(np.bitwise_count(here ^ vantage), radius, visiting, bits)
         waiting += [(places[inside], visiting[inside]), (places[outside], then[outside])]
 
 
