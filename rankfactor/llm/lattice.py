@@ -26,7 +26,7 @@ from rankfactor.llm.tables import group_key
 
 WORD_START = "▁"
 # Expectation steps over the training words.
-FIT_STEPS = 2
+FIT_STEPS = 1
 # Document classes with word scores of their own; all others share one.
 MOST_CLASSES = 8
 _COUNT_WORDS = 500_000
