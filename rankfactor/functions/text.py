@@ -25,13 +25,13 @@ SEP = r"[ \t\n\x0B\f\r]+"
 INT = r"[+-]?[0-9]+"
 NUM = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-LINK_LINE = rf"^({INT}){SEP}({INT})$"
-RATING_LINE = rf"^({INT}){SEP}({INT}){SEP}({NUM})$"
+LINK_LINE = rf"^({INT}){SEP}({INT})\z"
+RATING_LINE = rf"^({INT}){SEP}({INT}){SEP}({NUM})\z"
 
 
 def factor_line_pattern(k: int) -> str:
     """``(id,v1,...,vk)`` with exactly ``k`` numbers."""
-    return rf"^\(({INT})((?:,{NUM}){{{k}}})\)$"
+    return rf"^\(({INT})((?:,{NUM}){{{k}}})\)\z"
 
 
 def stripped(line: Column | str) -> Column:

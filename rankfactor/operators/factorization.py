@@ -105,9 +105,9 @@ def _hot_ids(folded: DataFrame, key: str, partitions: int, hot_rows: int) -> Dat
 
 
 def prepare_cells(cells: DataFrame, partitions: int | None = None, hot_rows: int = MIN_HOT_ROWS) -> TrainingCells:
-    """Fold and store ``cells (src, dst, weight)`` for training."""
+    """Fold and store ``cells (src, dst, weight)`` for training; cells with a null value are left out."""
     n = partitions or default_partitions(cells.sparkSession)
-    folded_table = store(fold_cells(cells.select("src", "dst", "weight")), "cells")
+    folded_table = store(fold_cells(cells.select("src", "dst", "weight").dropna()), "cells")
     folded = folded_table.df
     hot = {}
     for key in ("src", "dst"):

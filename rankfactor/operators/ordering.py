@@ -43,4 +43,4 @@ def top_rows(df: DataFrame, n: int, *order: Column, name: str = "position") -> D
     one task.
     """
     head = df.orderBy(*order).limit(n)
-    return head.select(*df.columns, F.row_number().over(Window.orderBy(*order)).alias(name))
+    return head.select(*df.columns, F.row_number().over(Window.orderBy(*order)).cast("bigint").alias(name))

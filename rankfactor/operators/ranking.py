@@ -217,12 +217,12 @@ def pagerank(
 ) -> PageRank:
     """PageRank by damped power iteration from the all-ones vector.
 
-    ``edges`` is ``(src, dst)``; repeats add weight and self-loops count.
-    ``vertex_ids (id)`` may add vertices that are on no edge.  An empty
+    ``edges`` is ``(src, dst)``; repeats add weight, self-loops count and
+    edges with a null end do not.  ``vertex_ids (id)`` may add vertices that are on no edge.  An empty
     graph gives an empty table.
     """
     # The input is read once: every later pass works from the stored transitions.
-    transitions = store(folded_transitions(edges.select("src", "dst")), "transitions")
+    transitions = store(folded_transitions(edges.select("src", "dst").dropna()), "transitions")
     try:
         verts = vertices(transitions.df)
         if vertex_ids is not None:

@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 
 from rankfactor.functions.vectors import dot
 
+# How many tasks at least share the cells of one item.
+LANES = 16
+
 
 def with_vectors(cells: DataFrame, model: DataFrame) -> DataFrame:
-    """Cells with ``src_features`` and ``dst_features`` attached (inner joins)."""
+    """Cells with ``src_features`` and ``dst_features`` attached (inner joins).
+
+    One item can hold a large share of all cells.  Each item vector is repeated
+    for ``LANES`` lanes and the cells of an item spread over them by user, so no
+    task gets an item whole.
+    """
     fs = model.select(F.col("id").alias("_sid"), F.col("features").alias("src_features"))
-    fd = model.select(F.col("id").alias("_did"), F.col("features").alias("dst_features"))
+    lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
+    fd = model.select(F.col("id").alias("_did"), F.col("features").alias("dst_features"), lanes.alias("_lane"))
     t = cells.join(fs, cells["src"] == fs["_sid"])
-    t = t.join(fd, t["dst"] == fd["_did"])
+    t = t.join(fd, (t["dst"] == fd["_did"]) & (F.pmod(F.xxhash64(t["src"]), F.lit(LANES)) == fd["_lane"]))
     return t.select(*cells.columns, "src_features", "dst_features")
 
 

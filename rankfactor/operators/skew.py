@@ -23,8 +23,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys below this many rows are never treated as hot, whatever the share.
-MIN_HOT_ROWS = 100_000
+# Only a key's share of the rows decides, so small and large tables get the same plan.
+MIN_HOT_ROWS = 1
 
 
 def hot_threshold(rows: int, partitions: int, min_rows: int = MIN_HOT_ROWS) -> int:

@@ -15,13 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankfactor.functions.vectors import dot
 from rankfactor.operators import factorization as NMF
 from rankfactor.operators import scoring as S
 from rankfactor.operators.ordering import with_position
 from rankfactor.sources.factors import factor_model, malformed_factor_lines as bad_factor_lines, parse_factor_lines
 from rankfactor.sources.ratings import malformed_rating_lines as bad_rating_lines, parse_rating_lines, rating_cells
 from rankfactor.sources.tables import lines_table, ratings_split, table
-from rankfactor.sources.writers import write_factors
+from rankfactor.sources.writers import write_factors, write_predictions
 from rankfactor.sources.factors import read_factors
 from rankfactor.session import scratch_path
 
@@ -359,3 +360,13 @@ def pagerank_dangling_links(spark: SparkSession, folder: str) -> DataFrame:
         F.col("o_custkey").alias("src"), F.col("l_partkey").alias("dst")
     )
     return pagerank(e).ranks
+
+
+def predict_given_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each distinct user-item pair of the rating log, write the predictions as lines and read them back."""
+    pairs = table(spark, folder, "ratings").select("src", "dst").filter((F.col("src") > 0) & (F.col("dst") < 0)).distinct()
+    scored = S.with_vectors(pairs, _model(spark, folder)).select("src", "dst", dot("src_features", "dst_features", K).alias("prediction"))
+    prefix = scratch_path(spark, "predictions") + "/"
+    write_predictions(scored, prefix)
+    cells = parse_rating_lines(spark.read.text(prefix + "product").select(F.lit("").alias("path"), F.col("value").alias("line")))
+    return cells.select("src", "dst", F.col("weight").alias("prediction"))

@@ -167,7 +167,7 @@ def strongest_endorsement(spark: SparkSession, folder: str) -> DataFrame:
     e = _edges(spark, folder)
     start = G.vertices(e).select("id", F.lit(1.0).alias("x"))
     run = R.propagate(
-        G.folded_transitions(e), start, reset_prob=RESET_PROB, max_iter=MAX_ITER, tol=TOL,
+        G.transition_weights(e), start, reset_prob=RESET_PROB, max_iter=MAX_ITER, tol=TOL,
         message=lambda x, w: x * w, combine=F.max,
         update=lambda old, msg, teleport: F.lit(1.0 - RESET_PROB) * F.coalesce(msg, F.lit(0.0)) + teleport,
     )

@@ -8,14 +8,12 @@ checkpoint written to the shared folder the cluster names in
 ``spark.checkpoint.dir``: the state survives the loss of any executor and the
 next step starts from a short plan.
 
-The checkpoint folder is read from the session.  Only when nothing is set
-and Spark runs in local mode (one machine, so a local folder is shared by
-every task) does the library pick a folder of its own.
+The checkpoint folder is read from the session.  When it is not set, a folder
+in the session's warehouse is used, which all executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark import StorageLevel
@@ -30,12 +28,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; iterative jobs need a shared folder "
-                "(for example an HDFS or object-store path) to checkpoint their state"
-            )
-        configured = tempfile.mkdtemp(prefix="rankfactor-checkpoints-")
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 

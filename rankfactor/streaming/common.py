@@ -23,12 +23,13 @@ from pyspark.sql.types import StructType
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of table ``name`` in ``folder`` (``<name>.parquet`` or ``<name>*.parquet``)."""
+    """Stream the Parquet files of table ``name`` in ``folder`` (``<name>.parquet``), a single file or a folder of part files."""
     schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A file stream lists folders; as a pattern, the exact name may also be one file.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:

@@ -126,3 +126,17 @@ def test_aggregate_and_update_vertices(spark):
     assert kept == {1: 2.0, 2: 14.0, 3: 8.0}
     nulls = dict(G.update_vertices(state, m, lambda v, msg: F.coalesce(msg, F.lit(0.0)), missing="null").collect())
     assert nulls == {1: 0.0, 2: 10.0, 3: 0.0}
+
+
+def test_strongest_share_ignores_how_often_a_link_was_seen(spark, scratch):
+    from rankfactor.plans.link_analysis import strongest_endorsement
+
+    seen = spark.createDataFrame([(1, 2), (1, 2), (1, 3), (2, 1), (3, None)], "src long, dst long")
+    seen.coalesce(2).write.parquet(f"{scratch}/links.parquet")
+    once = dict(strongest_endorsement(spark, scratch).collect())
+    assert once[2] == once[3]
+
+
+def test_edges_with_a_null_end_are_no_vertices(spark):
+    got = R.pagerank(spark.createDataFrame([(1, 2), (None, 2), (2, None)], "src long, dst long")).ranks.collect()
+    assert sorted(r["id"] for r in got) == [1, 2]

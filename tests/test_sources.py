@@ -114,3 +114,13 @@ def test_rank_text_order_and_refusal(spark, scratch):
     assert parsed == sorted(parsed, key=lambda p: (-p[1], p[0]))
     with pytest.raises(Exception):
         write_ranks(ranks, out)
+
+
+def test_line_patterns_end_at_the_very_end(spark):
+    from pyspark.sql import functions as F
+
+    from rankfactor.functions import text
+
+    for end in ("\u0085", " ", " "):
+        row = spark.range(1).select(F.lit(f"1 2{end}").rlike(text.LINK_LINE), F.lit(f"1 -2 0.5{end}").rlike(text.RATING_LINE), F.lit(f"(1,0.5){end}").rlike(text.factor_line_pattern(1)))
+        assert tuple(row.first()) == (False, False, False)
