@@ -25,6 +25,8 @@ from rankfactor.llm.arrays import span_hashes, text_bytes, word_spans
 from rankfactor.llm.tables import group_key
 
 WORD_START = "▁"
+# Closes a word in an array of many; words never hold a line break.
+_END = "\n"
 # Expectation steps over the training words.
 FIT_STEPS = 1
 # Document classes with word scores of their own; all others share one.
@@ -41,59 +43,101 @@ def read_pieces(path: str) -> list[str]:
 
 
 class PieceLattice:
-    """Pieces with their log probabilities."""
+    """Pieces with their log probabilities; reads many words at the same time.
+
+    All words lie in one flat array of letters, each closed by an end mark.  The
+    pieces form a tree of letters, kept as sorted keys: a step down the tree is a
+    binary search, made for the same letter of every word at once.
+    """
 
     def __init__(self, pieces: list[str], log_probs: np.ndarray):
-        self.logs = log_probs.tolist()
+        self.logs = np.asarray(log_probs, float)
         number = {piece: i for i, piece in enumerate(pieces)}
-        self.byte = [number[f"<0x{b:02X}>"] for b in range(256)]
-        self.known: dict[str, int] = {}
-        for piece, i in number.items():  # -1: only the beginning of longer pieces
-            for end in range(1, len(piece)):
-                self.known.setdefault(piece[:end], -1)
-            self.known[piece] = i
-
-    def edges(self, word: str) -> Iterator[tuple[int, int, list[int], float]]:
-        """Start, end, pieces and log probability of every step through a word, by ascending start."""
-        known, logs, n = self.known, self.logs, len(word)
-        for start in range(n):
-            spelled = False
-            for end in range(start + 1, n + 1):
-                i = known.get(word[start:end])
-                if i is None:
-                    break
-                if i >= 0:
-                    spelled |= end == start + 1
-                    yield start, end, (i,), logs[i]
-            if not spelled:  # a letter without a piece is spelled in bytes
-                parts = [self.byte[b] for b in word[start].encode("utf-8", "replace")]
-                yield start, start + 1, parts, sum(logs[i] for i in parts)
-
-    def score(self, word: str) -> float:
-        """Natural log of the probability of a word, summed over all its segmentations."""
-        return self._forward(list(self.edges(WORD_START + word)), len(word) + 1)[-1]
+        self.byte = np.array([number[f"<0x{b:02X}>"] for b in range(256)])
+        nodes: dict[int, int] = {}
+        ends: dict[int, int] = {}
+        for piece, i in number.items():
+            node = 0
+            for letter in piece:
+                node = nodes.setdefault(node << 21 | ord(letter), len(nodes) + 1)
+            ends[node] = i
+        self.keys = np.array(sorted(nodes), np.int64)
+        self.child = np.array([nodes[k] for k in self.keys.tolist()], np.int64)
+        self.piece = np.full(len(nodes) + 1, -1)
+        self.piece[list(ends)] = list(ends.values())
+
+    def _down(self, node: np.ndarray | int, letters: np.ndarray) -> np.ndarray:
+        """The node below each node for a letter, or 0."""
+        wanted = node << 21 | letters
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        return np.where(self.keys[at] == wanted, self.child[at], 0)
+
+    def _read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]], list[np.ndarray]]:
+        """Places where words begin and end, all steps through them, and the bytes of letters without a piece.
+
+        A step has the places it leads from and to, its piece and its log
+        probability, for many words; steps come in the order of their beginnings.
+        Letters without a piece are spelled in bytes and numbered after the pieces.
+        """
+        text = "".join([f"{WORD_START}{w}{_END}" for w in words])
+        letters = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+        ends = np.flatnonzero(letters == ord(_END))
+        starts = np.concatenate([[0], ends[:-1] + 1])
+        known, place = np.unique(letters, return_inverse=True)
+        first = self._down(0, known)
+        alone = self.piece[first] * (first > 0) - (first == 0)
+        bare = np.flatnonzero(alone < 0)
+        spelled = [self.byte[list(chr(known[i]).encode())] for i in bare]
+        alone[bare] = len(self.logs) + np.arange(len(bare))
+        logs = np.concatenate([self.logs, [self.logs[x].sum() for x in spelled]])
+
+        steps, here = [], starts
+        while len(here):
+            piece = alone[place[here]]
+            steps.append((here, here + 1, piece, logs[piece]))
+            origin, node, end = here, first[place[here]], here + 1
+            while len(origin):
+                node = self._down(node, letters[end]) * (node > 0)
+                on = node > 0
+                origin, node, end = origin[on], node[on], end[on] + 1
+                piece = self.piece[node]
+                whole = piece >= 0
+                if whole.any():
+                    steps.append((origin[whole], end[whole], piece[whole], logs[piece[whole]]))
+            here = here[letters[here + 1] != ord(_END)] + 1
+        return starts, ends, steps, spelled
 
     @staticmethod
-    def _forward(edges: list[tuple], n: int) -> list[float]:
-        total = [-math.inf] * (n + 1)
-        total[0] = 0.0
-        for start, end, _, log in edges:
-            new, old = total[start] + log, total[end]
-            if old < new:
-                old, new = new, old
-            total[end] = old + math.log1p(math.exp(new - old)) if new > -math.inf else old
+    def _forward(starts: np.ndarray, size: int, steps: list[tuple[np.ndarray, ...]]) -> np.ndarray:
+        """Log probability of all ways from the beginning of its word to each place."""
+        total = np.full(size, -np.inf)
+        total[starts] = 0.0
+        for origin, end, _, log in steps:
+            total[end] = np.logaddexp(total[end], total[origin] + log)
         return total
 
-    def add_expected(self, word: str, count: int, into: np.ndarray) -> None:
-        """Add how often each piece is expected in ``count`` copies of a word."""
-        n = len(word) + 1
-        edges = list(self.edges(WORD_START + word))
-        ahead = self._forward(edges, n)
-        behind = self._forward([(n - end, n - start, parts, log) for start, end, parts, log in reversed(edges)], n)
-        for start, end, parts, log in edges:
-            share = count * math.exp(ahead[start] + log + behind[n - end] - ahead[n])
-            for i in parts:
-                into[i] += share
+    def score(self, words: list[str]) -> np.ndarray:
+        """Natural log of the probability of each word, summed over all its segmentations."""
+        if not words:
+            return np.zeros(0)
+        starts, ends, steps, _ = self._read(words)
+        return self._forward(starts, ends[-1] + 1, steps)[ends]
+
+    def expected(self, words: list[str]) -> np.ndarray:
+        """How often each piece is expected in one copy of each word."""
+        if not words:
+            return np.zeros(len(self.logs))
+        starts, ends, steps, spelled = self._read(words)
+        size = ends[-1] + 1
+        ahead = self._forward(starts, size, steps)
+        behind = self._forward(ends, size, [(end, origin, piece, log) for origin, end, piece, log in reversed(steps)])
+        whole = np.repeat(ahead[ends], ends - starts + 1)
+        origin, end, piece, log = (np.concatenate(x) for x in zip(*steps))
+        times = np.bincount(piece, np.exp(ahead[origin] + log + behind[end] - whole[origin]), len(self.logs) + len(spelled))
+        out = times[: len(self.logs)]
+        for parts, n in zip(spelled, times[len(out) :]):
+            np.add.at(out, parts, n)
+        return out
 
 
 def count_words(docs: DataFrame, group: Column, groups: int, text: str = "text") -> DataFrame:
@@ -139,8 +183,7 @@ def fit_pieces(words: DataFrame, pieces: list[str], steps: int = FIT_STEPS) -> n
             lattice = PieceLattice(*model.value)
             total = np.zeros(len(lattice.logs))
             for batch in batches:
-                for word in batch["word"].to_pylist():
-                    lattice.add_expected(word, 1, total)
+                total += lattice.expected(batch["word"].to_pylist())
             used = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(total[used])], ["piece", "expected"])
 
@@ -202,7 +245,7 @@ def score_texts(docs: DataFrame, pieces: list[str], training: Column, doc_id: st
         for batch in batches:
             data, offsets = text_bytes(batch["word"])
             hashes = span_hashes(data, offsets[:-1], offsets[1:])
-            scores = np.fromiter((lattice.score(w) for w in batch["word"].to_pylist()), np.float32, batch.num_rows)
+            scores = lattice.score(batch["word"].to_pylist()).astype(np.float32)
             yield pa.RecordBatch.from_arrays([pa.array(blocks.part_of(hashes, parts)), pa.array(hashes.view(np.int64)), batch["counts"], pa.array(scores)], ["part", "hash", "counts", "log"])
 
     scored = words.mapInArrow(score, "part int, hash long, counts array<long>, log float")

@@ -155,12 +155,31 @@ def test_token_ids_match_the_library(docs):
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.text == known.decode(ids, skip_special_tokens=False)
 
 
+def segmentations(word, pieces):
+    """All ways to spell a word with pieces, letters without a piece in bytes."""
+    if not word:
+        yield []
+    for end in range(1, len(word) + 1):
+        if word[:end] in pieces:
+            yield from ([word[:end], *rest] for rest in segmentations(word[end:], pieces))
+    if word and word[0] not in pieces:
+        yield from ([*(f"<0x{b:02X}>" for b in word[0].encode()), *rest] for rest in segmentations(word[1:], pieces))
+
+
 def test_lattice_sums_all_segmentations():
-    pieces = [f"<0x{b:02X}>" for b in range(256)] + ["▁", "▁a", "a", "b", "ab", "▁ab"]
-    logs = np.log(np.full(len(pieces), 1 / len(pieces)))
-    p = 1 / len(pieces)
-    # ▁ab; ▁a b; ▁ ab; ▁ a b
-    assert np.isclose(lattice.PieceLattice(pieces, logs).score("ab"), np.log(p + 2 * p**2 + p**3))
+    pieces = [f"<0x{b:02X}>" for b in range(256)] + ["▁", "▁a", "a", "b", "ab", "▁ab", "abba", "xy"]
+    chance = dict(zip(pieces, np.random.default_rng(3).dirichlet(np.ones(len(pieces)))))
+    words = ["ab", "", "abbaab", "é", "xyx", "aébab", "\0", "b"]
+    read = lattice.PieceLattice(pieces, np.log(list(chance.values())))
+    want, expected = [], Counter()
+    for word in words:
+        ways = [(way, np.prod([chance[p] for p in way])) for way in segmentations("▁" + word, chance)]
+        want.append(sum(p for _, p in ways))
+        for way, p in ways:
+            for piece in way:
+                expected[piece] += p / want[-1]
+    assert np.allclose(read.score(words), np.log(want))
+    assert np.allclose(read.expected(words), [expected[p] for p in pieces])
 
 
 def test_forest_tells_secrets_on_held_out_findings(spark):
