@@ -19,9 +19,8 @@ from rankfactor.llm.tables import words_of
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    statistics = quality.text_statistics(docs)
-    fits = quality.fit_quality(written(statistics.drop("text"), "text-statistics"))
-    return quality.judge_quality(statistics, fits).filter("kept").select(*docs.columns)
+    statistics = written(quality.text_statistics(docs), "text-statistics")
+    return quality.judge_quality(statistics, quality.fit_quality(statistics)).filter("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

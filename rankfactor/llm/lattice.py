@@ -276,10 +276,10 @@ def score_texts(docs: DataFrame, pieces: list[str], training: Column, doc_id: st
         hashes, doc = tokenize(table)
         _, places = np.unique(hashes, return_inverse=True)
         order = np.argsort(found["part"].to_numpy())
-        gather = lambda name, kind: np.frombuffer(b"".join(found[name][int(i)].as_py() for i in order), kind)
+        gather = lambda name, kind: np.frombuffer(b"".join(found[name][int(i)].as_py() for i in order), kind)
         counts, logs = gather("counts", np.int64).reshape(-1, len(members)), gather("logs", np.float32).astype(float)
         seen = counts.sum(axis=1)
-        add = lambda x: np.bincount(doc, x[places], table.num_rows)
+        add = lambda x: np.bincount(doc, x[places], table.num_rows)
         n = np.bincount(doc, minlength=table.num_rows)
         by_class = []
         for i in range(len(members)):

@@ -73,11 +73,11 @@ def starter_findings(spark: SparkSession, n: int = 6000, seed: int = 7) -> DataF
     and of harmless strings.  Reviewed findings of one's own take their place.
     """
     r = random.Random(seed)
-    draw = lambda letters, low, high: "".join(r.choices(letters, k=r.randint(low, high)))
-    hexed = lambda low, high: r.choice([str, str.upper])(draw("0123456789abcdef", low, high))
-    mixed = lambda: draw(string.ascii_letters + string.digits, 20, 64)
-    word = lambda: draw("aeiou" + "nrstlh", 2, 9)
-    named = lambda: "_".join(r.choices(["your", "token", "here", "example", "api", "key", "value", "user", "config", "2024", "test1", "data"], k=4)) + "1"
+    draw = lambda letters, low, high: "".join(r.choices(letters, k=r.randint(low, high)))
+    hexed = lambda low, high: r.choice([str, str.upper])(draw("0123456789abcdef", low, high))
+    mixed = lambda: draw(string.ascii_letters + string.digits, 20, 64)
+    word = lambda: draw("aeiou" + "nrstlh", 2, 9)
+    named = lambda: "_".join(r.choices(["your", "token", "here", "example", "api", "key", "value", "user", "config", "2024", "test1", "data"], k=4)) + "1"
     keys = ["token", "api_key", "secret", "password", "access_key", "auth_token", "client_secret", "private_key", "credential"]
     sums = ["sha256", "md5", "commit", "checksum", "digest", "revision", "build", "hash"]
 

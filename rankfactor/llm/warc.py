@@ -218,7 +218,7 @@ def read_captures(archives: Archives, places: DataFrame) -> DataFrame:
             _, _, record = next(read_records(content[offset : offset + length]))
             head, http, payload = record[:-4].split(b"\r\n\r\n", 2)
             fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-            number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", fields.get(name, ""))) else None
+            number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", fields.get(name, ""))) else None
             rows.append({
                 "page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
                 "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"), "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),

@@ -21,7 +21,7 @@ SEPARATORS = " \t\n\x0b\x0c\r"
 @pytest.fixture(scope="module")
 def texts():
     r = random.Random(5)
-    word = lambda: "".join(r.choices("abcdeé", k=r.randint(1, 6)))
+    word = lambda: "".join(r.choices("abcdeé", k=r.randint(1, 6)))
     passage = " ".join(word() for _ in range(60))
     out = [" ".join(word() for _ in range(r.randint(1, 120))) for _ in range(60)]
     out += [f"{out[i]} {passage} {out[i + 1]}" for i in range(8)] + [out[3]] * 4
@@ -72,7 +72,7 @@ def test_suffix_order(letters):
         text = r.integers(0, letters, n)
         order, shared = suffixes.sort_suffixes(text, 9)
         want = sorted(range(n), key=lambda i: text[i:].tolist())
-        same = lambda a, b: len(os.path.commonprefix([text[a : a + 9].tolist(), text[b : b + 9].tolist()]))
+        same = lambda a, b: len(os.path.commonprefix([text[a : a + 9].tolist(), text[b : b + 9].tolist()]))
         assert order.tolist() == want
         assert shared.tolist() == [0, *map(same, want, want[1:])]
 
@@ -98,7 +98,7 @@ def test_mix_reaches_targets_and_repeats(spark):
     sources = written(rows.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", F.lit(1)), "t")
     targets = written(mixing.share_out(sources), "t")
     assert all(x.target <= 3 * x.source_size + 1e-6 for x in targets.collect())
-    taken = lambda: sorted(mixing.mix_sources(rows, targets, identity=("doc_id",)).select("doc_id", "source", "copies", "size").collect(), key=lambda x: x.doc_id)
+    taken = lambda: sorted(mixing.mix_sources(rows, targets, identity=("doc_id",)).select("doc_id", "source", "copies", "size").collect(), key=lambda x: x.doc_id)
     once = taken()
     assert once == taken() and max(x.copies for x in once) <= 3
     for x in targets.collect():
