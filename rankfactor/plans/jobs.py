@@ -14,6 +14,8 @@ strict mode the first one fails the job instead.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,30 +113,32 @@ def export_predictions(spark: SparkSession, model_prefix: str, output_prefix: st
 def merge_ratings_table(spark: SparkSession, table_path: str, rows: DataFrame, batch_id: str) -> DataFrame:
     """Upsert log ``rows`` into the current-ratings table at ``table_path``.
 
-    The table is a folder of snapshots ``version=<n>`` plus a ledger of the
-    batch ids already applied.  Re-applying a batch id leaves the table as
-    it is; otherwise the merge writes the next snapshot.  Returns the
-    current table.
+    Each merge writes a snapshot to a folder of its own and then commits it with
+    one row in a ledger; a merge that stops in between leaves the table as it
+    was and can be repeated.  A batch whose id or whose rows the ledger already
+    has changes nothing.  Returns the current table.
     """
     from rankfactor.streaming.common import read_epochs
-    from pyspark.sql import types as T
-
-    ledger_schema = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("version", T.LongType())])
-    ledger = read_epochs(spark, f"{table_path}/ledger", ledger_schema)
-    applied = ledger.agg(F.max("version").alias("v"), F.max(F.when(F.col("batch_id") == batch_id, 1)).alias("seen")).first()
-    version = applied["v"]
-    if applied["seen"]:
-        return spark.read.parquet(f"{table_path}/version={version}")
-    if version is None:
+
+    # Equal rows give equal figures in any order.
+    row = F.xxhash64(*sorted(rows.columns))
+    figures = rows.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.shiftright(row, 32))).first()
+    content = " ".join(map(str, figures))
+    schema = "batch_id string, content string, version long, snapshot string"
+    ledger = read_epochs(spark, f"{table_path}/ledger", schema)
+    seen = (F.col("batch_id") == batch_id) | (F.col("content") == content)
+    last, known = ledger.agg(F.max(F.struct("version", "snapshot")), F.count_if(seen)).first()
+    if known:
+        return spark.read.parquet(f"{table_path}/{last['snapshot']}")
+    if last is None:
         merged = L.current_ratings(rows)
-        version = 0
     else:
-        current = spark.read.parquet(f"{table_path}/version={version}")
-        merged = L.merge_current_ratings(current, rows)
-    version += 1
-    merged.write.mode("errorifexists").parquet(f"{table_path}/version={version}")
-    spark.createDataFrame([(batch_id, version)], ledger_schema).write.parquet(f"{table_path}/ledger/epoch={version}")
-    return spark.read.parquet(f"{table_path}/version={version}")
+        merged = L.merge_current_ratings(spark.read.parquet(f"{table_path}/{last['snapshot']}"), rows)
+    snapshot = f"snapshot-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{table_path}/{snapshot}")
+    entry = (batch_id, content, last["version"] + 1 if last else 1, snapshot)
+    spark.createDataFrame([entry], schema).coalesce(1).write.mode("append").parquet(f"{table_path}/ledger")
+    return spark.read.parquet(f"{table_path}/{snapshot}")
 
 
 def write_deduplicated_log(log: DataFrame, path: str) -> None:

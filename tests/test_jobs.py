@@ -74,3 +74,14 @@ def test_merge_ratings_table_is_idempotent(spark, scratch):
     again = jobs.merge_ratings_table(spark, path, b, "batch-2").collect()
     assert once == again
     assert once[0].weight == 0.8 and once[0].versions == 2 and once[0].dataset == "train"
+    assert jobs.merge_ratings_table(spark, path, b, "the same rows again").collect() == once
+
+
+def test_merge_that_stopped_before_its_commit_can_be_repeated(spark, scratch, monkeypatch):
+    rows = spark.sql("select 1L src, -1L dst, 0.2D weight, timestamp'2026-01-01' rated_at, timestamp'2026-01-01' received_at, 'train' dataset")
+    path = os.path.join(scratch, "current")
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark), "createDataFrame", lambda self, data, schema: 1 / 0 if data else spark.sql("select '' batch_id, '' content, 0L version, '' snapshot where false"))
+        with pytest.raises(ZeroDivisionError):
+            jobs.merge_ratings_table(spark, path, rows, "batch-1")
+    assert [r.versions for r in jobs.merge_ratings_table(spark, path, rows, "batch-1").collect()] == [1]

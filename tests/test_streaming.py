@@ -47,5 +47,5 @@ def test_stream_reads_a_folder_of_part_files_and_no_other_table(spark, data_dir,
     links = spark.read.parquet(f"{data_dir}/sf0.001/links.parquet")
     links.repartition(3).write.parquet(f"{scratch}/links.parquet")
     links.limit(50).withColumn("src", -links["src"]).write.parquet(f"{scratch}/links_old.parquet")
-    rows = lambda folder: sorted(map(tuple, link_sightings.stream_link_sightings(spark, folder).select("src", "dst", "sightings").collect()))
+    rows = lambda folder: sorted(map(tuple, link_sightings.stream_link_sightings(spark, folder).select("src", "dst", "sightings").collect()))
     assert rows(scratch) == rows(f"{data_dir}/sf0.001") != []
