@@ -30,15 +30,18 @@ Execution plan:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.functions.seeded import seeded_vector
 from rankfactor.functions.vectors import all_finite, dot, projected_step, sum_vectors
-from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, hot_keys, hot_threshold
+from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, hot_keys, hot_threshold, join_spread
 from rankfactor.session import StoredTable, default_partitions, store
 
 
@@ -267,13 +270,11 @@ def gradient(cells: DataFrame, factors: DataFrame, k: int, by: str = "src") -> D
     count.  ``by="src"`` gives the row gradient, ``by="dst"`` the column one.
     """
     other = "dst" if by == "src" else "src"
-    f = factors.select("id", "features")
-    fs = f.select(F.col("id").alias("_s"), F.col("features").alias("fs"))
-    fd = f.select(F.col("id").alias("_d"), F.col("features").alias("fd"))
-    folded = fold_cells(cells.select("src", "dst", "weight"))
-    t = folded.join(fs, folded["src"] == fs["_s"]).join(fd, F.col("dst") == fd["_d"])
-    f_other = "fd" if other == "dst" else "fs"
-    e = t.select(by, "copies", (F.col("copies") * (F.col("weight") - dot("fs", "fd", k))).alias("_ce"), f_other)
+    # The updated side joins first: the sums then follow a shuffle by the other side and combine before their own.
+    t = join_spread(fold_cells(cells.select("src", "dst", "weight")), factors, by, "id", other, {f"f_{by}": "features"})
+    t = join_spread(t, factors, other, "id", by, {f"f_{other}": "features"})
+    f_other = f"f_{other}"
+    e = t.select(by, "copies", (F.col("copies") * (F.col("weight") - dot("f_src", "f_dst", k))).alias("_ce"), f_other)
     return e.groupBy(F.col(by).alias("id")).agg(
         F.sum("copies").cast("bigint").alias("cells"),
         sum_vectors(lambda i: F.col("_ce") * F.col(f_other)[i], k).alias("gradient"),
@@ -291,6 +292,36 @@ def apply_gradient(factors: DataFrame, grad: DataFrame, learn_rate: float, reg:
     return j.select("id", *others, new.alias("features"))
 
 
+def fold_in(cells: DataFrame, items: DataFrame, k: int = 20, steps: int = 40, learn_rate: float = 0.01, reg: float = 0.1, seed: int = 42) -> DataFrame:
+    """Vectors ``(id, features)`` for users outside a model, its item vectors held fixed.
+
+    With fixed item vectors h the gradient of a user's vector f is
+    ``sum(weight * h) - sum(h h') f``.  Both sums are taken once per user, with
+    partial sums before the shuffle, so a user may have any number of cells;
+    the steps then need only the user's own row.  Users without a cell whose
+    item has a vector get no row.
+    """
+    t = join_spread(cells.select("src", "dst", "weight").dropna(), items, "dst", "id", "src", {"h": "features"})
+    h = [F.col("h")[i] for i in range(k)]
+    sums = t.groupBy(F.col("src").alias("id")).agg(
+        F.array(*[F.sum(F.col("weight") * x) for x in h]).alias("pull"),
+        F.array(*[F.sum(h[i] * h[j]) for i in range(k) for j in range(i, k)]).alias("square"),
+    )
+    upper = np.triu_indices(k)
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            pull, square, f = (batch[c].flatten().to_numpy().reshape(n, -1) for c in ("pull", "square", "features"))
+            full = np.zeros((n, k, k))
+            full[:, upper[0], upper[1]] = full[:, upper[1], upper[0]] = square
+            for _ in range(steps):
+                f = np.maximum(0.0, (1.0 - learn_rate * reg) * f + learn_rate * (pull - np.einsum("nij,nj->ni", full, f)))
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(list(f), pa.list_(pa.float64()))], ["id", "features"])
+
+    return sums.withColumn("features", seeded_vector("id", k, seed)).mapInArrow(descend, "id long, features array<double>")
+
+
 def split_factors(factors: DataFrame) -> tuple[DataFrame, DataFrame]:
     """W (ids > 0, ascending) and H (ids < 0, descending); id 0 is in neither."""
     w = factors.filter(F.col("id") > 0).orderBy(F.col("id").asc())

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.functions.vectors import sum_vectors
+from rankfactor.operators.skew import join_spread
 
 
 def _endpoint_rows(edges: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def dangling_vertices(edges: DataFrame) -> DataFrame:
 def transition_weights(edges: DataFrame) -> DataFrame:
     """One row per edge with ``weight = 1 / out_degree(src)``; any input weight is replaced."""
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    return edges.select("src", "dst").join(deg, "src").select(
+    return join_spread(edges.select("src", "dst"), deg, "src", "src", "dst", {"_deg": "_deg"}).select(
         "src", "dst", (F.lit(1.0) / F.col("_deg")).alias("weight")
     )
 
@@ -73,7 +74,7 @@ def folded_transitions(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_copies"))
     deg = pairs.groupBy("src").agg(F.sum("_copies").alias("_deg"))
-    return pairs.join(deg, "src").select(
+    return join_spread(pairs, deg, "src", "src", "dst", {"_deg": "_deg"}).select(
         "src", "dst", (F.col("_copies") / F.col("_deg")).cast("double").alias("weight")
     )
 
@@ -86,8 +87,7 @@ def triplets(edges: DataFrame, state: DataFrame, sides=("src", "dst"), value: st
     """
     out = edges
     for side in sides:
-        s = state.select(F.col("id").alias(f"_{side}_id"), F.col(value).alias(f"{side}_{value}"))
-        out = out.join(s, out[side] == s[f"_{side}_id"]).drop(f"_{side}_id")
+        out = join_spread(out, state, side, "id", "dst" if side == "src" else "src", {f"{side}_{value}": value})
     return out
 
 

@@ -129,8 +129,11 @@ def _step(
         sent = sent.unionByName(hot.select("dst", message(F.col("_sx"), F.col("weight")).alias("_m")))
     msgs = sent.filter(F.col("_m").isNotNull()).groupBy("dst").agg(combine(F.col("_m")).alias("_msg"))
     joined = state.join(msgs, state["id"] == msgs["dst"], "left")
+    seeded = ["seed"] if "seed" in state.columns else []
+    if seeded:
+        teleport = F.when(F.col("seed"), teleport).otherwise(F.lit(0.0))
     return joined.select(
-        "id", F.col("x").alias("x_old"), update(F.col("x"), F.col("_msg"), teleport).alias("x")
+        "id", F.col("x").alias("x_old"), update(F.col("x"), F.col("_msg"), teleport).alias("x"), *seeded
     )
 
 
@@ -155,6 +158,9 @@ def propagate(
     ``reset_prob * mean(x_old)``.  The defaults give the damped recurrence
     of the module docstring.  The result is not normalized.
 
+    With a boolean column ``seed`` in ``start`` the teleport share goes to the
+    vertices where it is true, in equal parts; without any there are no scores.
+
     Each step writes the new score table, bucketed by id, under the
     checkpoint root and reads it back; the L1 change and total are observed
     metrics of that write, so a step is a single Spark action.
@@ -169,24 +175,26 @@ def propagate(
     update = update or _damped_update(reset_prob)
 
     start_obs = Observation("start")
+    seeded = ["seed"] if "seed" in start.columns else []
+    receivers = F.count_if("seed") if seeded else F.count(F.lit(1))
     state = store(
-        start.select("id", F.col("x").cast("double").alias("x")).repartition(n_parts, "id")
-        .observe(start_obs, F.count(F.lit(1)).alias("n"), F.sum("x").alias("total")),
+        start.select("id", F.col("x").cast("double").alias("x"), *seeded).repartition(n_parts, "id")
+        .observe(start_obs, F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"), receivers.alias("receivers")),
         "scores", bucket_by="id", buckets=n_parts,
     )
-    n, total = int(start_obs.get["n"]), start_obs.get["total"]
-    if n == 0:
-        return Propagation(state.df, 0, 0, None, [])
+    n, total, shares = (start_obs.get[x] for x in ("n", "total", "receivers"))
+    if not shares:
+        return Propagation(state.df.select("id", "x").limit(0), n, 0, None, [], state)
     graph = _prepare(transitions, n_parts, hot_rows)
     trace: list[tuple[int, float, float, float]] = []
     try:
         for step in range(1, max_iter + 1):
-            teleport = F.lit(reset_prob * (total / n))
+            teleport = F.lit(reset_prob * (total / shares))
             obs = Observation(f"step{step}")
             nxt = _step(graph, state.df, teleport, message, combine, update).observe(
                 obs, F.sum(F.abs(F.col("x") - F.col("x_old"))).alias("l1"), F.sum("x").alias("total")
             )
-            new = store(nxt.select("id", "x"), "scores", bucket_by="id", buckets=n_parts)
+            new = store(nxt.select("id", "x", *seeded), "scores", bucket_by="id", buckets=n_parts)
             state.drop()
             state = new
             l1, total = float(obs.get["l1"]), float(obs.get["total"])
@@ -212,6 +220,7 @@ def pagerank(
     reset_prob: float = 0.15,
     tol: float = 1e-4,
     vertex_ids: DataFrame | None = None,
+    seeds: DataFrame | None = None,
     partitions: int | None = None,
     hot_rows: int = MIN_HOT_ROWS,
 ) -> PageRank:
@@ -220,6 +229,10 @@ def pagerank(
     ``edges`` is ``(src, dst)``; repeats add weight, self-loops count and
     edges with a null end do not.  ``vertex_ids (id)`` may add vertices that are on no edge.  An empty
     graph gives an empty table.
+
+    ``seeds (id)`` makes the ranking personal: it starts from these vertices and
+    teleports to them alone, so what they do not lead to has rank 0.  Repeats
+    and ids that are no vertices do not count; without any seed no row returns.
     """
     # The input is read once: every later pass works from the stored transitions.
     transitions = store(folded_transitions(edges.select("src", "dst").dropna()), "transitions")
@@ -227,8 +240,13 @@ def pagerank(
         verts = vertices(transitions.df)
         if vertex_ids is not None:
             verts = verts.unionByName(vertex_ids.select("id")).distinct()
+        start = verts.select("id", F.lit(1.0).alias("x"))
+        if seeds is not None:
+            marks = seeds.select(F.col("id").alias("_seed")).distinct()
+            start = verts.join(marks, F.col("id") == F.col("_seed"), "left").select("id", F.col("_seed").isNotNull().alias("seed"))
+            start = start.withColumn("x", F.col("seed").cast("double"))
         run = propagate(
-            transitions.df, verts.select("id", F.lit(1.0).alias("x")),
+            transitions.df, start,
             reset_prob=reset_prob, max_iter=max_iter, tol=tol, partitions=partitions, hot_rows=hot_rows,
         )
     finally:

@@ -8,28 +8,29 @@ vector drops out.  Residuals here are **predicted minus actual**.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfactor.functions.vectors import dot
+from rankfactor.operators.skew import join_spread
 
-# How many tasks at least share the cells of one item.
-LANES = 16
+# Vectors of each side that one task scores against each other.
+BLOCK_ROWS = 4096
 
 
 def with_vectors(cells: DataFrame, model: DataFrame) -> DataFrame:
     """Cells with ``src_features`` and ``dst_features`` attached (inner joins).
 
-    One item can hold a large share of all cells.  Each item vector is repeated
-    for ``LANES`` lanes and the cells of an item spread over them by user, so no
-    task gets an item whole.
+    One item can hold a large share of all cells, so the cells of an id spread
+    over several tasks.
     """
-    fs = model.select(F.col("id").alias("_sid"), F.col("features").alias("src_features"))
-    lanes = F.explode(F.sequence(F.lit(0), F.lit(LANES - 1)))
-    fd = model.select(F.col("id").alias("_did"), F.col("features").alias("dst_features"), lanes.alias("_lane"))
-    t = cells.join(fs, cells["src"] == fs["_sid"])
-    t = t.join(fd, (t["dst"] == fd["_did"]) & (F.pmod(F.xxhash64(t["src"]), F.lit(LANES)) == fd["_lane"]))
-    return t.select(*cells.columns, "src_features", "dst_features")
+    t = join_spread(cells, model, "src", "id", "dst", {"src_features": "features"})
+    return join_spread(t, model, "dst", "id", "src", {"dst_features": "features"})
 
 
 def residuals(cells: DataFrame, model: DataFrame, k: int = 20) -> DataFrame:
@@ -71,24 +72,70 @@ def reconstruct(model: DataFrame, k: int = 20) -> DataFrame:
     return w.crossJoin(h).select("src", "dst", dot("_w", "_h", k).alias("prediction"))
 
 
-def recommend_top_items(model: DataFrame, rated: DataFrame, n: int = 10, k: int = 20, block_rows: int = 4096) -> DataFrame:
-    """For every user, the ``n`` best-scoring items it has not rated: ``(src, position, dst, score)``.
+def best_partners(left: DataFrame, right: DataFrame, barred: DataFrame, n: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For every ``left`` vector the ``n`` ``right`` vectors with the highest inner product: ``(src, position, dst, score)``.
 
-    Order: score descending, then item id descending.  Items are split into
-    blocks of about ``block_rows``; the best ``n`` per user are taken inside
-    each block first, so no sort ever holds more than one block's candidates
-    or ``n`` per block for one user.
+    ``left`` and ``right`` are ``(id, features)`` and ``barred (src, dst)`` lists pairs
+    that do not count.  Ties go to the larger id.  Vectors are dealt into blocks
+    of about ``block_rows``; a task scores one block of each side, leaves out the
+    barred pairs between them and passes on ``n`` rows for each left vector.
+    """
+    rows, columns = (max(1, math.ceil(side.count() / block_rows)) for side in (left, right))
+
+    def block(name: str, blocks: int) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    asked = left.select(block("id", rows).alias("row"), every(columns).alias("column"), F.col("id").alias("src"), F.lit(None).cast("long").alias("dst"), "features")
+    without = barred.select("src", "dst").distinct().select(block("src", rows).alias("row"), block("dst", columns).alias("column"), "src", "dst", F.lit(None).cast("array<double>").alias("features"))
+    offered = right.select(every(rows).alias("row"), block("id", columns).alias("column"), "id", "features")
+
+    def score(ours: pa.Table, theirs: pa.Table) -> pa.Table:
+        vectors, pairs = ours.filter(pc.is_valid(ours["features"])).sort_by("src"), ours.filter(pc.is_null(ours["features"]))
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if vectors.num_rows and theirs.num_rows:
+            theirs = theirs.sort_by([("id", "descending")])
+            ids, others = vectors["src"].to_numpy(), theirs["id"].to_numpy()
+            w = np.stack(vectors["features"].to_numpy())
+            h = np.stack(theirs["features"].to_numpy())
+            a, b = pairs["src"].to_numpy(), pairs["dst"].to_numpy()
+            known = np.isin(a, ids) & np.isin(b, others)
+            a, b = np.searchsorted(ids, a[known]), len(others) - 1 - np.searchsorted(others[::-1], b[known])
+            for start in range(0, len(ids), 256):
+                part = w[start : start + 256]
+                scores = np.zeros((len(part), len(others)))
+                for x, y in zip(part.T, h.T):  # term by term, so that equal vectors get equal scores
+                    scores += x[:, None] * y
+                here = (a >= start) & (a < start + 256)
+                scores[a[here] - start, b[here]] = -np.inf
+                least = np.partition(scores, -min(n, len(others)), axis=1)[:, -min(n, len(others))]
+                row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+                order = np.lexsort((column, -scores[row, column], row))
+                row, column = row[order], column[order]
+                best = np.arange(len(row)) - np.searchsorted(row, row) < n
+                found.append((ids[row[best] + start], others[column[best]], scores[row[best], column[best]]))
+        return pa.table(dict(zip(("src", "dst", "score"), map(np.concatenate, zip(*found)))))
+
+    pairs = asked.unionByName(without).groupBy("row", "column").cogroup(offered.groupBy("row", "column"))
+    best = pairs.applyInArrow(score, "src long, dst long, score double")
+    place = F.row_number().over(Window.partitionBy("src").orderBy(F.col("score").desc(), F.col("dst").desc()))
+    return best.withColumn("position", place).filter(F.col("position") <= n).select("src", F.col("position").cast("bigint"), "dst", "score")
+
+
+def recommend_top_items(model: DataFrame, rated: DataFrame, n: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """For every user, the ``n`` best-scoring items it has not rated: ``(src, position, dst, score)``."""
+    users, items = (model.filter(F.col("side") == side).select("id", "features") for side in ("W", "H"))
+    return best_partners(users, items, rated, n, block_rows)
+
+
+def similar_items(items: DataFrame, n: int = 10) -> DataFrame:
+    """For every item vector, the ``n`` others at the smallest angle: ``(id, position, neighbor, similarity)``.
+
+    Vectors of zeros have no direction and take no part.
     """
-    items = model.filter(F.col("side") == "H").select(F.col("id").alias("dst"), F.col("features").alias("_h"))
-    n_items = items.count()
-    blocks = max(1, -(-n_items // block_rows))
-    items = items.withColumn("_blk", F.pmod(F.xxhash64("dst"), F.lit(blocks)))
-    users = model.filter(F.col("side") == "W").select(F.col("id").alias("src"), F.col("features").alias("_w"))
-    seen = rated.select("src", "dst").distinct()
-    pairs = users.crossJoin(items).select("src", "dst", "_blk", dot("_w", "_h", k).alias("score"))
-    cand = pairs.join(seen, ["src", "dst"], "left_anti")
-    order = [F.col("score").desc(), F.col("dst").desc()]
-    in_block = cand.withColumn("_r", F.row_number().over(Window.partitionBy("src", "_blk").orderBy(*order)))
-    best = in_block.filter(F.col("_r") <= n).drop("_r")
-    ranked = best.withColumn("position", F.row_number().over(Window.partitionBy("src").orderBy(*order)))
-    return ranked.filter(F.col("position") <= n).select("src", F.col("position").cast("bigint"), "dst", "score")
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    unit = items.withColumn("_length", length).filter("_length > 0").select("id", F.transform("features", lambda x: x / F.col("_length")).alias("features"))
+    found = best_partners(unit, unit, unit.select(F.col("id").alias("src"), F.col("id").alias("dst")), n)
+    return found.toDF("id", "position", "neighbor", "similarity")

@@ -12,8 +12,12 @@ and bounded:
 * all other rows use an ordinary shuffle join, where no key exceeds half of
   a fair partition.
 
-Aggregations need none of this: Spark combines partial sums on the map side
-before the shuffle, so a hot group costs one row per map task.
+:func:`join_spread` serves joins that run once, where counting keys first would
+cost as much as the join.
+
+Aggregations need none of this unless they group by the key just joined on:
+Spark combines partial sums on the map side before the shuffle, so a hot group
+costs one row per map task.
 """
 
 from __future__ import annotations
@@ -25,6 +29,8 @@ from pyspark.sql import functions as F
 
 # Only a key's share of the rows decides, so small and large tables get the same plan.
 MIN_HOT_ROWS = 1
+# How many tasks at least share the rows of one key where keys are not counted first.
+LANES = 16
 
 
 def hot_threshold(rows: int, partitions: int, min_rows: int = MIN_HOT_ROWS) -> int:
@@ -43,32 +49,15 @@ def flag_hot(df: DataFrame, key: str, hot: DataFrame, flag: str) -> DataFrame:
     return out.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
-def attach(
-    rows: DataFrame,
-    table: DataFrame,
-    key: str,
-    table_key: str,
-    columns: dict[str, str],
-    hot: DataFrame | None = None,
-    hot_flag: str | None = None,
-    how: str = "inner",
-) -> DataFrame:
-    """Join ``rows`` to ``table`` (one row per ``table_key``) and add ``columns``.
-
-    ``columns`` maps output names to column names of ``table``.  With
-    ``hot``/``hot_flag`` given, rows whose flag is set join a broadcast copy
-    of the hot part of ``table``; the rest use a shuffle join.
+def join_spread(rows: DataFrame, table: DataFrame, key: str, table_key: str, by: str, columns: dict[str, str], lanes: int = LANES) -> DataFrame:
+    """Inner-join ``rows`` to ``table`` (one row per ``table_key``) and add ``columns``.
+
+    ``columns`` maps output names to column names of ``table``.  Each row of
+    ``table`` is repeated for every lane, and the rows of a key spread over the
+    lanes by the hash of ``by``, so no task gets a key whole.  No pass over the
+    rows is needed to find the hot keys first.
     """
-    picked = table.select(F.col(table_key).alias("_attach_key"), *[F.col(c).alias(n) for n, c in columns.items()])
-    keep = rows.columns
-
-    def join(part: DataFrame, dim: DataFrame) -> DataFrame:
-        j = part.join(dim, part[key] == dim["_attach_key"], how)
-        return j.select(*keep, *columns.keys())
-
-    if hot is None or hot_flag is None:
-        return join(rows, picked)
-    hot_dim = picked.join(F.broadcast(hot), picked["_attach_key"] == hot["hot_id"], "left_semi")
-    hot_part = join(rows.filter(F.col(hot_flag)), F.broadcast(hot_dim))
-    cold_part = join(rows.filter(~F.col(hot_flag)), picked)
-    return hot_part.unionByName(cold_part)
+    every = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    picked = table.select(F.col(table_key).alias("_key"), *[F.col(c).alias(n) for n, c in columns.items()], every.alias("_lane"))
+    lane = F.pmod(F.xxhash64(F.col(by)), F.lit(lanes))
+    return rows.join(picked, (F.col(key) == F.col("_key")) & (lane == F.col("_lane"))).select(*rows.columns, *columns)

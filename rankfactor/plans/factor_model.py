@@ -186,7 +186,22 @@ def error_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_top_items(spark: SparkSession, folder: str) -> DataFrame:
     """For every user of the saved model, the ten best items it has not rated."""
     rated = table(spark, folder, "ratings").select("src", "dst")
-    return S.recommend_top_items(_model(spark, folder), rated, 10, K)
+    return S.recommend_top_items(_model(spark, folder), rated, 10)
+
+
+def nmf_item_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item of the saved model, the ten items with the most similar vectors."""
+    return S.similar_items(_model(spark, folder).filter(F.col("side") == "H"), 10)
+
+
+def fold_in_new_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Give users the saved model lacks a vector from their ratings, save the vectors as lines and read them back."""
+    model = _model(spark, folder)
+    saved = model.filter(F.col("side") == "W").select(F.col("id").alias("src"))
+    cells = _train_cells(spark, folder).filter(F.col("src") > 0).join(saved, "src", "left_anti")
+    prefix = scratch_path(spark, "folded-in") + "/"
+    write_factors(NMF.fold_in(cells, model.filter(F.col("side") == "H"), K, MAX_ITER, LEARN_RATE, REG, SEED), prefix)
+    return read_factors(spark, prefix, K)[0].select("id", "features")
 
 
 def global_mean_baseline(spark: SparkSession, folder: str) -> DataFrame:

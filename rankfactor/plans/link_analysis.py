@@ -105,6 +105,12 @@ def pagerank_links(spark: SparkSession, folder: str) -> DataFrame:
     return _pagerank(spark, folder).ranks
 
 
+def pagerank_personalized(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks as seen from the trusted pages of ``seed_pages``, to which alone the teleport share goes."""
+    seeds = table(spark, folder, "seed_pages")
+    return R.pagerank(_edges(spark, folder), max_iter=MAX_ITER, reset_prob=RESET_PROB, tol=TOL, seeds=seeds).ranks
+
+
 def pagerank_ten_steps(spark: SparkSession, folder: str) -> DataFrame:
     """Ranks after exactly ten steps, without the early stop."""
     return _pagerank(spark, folder, max_iter=10, tol=0.0).ranks

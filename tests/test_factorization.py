@@ -137,6 +137,6 @@ def test_reconstruct_and_recommend(spark):
     pairs = S.reconstruct(model, 2)
     assert pairs.count() == 6
     rated = spark.createDataFrame([(1, -1)], "src long, dst long")
-    rec = S.recommend_top_items(model, rated, n=2, k=2, block_rows=1)
+    rec = S.recommend_top_items(model, rated, n=2, block_rows=1)
     got = sorted((r.src, r.position, r.dst) for r in rec.collect())
     assert got == [(1, 1, -3), (1, 2, -2), (2, 1, -2), (2, 2, -3)]
