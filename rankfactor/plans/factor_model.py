@@ -24,7 +24,7 @@ from rankfactor.sources.ratings import malformed_rating_lines as bad_rating_line
 from rankfactor.sources.tables import lines_table, ratings_split, table
 from rankfactor.sources.writers import write_factors, write_predictions
 from rankfactor.sources.factors import read_factors
-from rankfactor.session import scratch_path
+from rankfactor.session import scratch_path, store
 
 K = 20
 MAX_ITER = 40
@@ -343,13 +343,15 @@ def lineitem_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 def holdout_lineitem_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """K=4, 3-iteration factorization of the order-line matrix: start, end and test RMSE."""
-    ratings = lineitem_ratings(spark, folder)
-    train = ratings.filter(~F.col("is_test")).select("src", "dst", "weight")
-    test = ratings.filter(F.col("is_test")).select("src", "dst", "weight")
+    ratings = store(lineitem_ratings(spark, folder), "order_ratings")
+    train = ratings.df.filter(~F.col("is_test")).select("src", "dst", "weight")
+    test = ratings.df.filter(F.col("is_test")).select("src", "dst", "weight")
     trace: dict[int, float] = {}
     run = NMF.nmf(train, 4, 3, LEARN_RATE, REG, SEED,
                   observe=lambda t, f: trace.__setitem__(t, _rmse_of(train, f, 4)[1]) if t in (0, 3) else None)
     test_rmse = _rmse_of(test, run.factors, 4)[1]
+    run.drop()
+    ratings.drop()
     schema = T.StructType([T.StructField(n, T.DoubleType()) for n in ("train_rmse_start", "train_rmse_end", "test_rmse")])
     return spark.createDataFrame([(trace[0], trace[3], test_rmse)], schema)
 

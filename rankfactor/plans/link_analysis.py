@@ -16,6 +16,7 @@ from rankfactor.operators import graph as G
 from rankfactor.operators import ranking as R
 from rankfactor.operators.ordering import top_rows, with_position
 from rankfactor.functions.text import pair_line
+from rankfactor.session import store
 from rankfactor.sources.links import link_edges, malformed_link_lines as bad_link_lines, parse_link_lines
 from rankfactor.sources.tables import link_edges_table, lines_table, table
 
@@ -160,7 +161,9 @@ def propagate_from_in_degree(spark: SparkSession, folder: str) -> DataFrame:
     """Damped propagation started from each page's in-degree, unnormalized."""
     e = _edges(spark, folder)
     start = G.degrees(e).select("id", F.col("in_degree").cast("double").alias("x"))
-    run = R.propagate(G.folded_transitions(e), start, reset_prob=RESET_PROB, max_iter=MAX_ITER, tol=TOL)
+    transitions = store(G.folded_transitions(e), "transitions")
+    run = R.propagate(transitions.df, start, reset_prob=RESET_PROB, max_iter=MAX_ITER, tol=TOL)
+    transitions.drop()
     return run.scores.select("id", F.col("x").alias("score"))
 
 
@@ -170,13 +173,14 @@ def strongest_endorsement(spark: SparkSession, folder: str) -> DataFrame:
     Messages are ``x(src) / out_degree(src)``, combined with ``max`` instead
     of ``sum``; the damped update and the mean teleport are unchanged.
     """
-    e = _edges(spark, folder)
-    start = G.vertices(e).select("id", F.lit(1.0).alias("x"))
+    transitions = store(G.transition_weights(_edges(spark, folder)), "transitions")
+    start = G.vertices(transitions.df).select("id", F.lit(1.0).alias("x"))
     run = R.propagate(
-        G.transition_weights(e), start, reset_prob=RESET_PROB, max_iter=MAX_ITER, tol=TOL,
+        transitions.df, start, reset_prob=RESET_PROB, max_iter=MAX_ITER, tol=TOL,
         message=lambda x, w: x * w, combine=F.max,
         update=lambda old, msg, teleport: F.lit(1.0 - RESET_PROB) * F.coalesce(msg, F.lit(0.0)) + teleport,
     )
+    transitions.drop()
     return run.scores.select("id", F.col("x").alias("score"))
 
 
