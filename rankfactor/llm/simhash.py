@@ -149,18 +149,29 @@ def close_pairs(prints: np.ndarray, guests: np.ndarray, bits: int) -> Iterator[t
 
 
 def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Give linked places the smallest label among them; labels always point to a place of their group."""
+    """Join the groups of linked places; every place is labelled with the smallest one of its group.
+
+    Only the labels of whole groups are lowered, so earlier links stay.
+    """
     while True:
-        low = np.minimum(labels[a], labels[b])
-        if (low == labels[a]).all() and (low == labels[b]).all():
+        low, high = np.minimum(labels[a], labels[b]), np.maximum(labels[a], labels[b])
+        apart = low < high
+        if not apart.any():
             return
-        for side in (a, b):
-            np.minimum.at(labels, labels[side], low)
-            np.minimum.at(labels, side, low)
+        a, b = a[apart], b[apart]
+        np.minimum.at(labels, high[apart], low[apart])
         while (labels[labels] != labels).any():
             labels[:] = labels[labels]
 
 
+def group_labels(prints: np.ndarray, guests: np.ndarray, bits: int) -> np.ndarray:
+    """For each fingerprint of a shard, the first place of the group that its close pairs connect it to."""
+    labels = np.arange(len(prints))
+    for a, b in close_pairs(prints, guests, bits):
+        join_labels(labels, a, b)
+    return labels
+
+
 def near_links(prints: DataFrame, bits: int) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints within ``bits`` of each other.
 
@@ -182,9 +193,7 @@ def near_links(prints: DataFrame, bits: int) -> DataFrame:
 
     def search(table: pa.Table) -> pa.Table:
         here = table["print"].to_numpy().view(np.uint64)
-        labels = np.arange(len(here))
-        for a, b in close_pairs(here, table["guest"].to_numpy(), bits):
-            join_labels(labels, a, b)
+        labels = group_labels(here, table["guest"].to_numpy(), bits)
         linked = np.flatnonzero(labels != np.arange(len(here)))
         return pa.table({"a": here[linked].view(np.int64), "b": here[labels[linked]].view(np.int64)})
 

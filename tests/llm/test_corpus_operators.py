@@ -120,6 +120,24 @@ def test_near_duplicates_link_by_bits(docs):
     assert {r.doc_id: r.component_id for r in got} == group
 
 
+def test_later_links_keep_earlier_ones():
+    labels = np.array([0, 1, 2, 2, 2])
+    simhash.join_labels(labels, np.array([1, 0]), np.array([3, 4]))
+    assert labels.tolist() == [0] * 5
+
+
+@pytest.mark.parametrize("compare", [1 << 24, 1 << 12])
+def test_chains_hold_over_several_leaves(monkeypatch, compare):
+    monkeypatch.setattr(simhash, "_COMPARE", compare)
+    r = np.random.default_rng(4)
+    steps = np.uint64(1) << r.integers(0, 64, (3, 2000)).astype(np.uint64)
+    chains = np.bitwise_xor.accumulate(np.column_stack([r.integers(0, 1 << 63, 3).astype(np.uint64), steps]), axis=1)
+    prints = r.permutation(np.unique(chains))
+    labels = simhash.group_labels(prints, np.zeros(len(prints), bool), 1)
+    assert [len(np.unique(labels[np.isin(prints, chain)])) for chain in chains] == [1, 1, 1]
+    assert len(np.unique(labels)) == 3
+
+
 def test_top_k(spark):
     r = random.Random(2)
     rows = [(i, [float(r.randint(-20, 20)) for _ in range(40)]) for i in range(150)] + [(500, None), (501, [float("nan")] * 40), (502, [None] * 40), (None, [1.0] * 40), (503, []), (504, [1.0] * 40), (505, [1.0] * 40)]
