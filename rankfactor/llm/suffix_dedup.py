@@ -7,14 +7,20 @@ share an anchor, and only stretches whose anchor occurs again can hold a repeat.
 Those, each distinct one once a block, go to the shard of their anchor.  There
 all their suffixes are sorted, and neighbours with a common prefix of ``length``
 bytes are repeats.
+
+A common phrase can be the anchor of more text than a task can sort.  Strings
+around such an anchor are told apart by their own hashes instead, which spread
+over all shards.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from rankfactor.llm import blocks
@@ -25,6 +31,8 @@ ANCHOR = 32
 # Text for each block and for each shard; a task needs up to about 100 times the bytes it sorts at once.
 BLOCK_BYTES = 2 << 20
 SHARD_BYTES = 1 << 20
+# What a block learns about an anchor: it occurs again, or has more text around it than a shard should hold.
+_AGAIN, _CROWDED = 1, 2
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -42,13 +50,53 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
         least = np.minimum(least[: len(least) - step], least[step:])
         step *= 2
     least = np.minimum(least[: len(starts)], least[width - step :][: len(starts)])
-    inside = np.searchsorted(offsets, starts, side="right") == np.searchsorted(offsets, starts + length - 1, side="right")
+    inside = starts + length <= np.repeat(offsets[1:], np.diff(offsets))[: len(starts)]
     starts, places = starts[inside], (least[inside] & low).astype(np.int64)
     new = np.flatnonzero(np.diff(places, prepend=-1))
     ends = np.append(new[1:], len(starts)) - 1
     return starts[new], starts[ends] + 1 if len(new) else starts[new], mix(hashes[places[new]])  # spread again: minima are small
 
 
+def grade_anchors(dealt: DataFrame, anchors_of: Callable[[pa.Table], np.ndarray], parts: int, most: int) -> DataFrame:
+    """``(block, part, grades)``: how common each distinct anchor of a block is; more than ``most`` stretches are a crowd."""
+
+    def send(table: pa.Table) -> pa.Table:
+        anchors, counts = np.unique(anchors_of(table), return_counts=True)
+        part = blocks.part_of(anchors, parts)
+        cuts = np.flatnonzero(np.diff(part, prepend=-1))
+        spans = list(zip(cuts, [*cuts[1:], len(part)]))
+        return pa.table({
+            "block": pa.array([table["block"][0].as_py()] * len(cuts), pa.int64()), "part": pa.array(part[cuts], pa.int32()),
+            "anchors": pa.array([anchors[a:b].tobytes() for a, b in spans], pa.binary()),
+            "counts": pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in spans], pa.binary()),
+        })
+
+    def grade(table: pa.Table) -> pa.Table:
+        sent = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["anchors"]]
+        _, places = np.unique(np.concatenate(sent), return_inverse=True)
+        total = np.bincount(places, np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table["counts"]]))
+        grades = np.where(total > most, _CROWDED, np.where(total > 1, _AGAIN, 0)).astype(np.uint8)[places]
+        ends = np.cumsum([len(x) for x in sent])
+        return pa.table({"block": table["block"], "part": table["part"], "grades": pa.array([grades[b - len(x) : b].tobytes() for x, b in zip(sent, ends)], pa.binary())})
+
+    sent = dealt.groupBy("block").applyInArrow(send, "block long, part int, anchors binary, counts binary")
+    return sent.groupBy("part").applyInArrow(grade, "block long, part int, grades binary")
+
+
+def grades_of(anchors: np.ndarray, found: pa.Table) -> np.ndarray:
+    """The grade of each anchor of a block, from the block's rows of :func:`grade_anchors`."""
+    _, places = np.unique(anchors, return_inverse=True)
+    grades = b"".join(found.sort_by("part")["grades"].to_pylist())
+    return np.frombuffer(grades, np.uint8)[places]
+
+
+def string_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """All string starts of some stretches, and the hash of the string at each."""
+    sizes = last - first
+    starts = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+    return starts, span_hashes(data, starts, starts + length)
+
+
 def repeated_starts(pieces: list[bytes], often: np.ndarray, length: int) -> list[np.ndarray]:
     """For each distinct piece, which string starts in it occur again; ``often`` marks pieces that occur twice or more.
 
@@ -87,11 +135,12 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "d
         data, offsets = text_bytes(table["text"])
         return data, offsets, *stretches(data, offsets, length)
 
-    recurring = blocks.find_repeats(dealt, lambda table: parse(table)[-1], parts)
+    graded = grade_anchors(dealt, lambda table: parse(table)[-1], parts, max(1, SHARD_BYTES // (2 * length)))
 
     def send(table: pa.Table, found: pa.Table) -> pa.Table:
         data, _, first, last, anchors = parse(table)
-        some = np.flatnonzero(blocks.repeated(anchors, found, parts)) if len(anchors) else np.zeros(0, np.int64)
+        grades = grades_of(anchors, found)
+        some, crowded = np.flatnonzero(grades == _AGAIN), grades == _CROWDED
         names = span_hashes(data, first[some], last[some] + length - 1)
         names, one, counts = np.unique(names, return_index=True, return_counts=True)
         some = some[one]
@@ -101,7 +150,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "d
         groups = [order[a:b] for a, b in zip(cuts, [*cuts[1:], len(order)])]
         whole = data.tobytes()
         spans = list(zip(first[some].tolist(), (last[some] + length - 1).tolist()))
-        return pa.table({
+        pieces = pa.table({
             "block": pa.array([table["block"][0].as_py()] * len(groups), pa.int64()),
             "shard": pa.array([int(shard[g[0]]) for g in groups], pa.int32()),
             "names": pa.array([names[g].tobytes() for g in groups], pa.binary()),
@@ -110,6 +159,32 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "d
             "twice": pa.array([np.packbits(counts[g] > 1).tobytes() for g in groups], pa.binary()),
             "pieces": pa.array([b"".join([whole[a:b] for a, b in map(spans.__getitem__, g.tolist())]) for g in groups], pa.large_binary()).cast(pa.binary()),
         })
+        # Crowded strings go as hashes alone: rows without pieces, with the anchors that are crowded.
+        names, counts = np.unique(string_hashes(data, first[crowded], last[crowded], length)[1], return_counts=True)
+        shard = blocks.part_of(names, shards)
+        cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+        spans = list(zip(cuts, [*cuts[1:], len(shard)]))
+        empty = pa.array([None] * len(cuts), pa.binary())
+        strings = pa.table({
+            "block": pa.array([table["block"][0].as_py()] * len(cuts), pa.int64()), "shard": pa.array(shard[cuts], pa.int32()),
+            "names": pa.array([names[a:b].tobytes() for a, b in spans], pa.binary()),
+            "anchors": pa.array([np.unique(anchors[crowded]).tobytes() if i == 0 else b"" for i in range(len(cuts))], pa.binary()), "sizes": empty,
+            "twice": pa.array([np.packbits(counts[a:b] > 1).tobytes() for a, b in spans], pa.binary()), "pieces": empty,
+        })
+        return pa.concat_tables([pieces, strings])
+
+    def answer(table: pa.Table) -> pa.Table:
+        whole = table["pieces"].is_valid()
+        return pa.concat_tables([sort(table.filter(whole)), compare(table.filter(pc.invert(whole)))])
+
+    def compare(table: pa.Table) -> pa.Table:
+        """Of the crowded strings, each block gets back the hashes of those that occur again, and its anchors in place of sizes."""
+        sent = [np.frombuffer(x.as_buffer(), np.uint64) for x in table["names"]]
+        names, places = np.unique(np.concatenate([np.zeros(0, np.uint64), *sent]), return_inverse=True)
+        weights = [1 + blocks.unpack(t, len(x)) for x, t in zip(sent, table["twice"])]
+        again = np.bincount(places, np.concatenate([np.zeros(0), *weights]), len(names)) > 1
+        known = [x[again[places[b - len(x) : b]]].tobytes() for x, b in zip(sent, np.cumsum([len(x) for x in sent]))]
+        return pa.table({"block": table["block"], "names": pa.array(known, pa.binary()), "sizes": table["anchors"], "bits": pa.array([None] * len(sent), pa.binary())})
 
     def sort(table: pa.Table) -> pa.Table:
         pieces: dict[int, bytes] = {}
@@ -135,19 +210,27 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, doc_id: str = "d
         bits = [np.packbits(np.concatenate([flags[n] for n in names])).tobytes() for names in named]
         return pa.table({"block": table["block"], "names": table["names"], "sizes": table["sizes"], "bits": pa.array(bits, pa.binary())})
 
-    sent = dealt.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(send, "block long, shard int, names binary, anchors binary, sizes binary, twice binary, pieces binary")
-    answers = sent.groupBy("shard").applyInArrow(sort, "block long, names binary, sizes binary, bits binary")
+    sent = dealt.groupBy("block").cogroup(graded.groupBy("block")).applyInArrow(send, "block long, shard int, names binary, anchors binary, sizes binary, twice binary, pieces binary")
+    answers = sent.groupBy("shard").applyInArrow(answer, "block long, names binary, sizes binary, bits binary")
 
     def remove(table: pa.Table, found: pa.Table) -> pa.Table:
-        data, offsets, first, last, _ = parse(table)
-        flags = {}
+        data, offsets, first, last, anchors = parse(table)
+        flags, strings, crowds = {}, [], []
         for names, sizes, bits in zip(*[found[c] for c in ("names", "sizes", "bits")]):
+            if not bits.is_valid:
+                strings.append(np.frombuffer(names.as_buffer(), np.uint64))
+                crowds.append(np.frombuffer(sizes.as_buffer(), np.uint64))
+                continue
             sizes = np.frombuffer(sizes.as_buffer(), np.int32)
             again = blocks.unpack(bits, int(sizes.sum()))
             ends = np.cumsum(sizes)
             flags.update((n, again[a:b]) for n, a, b in zip(np.frombuffer(names.as_buffer(), np.uint64).tolist(), ends - sizes, ends))
         names = span_hashes(data, first, last + length - 1).tolist() if flags else []
         hits = [start + np.flatnonzero(flags[name]) for name, start in zip(names, first.tolist()) if name in flags]
+        if any(map(len, strings)):
+            crowded = blocks.is_in(anchors, np.sort(np.concatenate(crowds)))
+            starts, hashes = string_hashes(data, first[crowded], last[crowded], length)
+            hits.append(starts[blocks.is_in(hashes, np.sort(np.concatenate(strings)))])
         gone = covered(np.concatenate(hits), length, len(data)) if hits else np.zeros(len(data), bool)
         removed, kept = [], []
         for a, b in zip(offsets[:-1], offsets[1:]):

@@ -65,6 +65,25 @@ def test_repeated_strings(docs):
     assert sorted((bytes(r.kept), r.n_bytes, r.n_removed) for r in suffix_dedup.remove_repeated_strings(docs).collect()) == want
 
 
+def test_text_around_a_common_phrase_is_not_sorted_in_one_place(spark, monkeypatch):
+    r = random.Random(8)
+    word = lambda n: "".join(r.choices("abcdefgh", k=n))
+    phrase, tail = word(190), word(60)
+    raw = [f"{word(150)}{phrase}{tail if i % 9 == 0 else word(60)}{word(90)}" for i in range(300)]
+    want = sorted("".join(c for c, k in zip(x, keep) if k) for x, keep in zip(raw, without_repeats(raw, 200)))
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 1 << 14)
+    rows = spark.createDataFrame(list(enumerate(raw)), "doc_id long, text string")
+    sort = suffix_dedup.repeated_starts
+
+    def bounded(pieces, often, length):
+        assert sum(map(len, pieces)) < 4 << 14
+        return sort(pieces, often, length)
+
+    monkeypatch.setattr(suffix_dedup, "repeated_starts", bounded)
+    assert sorted(bytes(x.kept).decode() for x in suffix_dedup.remove_repeated_strings(rows).collect()) == want
+    assert any(len(x) < 490 for x in want)
+
+
 @pytest.mark.parametrize("letters", [1, 2, 20])
 def test_suffix_order(letters):
     r = np.random.default_rng(letters)
