@@ -21,7 +21,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.~-]{16,}")
+# "=" only pads the end of a value; elsewhere it parts a name from its value.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.~-]{14,}(?:={1,2}(?![A-Za-z0-9+/_=.~-]))?")
+LEAST_LENGTH = 16
 MASK = "[SECRET]"
 # At most this many labelled findings train the forest.
 TRAINING_ROWS = 20_000
@@ -60,9 +62,9 @@ _KIND = bytes(1 if chr(c).isupper() else 0 if chr(c).islower() else 2 if chr(c).
 
 
 def candidates(text: str) -> Iterator[re.Match]:
-    """Long strings with at least one digit; signs at their ends do not count."""
+    """Long strings with at least one digit, without a leading ``name=``."""
     for found in CANDIDATE.finditer(text):
-        if any(c.isdigit() for c in found[0]):
+        if found.end() - found.start() >= LEAST_LENGTH and any(c.isdigit() for c in found[0]):
             yield found
 
 
@@ -70,7 +72,8 @@ def starter_findings(spark: SparkSession, n: int = 6000, seed: int = 7) -> DataF
     """Labelled findings to begin with: ``before``, ``value``, ``after`` and ``label`` (1: a secret).
 
     All values are invented, drawn at random into common forms of credentials
-    and of harmless strings.  Reviewed findings of one's own take their place.
+    and of harmless strings.  The findings are what :func:`candidates` cuts out
+    of ``n`` such lines.  Reviewed findings of one's own take their place.
     """
     r = random.Random(seed)
     draw = lambda letters, low, high: "".join(r.choices(letters, k=r.randint(low, high)))
@@ -81,12 +84,23 @@ def starter_findings(spark: SparkSession, n: int = 6000, seed: int = 7) -> DataF
     keys = ["token", "api_key", "secret", "password", "access_key", "auth_token", "client_secret", "private_key", "credential"]
     sums = ["sha256", "md5", "commit", "checksum", "digest", "revision", "build", "hash"]
 
-    def finding() -> tuple[str, str, str, int]:
+    camel = lambda: "".join(r.choice(["get", "user", "name", "from", "data", "file", "test", "value", "query", "list", "page"]).title() for _ in range(r.randint(4, 7))) + str(r.randint(1, 99))
+    base64 = string.ascii_letters + string.digits + "+/"
+
+    def bare() -> str:
+        """A credential that stands for itself, without a name."""
+        prefix = r.choice(["", "", "", "ghp_", "sk_live_", "AKIA", "xoxb-", "AIza", "eyJ"])
+        return prefix + r.choice([lambda: draw(base64, 24, 64) + r.choice(["", "=", "=="]), mixed, mixed, lambda: hexed(32, 64)])()
+
+    def line() -> tuple[str, str, str, int]:
         lead = " ".join(word() for _ in range(r.randint(0, 5)))
         quote = r.choice(['"', '"', "'", ""])
         sign = r.choice([" = ", "=", ": ", ":"])
         form = r.random()
-        if form < 0.5:
+        if form < 0.15:
+            quote = r.choice([quote, ""])
+            before, value, after, label = r.choice(["", "", "with ", "use ", "Bearer "]) + quote, bare(), quote, 1
+        elif form < 0.5:
             before, value, after, label = f"{r.choice(keys)}{sign}{quote}", r.choice([lambda: hexed(32, 64), lambda: hexed(40, 40), mixed])(), quote, 1
         elif form < 0.62:
             before, value, after, label = f"{r.choice(sums)}{r.choice([sign, ' '])}{quote}", r.choice([hexed(32, 32), hexed(40, 40), hexed(64, 64)]), quote, 0
@@ -94,14 +108,25 @@ def starter_findings(spark: SparkSession, n: int = 6000, seed: int = 7) -> DataF
             before, value, after, label = f"{r.choice(keys)}{sign}{quote}", named(), quote, 0
         elif form < 0.8:
             before, value, after, label = r.choice(["", "card ", "order ", "phone "]), draw("0123456789", 16, 20), "", 0
-        elif form < 0.9:
+        elif form < 0.84:
+            before, value, after, label = r.choice(["", "call ", "x = ", "base64,"]), camel(), r.choice(["", "("]), 0
+            if before == "base64,":
+                value = draw(base64, 200, 900)
+        elif form < 0.92:
             before, value, after, label = r.choice(["see ", "https://", "in /"]), "/".join(r.choice(["usr", "lib", "docs", word(), word() + "2", "v1"]) for _ in range(5)) + r.choice([".html", ".py", ""]), "", 0
         else:
             before, value, after, label = r.choice(["id ", "uuid: ", "request "]), r.choice([str(uuid.UUID(int=r.getrandbits(128))), f"{word()}.{word()}.{r.randint(10, 99)}.{word()}{word()}"]), "", 0
         before = f"{lead} {before}"
         return (before.upper() if r.random() < 0.1 else before), value, f"{after} {word()}", label
 
-    return spark.createDataFrame([finding() for _ in range(n)], "before string, value string, after string, label int")
+    def findings() -> Iterator[tuple[str, str, str, int]]:
+        for before, value, after, label in (line() for _ in range(n)):
+            text, start, end = before + value + after, len(before), len(before) + len(value)
+            for found in candidates(text):
+                secret = label and found.start() < end and found.end() > start
+                yield text[: found.start()], found[0], text[found.end() :], int(secret)
+
+    return spark.createDataFrame(list(findings()), "before string, value string, after string, label int")
 
 
 Tree = tuple  # (feature, threshold, left, right) or (vote,)

@@ -219,6 +219,21 @@ def test_lattice_sums_all_segmentations():
     assert np.allclose(read.expected(words), [expected[p] for p in pieces])
 
 
+def test_secrets_are_masked_in_whole_texts(spark):
+    # All credentials here are made up for the test.
+    r = random.Random(12)
+    hexed, mixed = (lambda: "".join(r.choices("0123456789abcdef", k=40))), (lambda: "".join(r.choices("abcdefghijkABCDEFGHIJK0123456789", k=40)))
+    forms = [("api_key=", hexed), ("export CLIENT_SECRET=", mixed), ("https://a.example/x?token=", hexed), ("password: ", mixed), ('token = "', hexed), ("", mixed), ("we then ran it with ", mixed)]
+    rows = [(f"{before}{make()}", before) for before, make in forms for _ in range(20)]
+    harmless = ["see /usr/lib/python3/docs/index.html", "getUserNameFromDataFile2", "commit 0123456789abcdef0123456789abcdef01234567", "name=value", "x" * 40, "order 1234567890123456"]
+    texts = spark.createDataFrame([*rows, *[(t, t) for t in harmless]], "text string, want string")
+    found = secrets.scan_secrets(texts, secrets.fit_forest(secrets.starter_findings(spark))).collect()
+    for before, _ in forms:
+        masked = [x.text == before + secrets.MASK for x in found if x.want == before]
+        assert np.mean(masked) >= 0.9, before
+    assert [x.text for x in found if x.want in harmless] == harmless
+
+
 def test_forest_tells_secrets_on_held_out_findings(spark):
     findings = secrets.starter_findings(spark, 3000)
     forest = secrets.fit_forest(findings)
