@@ -34,17 +34,26 @@ _MEMBER = 8 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def quoted(url: str) -> str:
+    """A URL as records hold it; quoting it again changes nothing."""
+    return quote(url, safe="!#$%&'()*+,/:;=?@[]~")
+
+
 def url_key(url: str | None) -> str:
-    """Sort key of a URL: host labels reversed, then path and query; ``-`` for null."""
+    """Sort key of a URL: host labels reversed, then path and query; ``-`` for null.
+
+    The URL is quoted first, so that it has the same key before and after archiving.
+    """
     if url is None:
         return "-"
+    url = quoted(url)
     try:
         parts = urlsplit(url)
         host = ",".join(reversed((parts.hostname or "").split("."))) + (f":{parts.port}" if parts.port else "")
         rest = parts.path + ("?" + parts.query if parts.query else "")
     except ValueError:  # not a URL, such as one with a broken port
         host, rest = "", url
-    return quote(f"{host}){rest}", safe="!#$%&'()*+,/:;=?@[]~")
+    return quoted(f"{host}){rest}")
 
 
 def record_key(url: str | None, page_id: int | None) -> str:
@@ -66,7 +75,7 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
         f"Content-Length: {len(body)}",
     ]
     if url is not None:
-        head.append(f"WARC-Target-URI: {quote(url, safe='!#$%&()*+,/:;=?@[]~' + chr(39))}")
+        head.append(f"WARC-Target-URI: {quoted(url)}")
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {_PROFILE}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"

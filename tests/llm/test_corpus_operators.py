@@ -179,6 +179,12 @@ def test_archives_round_trip(spark):
         assert i == 3 or (got[i].record_type == "response" and bytes(got[i].payload) == raw)
 
 
+def test_pages_with_odd_urls_come_back(spark):
+    urls = [" http://a.example/", "\thttp://a.example/b", "http://a.exa\tmple/c", "http://a.example/d\r\ne", "\n", " ", "http://É.example/", "http://a.example/%20 f\n"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("html", F.lit("<p>"))
+    assert sorted(r.page_id for r in warc.archive_and_read(pages).collect()) == list(range(len(urls)))
+
+
 def test_token_ids_match_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
