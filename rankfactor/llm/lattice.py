@@ -27,15 +27,18 @@ from rankfactor.llm.tables import group_key
 WORD_START = "▁"
 # Closes a word in an array of many; words never hold a line break.
 _END = "\n"
-# Expectation steps over the training words.
-FIT_STEPS = 1
+# Expectation steps over the training words; further ones hardly change held-out scores.
+FIT_STEPS = 4
 # Document classes with word scores of their own; all others share one.
 MOST_CLASSES = 8
 _COUNT_WORDS = 500_000
 
 
 def read_pieces(path: str) -> list[str]:
-    """Pieces of a sentencepiece file, the 256 byte pieces ``<0x00>`` to ``<0xFF>`` among them."""
+    """Pieces of a sentencepiece file, the 256 byte pieces ``<0x00>`` to ``<0xFF>`` among them.
+
+    Their scores are left out: in a file of merges these are the ranks of the merges, no log probabilities.
+    """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)

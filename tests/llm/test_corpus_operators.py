@@ -225,6 +225,16 @@ def test_lattice_sums_all_segmentations():
     assert np.allclose(read.expected(words), [expected[p] for p in pieces])
 
 
+def test_pieces_are_fitted_until_little_is_gained(spark):
+    pieces = [f"<0x{b:02X}>" for b in range(256)] + ["▁", "a", "b", "c", "ab", "▁ab", "bc", "abc", "▁c", "ca"]
+    r = random.Random(6)
+    words = ["".join(r.choices(["abc", "ab", "c", "ca"], k=r.randint(1, 5))) for _ in range(200)]
+    table = written(spark.createDataFrame([(w, [1]) for w in sorted(set(words))], "word string, counts array<long>"), "w")
+    fit = lambda *steps: lattice.PieceLattice(pieces, lattice.fit_pieces(table, pieces, *steps)).score(sorted(set(words))).mean()
+    once, usual, long = fit(1), fit(), fit(12)
+    assert usual - once > 0.5 * (long - once) > 0
+
+
 def test_secrets_are_masked_in_whole_texts(spark):
     # All credentials here are made up for the test.
     r = random.Random(12)
