@@ -15,10 +15,12 @@ import zlib
 from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 from urllib.parse import quote, urlsplit
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ LEAST_REVISIT = 100
 BLOCK_LINES = 3000
 # The directory holds at most about this many blocks; beyond that, blocks grow.
 DIRECTORY_BLOCKS = 100_000
+# Captures this close in an archive are read by one task.
+RANGE_BYTES = 64 << 20
 _MEMBER = 8 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -213,30 +217,74 @@ def find_captures(archives: Archives, requests: DataFrame) -> DataFrame:
     return routed.groupBy("block").cogroup(archives.blocks.select("block", "lines").groupBy("block")).applyInArrow(search, "path string, offset long, length long")
 
 
+def open_archive(path: str) -> BinaryIO | pa.NativeFile:
+    """Open an archive on shared storage for reads at any place."""
+    if path.startswith("file:"):
+        return open(path.removeprefix("file:"), "rb")
+    store, name = FileSystem.from_uri(path)
+    return store.open_input_file(name)
+
+
+def can_open(files: DataFrame) -> bool:
+    """Whether Python reaches the storage of the archives; some stores only Spark can read."""
+    first = files.select("path").first()
+    try:
+        if first:
+            open_archive(first["path"]).close()
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def _capture(packed: bytes) -> dict:
+    """The fields of one compressed record."""
+    _, _, record = next(read_records(packed))
+    head, http, payload = record[:-4].split(b"\r\n\r\n", 2)
+    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+    number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", fields.get(name, ""))) else None
+    return {
+        "page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
+        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"), "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
+        "payload": payload if fields["WARC-Type"] == "response" else None,
+    }
+
+
 def read_captures(archives: Archives, places: DataFrame) -> DataFrame:
     """Read the byte range of each place and parse its record.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``,
     ``payload_bytes`` (of the full payload) and ``payload`` (null for revisits).
+    Archives in a store that only Spark can read are loaded whole.
     """
+    kinds = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
+    schema = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
+
+    def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path, file, rows, held = None, None, [], 0
+        for batch in batches:
+            for place in batch.to_pylist():
+                if place["path"] != path:
+                    if file:
+                        file.close()
+                    path, file = place["path"], open_archive(place["path"])
+                file.seek(place["offset"])
+                rows.append(_capture(file.read(place["length"])))
+                held += len(rows[-1]["payload"] or b"") + 1000
+                if held > _MEMBER:
+                    yield pa.RecordBatch.from_pylist(rows, kinds)
+                    rows, held = [], 0
+        if file:
+            file.close()
+        yield pa.RecordBatch.from_pylist(rows, kinds)
 
     def cut(asked: pa.Table, files: pa.Table) -> pa.Table:
-        rows = []
         content = files["content"][0].as_py() if asked.num_rows else b""
-        for offset, length in zip(asked["offset"].to_pylist(), asked["length"].to_pylist()):
-            _, _, record = next(read_records(content[offset : offset + length]))
-            head, http, payload = record[:-4].split(b"\r\n\r\n", 2)
-            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-            number = lambda name: int(m[1]) if (m := re.search(r"urn:page:(-?\d+)", fields.get(name, ""))) else None
-            rows.append({
-                "page_id": number("WARC-Record-ID"), "url": fields.get("WARC-Target-URI"), "record_type": fields["WARC-Type"], "refers_to": number("WARC-Refers-To"),
-                "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"), "payload_bytes": int(re.search(rb"Content-Length: (\d+)", http)[1]),
-                "payload": payload if fields["WARC-Type"] == "response" else None,
-            })
-        kinds = [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())]
-        return pa.Table.from_pylist(rows, pa.schema(kinds))
+        spans = zip(asked["offset"].to_pylist(), asked["length"].to_pylist())
+        return pa.Table.from_pylist([_capture(content[offset : offset + length]) for offset, length in spans], kinds)
 
-    schema = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
+    if can_open(archives.files):
+        dealt = places.repartition("path", F.floor(F.col("offset") / RANGE_BYTES))
+        return dealt.sortWithinPartitions("path", "offset").mapInArrow(seek, schema)
     return places.groupBy("path").cogroup(archives.files.groupBy("path")).applyInArrow(cut, schema)
 
 

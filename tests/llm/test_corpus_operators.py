@@ -185,6 +185,19 @@ def test_pages_with_odd_urls_come_back(spark):
     assert sorted(r.page_id for r in warc.archive_and_read(pages).collect()) == list(range(len(urls)))
 
 
+def test_lookups_read_ranges_of_archives(spark, scratch, monkeypatch):
+    pages = spark.range(30).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), F.repeat(F.col("id").cast("string"), 90).alias("html"))
+    warc.write_archives(pages, f"{scratch}/archives")
+    archives = warc.index_archives(spark, f"{scratch}/archives")
+    keys = spark.createDataFrame([(warc.record_key("http://a.example/", i),) for i in (3, 17)], "key string")
+    places = warc.find_captures(archives, keys)
+    want = [(3, b"3" * 90), (17, b"17" * 90)]
+    unread = warc.Archives(archives.files.withColumn("content", F.lit(None).cast("binary")), archives.blocks)
+    assert sorted((r.page_id, bytes(r.payload)) for r in warc.read_captures(unread, places).collect()) == want
+    monkeypatch.setattr(warc, "can_open", lambda files: False)
+    assert sorted((r.page_id, bytes(r.payload)) for r in warc.read_captures(archives, places).collect()) == want
+
+
 def test_token_ids_match_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
