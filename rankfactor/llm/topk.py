@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfactor.llm.blocks import written
+from rankfactor.session import scratch_path
 
 # Queries go to all tasks in blocks of at most about this many numbers (32 MB).
 QUERY_NUMBERS = 4 << 20
@@ -107,13 +108,16 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, vec_id: str = "vec
 
         return rows.mapInArrow(run, "query_id long, vec_id long, score double")
 
-    found = None
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    path = scratch_path(rows.sparkSession, "matches")
+    # One block after the other: the driver and the tasks never hold more than one.
     for number in range(blocks):
         part = asked.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == number).toArrow().sort_by("id")
         column = part["v"].combine_chunks()
         matrix = _matrix(column if isinstance(column, pa.Array) else pa.array([], pa.list_(pa.float64())), dimensions)
-        one = search(shared((part["id"].to_numpy(), matrix)))
-        found = one if found is None else found.union(one)
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+        block = shared((part["id"].to_numpy(), matrix))
+        ranked = search(block).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+        matches = ranked.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+        matches.write.mode("append").parquet(path)
+        block.destroy()
+    return rows.sparkSession.read.schema(matches.schema).parquet(path)

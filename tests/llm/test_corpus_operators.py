@@ -10,6 +10,8 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import functions as F
 
 from rankfactor.llm import bpe, lattice, mixing, quality, repeats, secrets, simhash, suffix_dedup, suffixes, topk, warc
@@ -169,6 +171,29 @@ def test_top_k(spark):
     assert set(map(tuple, topk.top_k(vectors, vectors.filter("vec_id % 50 = 0")).collect())) == want
 
 
+def test_one_block_of_queries_is_held_at_a_time(spark, monkeypatch):
+    vectors = spark.range(60).select(F.col("id").alias("vec_id"), F.array(F.col("id").cast("double"), F.lit(1.0)).alias("embedding"))
+    share, release, held, blocks = SparkContext.broadcast, Broadcast.destroy, set(), []
+
+    def broadcast(self, value):
+        assert not held
+        block = share(self, value)
+        held.add(id(block))
+        blocks.append(block)
+        return block
+
+    def destroy(self, blocking=False):
+        held.discard(id(self))
+        release(self, blocking)
+
+    monkeypatch.setattr(SparkContext, "broadcast", broadcast)
+    monkeypatch.setattr(Broadcast, "destroy", destroy)
+    monkeypatch.setattr(topk, "QUERY_NUMBERS", 30)
+    found = topk.top_k(vectors, vectors, k=1).collect()
+    assert len(blocks) == 4
+    assert {(r.query_id, r.vec_id) for r in found} == {(0, 1), (59, 58), *((i, 59) for i in range(1, 59))}
+
+
 def test_archives_round_trip(spark):
     rows = [(3, "http://a.example/x y", "<p>" + "z" * 200), (1, None, "<p>" + "z" * 200), (2, "http://b.example:80/", "short"), (4, "http://b.example:80/", "short"), (5, "http://[broken", None), (6, "", "é\r\n\r\n" * 60)]
     got = {r.page_id: r for r in warc.archive_and_read(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
