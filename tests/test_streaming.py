@@ -17,13 +17,13 @@ def test_sightings_survive_restart_without_double_counting(spark, scratch):
     import datetime as dt
 
     src = os.path.join(scratch, "in")
-    os.makedirs(src)
+    os.makedirs(os.path.join(src, "links.parquet"))
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    write_links(src, "links.parquet", [(1, 2, t), (1, 2, None), (1, None, t), (3, 4, t)])
+    write_links(src, "links.parquet/part-1.parquet", [(1, 2, t), (1, 2, None), (1, None, t), (3, 4, t)])
     out, cp = os.path.join(scratch, "table"), os.path.join(scratch, "cp")
     link_sightings.start_link_sightings(spark, src, out, cp)
     link_sightings.start_link_sightings(spark, src, out, cp)  # restart: nothing new, nothing twice
-    write_links(src, "links-2.parquet", [(1, 2, t + dt.timedelta(days=3))])
+    write_links(src, "links.parquet/part-2.parquet", [(1, 2, t + dt.timedelta(days=3))])
     link_sightings.start_link_sightings(spark, src, out, cp)
     got = {(r.src, r.dst): (r.sightings, r.first_seen, r.last_seen)
            for r in link_sightings.link_sightings_table(spark, out).collect()}
