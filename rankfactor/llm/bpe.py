@@ -22,7 +22,9 @@ from pyspark.sql import DataFrame
 WORD_PATTERN = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _NO_RANK = np.int64(1 << 40)
-_CACHE_WORDS = 1_200_000
+# Known words of one worker take about this much memory; beyond it they are forgotten and learned again.
+CACHE_BYTES = 64 << 20
+_ENTRY_BYTES = 250
 
 
 def _byte_letters() -> dict[str, int]:
@@ -53,6 +55,7 @@ class ByteBpe:
         self.merged = np.array([vocabulary[a + b] for a, b in merges], np.int64)
         self.words: dict[str, bytes] = {}
         self.spaced: dict[str, bytes] = {}
+        self.held = 0
         self.split = regex.compile(WORD_PATTERN).findall
         self.parts = regex.compile("(" + "|".join(regex.escape(t) for t in sorted(self.added, key=len, reverse=True)) + ")").split if self.added else None
 
@@ -104,10 +107,15 @@ class ByteBpe:
         ids = symbols[order].astype("<u4").tobytes()
         return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
 
+    def _keep(self, known: dict[str, bytes], words: list[str], ids: list[bytes]) -> None:
+        """Remember the ids of words and count the memory they take."""
+        known.update(zip(words, ids))
+        self.held += _ENTRY_BYTES * len(words) + sum(map(len, words)) + sum(map(len, ids))
+
     def _learn(self, words: set[str]) -> None:
         """Put the ids of words that are not known yet into ``words``."""
         new = list(words.difference(self.words))
-        self.words.update(zip(new, self.merge_words(new)))
+        self._keep(self.words, new, self.merge_words(new))
 
     def _cut(self, text: str) -> list[str]:
         """Words of a text; each string of an added token is a word of its own."""
@@ -122,8 +130,8 @@ class ByteBpe:
         So what stands between such spaces is looked up as a whole, and only
         texts with other white space are cut word by word.
         """
-        if len(self.words) + len(self.spaced) > _CACHE_WORDS:
-            self.words, self.spaced = {}, {}
+        if self.held > CACHE_BYTES:
+            self.words, self.spaced, self.held = {}, {}, 0
         self.words.update((t, np.uint32(i).astype("<u4").tobytes()) for t, i in self.added.items())
         simple = [self.loose_space(t) is None and not any(a in t for a in self.added) for t in texts]
         pieces = [t.split(" ") if plain else self._cut(t) for t, plain in zip(texts, simple)]
@@ -132,7 +140,7 @@ class ByteBpe:
         heads = [self.split(p[0]) if plain else p for p, plain in zip(pieces, simple)]
         self._learn({w for _, words in cut for w in words}.union(*heads))
         known, spaced = self.words, self.spaced
-        spaced.update((w, b"".join([known[x] for x in words])) for w, words in cut)
+        self._keep(spaced, [w for w, _ in cut], [b"".join([known[x] for x in words]) for _, words in cut])
         return [b"".join([*map(known.__getitem__, head), *(map(spaced.__getitem__, p[1:]) if plain else ())]) for head, p, plain in zip(heads, pieces, simple)]
 
     def decode(self, ids: bytes) -> str:
@@ -197,6 +205,27 @@ def decode_ids(coded: DataFrame, definition: str, ids: str = "ids", text: str =
     return _typed(coded, run, kept, [(text, "string")])
 
 
+def encode_and_decode(docs: DataFrame, definition: str, text: str = "text", ids: str = "ids", count: str = "n_tokens", decoded: str = "decoded") -> DataFrame:
+    """Add ``ids``, ``n_tokens`` and ``decoded``, the text that the ids stand for, in one pass.
+
+    Gives what :func:`encode_texts` and then :func:`decode_ids` give, but a task
+    needs only one coder in memory.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    added = [(ids, "binary"), (count, "long"), (decoded, "string")]
+    kept = [f for f in docs.schema.fields if f.name.lower() not in {name.lower() for name, _ in added}]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _coder(shared.value)
+        for whole in batches:
+            for batch in _batches(whole, text):
+                found = coder.encode([t or "" for t in batch[text].to_pylist()])
+                new = [pa.array(found, pa.binary()), pa.array([len(x) // 4 for x in found], pa.int64()), pa.array(map(coder.decode, found), pa.string())]
+                yield pa.RecordBatch.from_arrays([batch[f.name] for f in kept] + new, [f.name for f in kept] + [name for name, _ in added])
+
+    return _typed(docs, run, kept, added)
+
+
 def _typed(df: DataFrame, run, kept, added: list[tuple[str, str]]) -> DataFrame:
     from pyspark.sql.types import StructType
 

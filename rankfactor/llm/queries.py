@@ -91,9 +91,8 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of each document's ids and of the text decoded from them."""
     definition = bpe.read_definition(_tokenizer("byte_bpe_50k.json"))
-    coded = bpe.encode_texts(table(spark, folder, "documents").select("doc_id", "text"), definition).drop("text")
-    decoded = bpe.decode_ids(coded, definition)
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    coded = bpe.encode_and_decode(table(spark, folder, "documents").select("doc_id", "text"), definition)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def remove_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
