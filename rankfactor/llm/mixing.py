@@ -52,8 +52,10 @@ def mix_sources(docs: DataFrame, targets: DataFrame, size: str = "size", source:
     taken whole, so a source ends within about one document of its target.
     Null is a source like any other; sources without a target give nothing;
     documents that are alike in ``identity`` share a place in the order.  The
-    decision is one cut point per source, so texts are never shuffled.
+    decision is one cut point per source, so texts are never shuffled.  A column
+    of ``docs`` named ``copies`` is replaced.
     """
+    docs = docs.drop("copies")
     place = ticket(*identity, seed=seed)
     rows = docs.select(group_key(source).alias("_source"), place.alias("_ticket"), F.col(size).cast("long").alias("_size")).fillna(0, "_size")
     goals = targets.filter(F.col("target") > 0).select(group_key(source).alias("_source"), F.col("target").cast("double").alias("_target"))

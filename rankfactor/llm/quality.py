@@ -53,7 +53,9 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
     A null text has no words.  Texts under 20 words, and those where more
     than 30% of the words are in repeated windows, fail the plain limits.
+    Columns of ``docs`` that bear the new names are replaced.
     """
+    docs = docs.drop("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     plain = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(plain, "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     split = docs.withColumn("_words", words_of(text))

@@ -234,6 +234,18 @@ def test_token_ids_match_the_library(docs):
     for r in bpe.decode_ids(bpe.encode_texts(rows.withColumn("old", F.col("text")), definition), definition).collect():
         ids = known.encode(r.old or "", add_special_tokens=False).ids
         assert np.frombuffer(r.ids, "<u4").tolist() == ids and r.text == known.decode(ids, skip_special_tokens=False)
+    apart = bpe.decode_ids(bpe.encode_texts(rows, definition), definition, text="decoded")
+    together = bpe.encode_and_decode(rows, definition).select(*apart.columns)
+    assert sorted(map(repr, together.collect())) == sorted(map(repr, apart.collect()))
+
+
+def test_known_words_take_bounded_memory(monkeypatch):
+    coder = bpe.ByteBpe(bpe.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    texts = [f"word{i} next{i}  last{i}" for i in range(40)]
+    want = [coder.encode([t]) for t in texts]
+    monkeypatch.setattr(bpe, "CACHE_BYTES", 2000)
+    coder.held = 1 << 40
+    assert [coder.encode([t]) for t in texts] == want and coder.held < 5000
 
 
 def segmentations(word, pieces):
