@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfactor.llm import bpe, lattice, mixing, quality, repeats, secrets, simhash, suffix_dedup, topk, warc
+from rankfactor.llm import bpe, filter_audit, lattice, mixing, quality, repeats, secrets, simhash, suffix_dedup, topk, warc
 from rankfactor.llm.blocks import written
 from rankfactor.llm.tables import group_key, with_groups, words_of
 from rankfactor.operators.ordering import with_position
@@ -99,3 +99,8 @@ def remove_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without windows of 35 words that occur again."""
     found = repeats.remove_repeated_windows(table(spark, folder, "documents"), window=35)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, in all 120 orders."""
+    return filter_audit.audit_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
