@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfactor.llm import bpe, filter_audit, lattice, mixing, quality, repeats, secrets, simhash, suffix_dedup, topk, warc
+from rankfactor.llm import bpe, filter_audit, lattice, merkle, mixing, quality, repeats, secrets, simhash, suffix_dedup, topk, warc
 from rankfactor.llm.blocks import written
 from rankfactor.llm.tables import group_key, with_groups, words_of
 from rankfactor.operators.ordering import with_position
@@ -104,3 +105,20 @@ def remove_repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
 def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
     """What each of five filters removes from each source, in all 120 orders."""
     return filter_audit.audit_documents(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for each document in a manifest of all, and whether it still holds where every fifth text is changed."""
+    docs = table(spark, folder, "documents")
+    fields = [merkle.field(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    leaves = docs.select(
+        "doc_id", "source", merkle.digest(*fields, merkle.field("text")).alias("leaf"), F.when(chosen, merkle.digest(*fields, merkle.field(lowered))).alias("changed")
+    )
+    proofs = merkle.build_manifest(leaves, extra=("changed",))
+    beside = F.array_join(F.flatten(F.transform("path", lambda x: F.array(x["left"], x["right"]))), "")
+    proven = proofs.withColumn("folded_root", merkle.fold(F.coalesce("changed", "leaf"), F.col("path")))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified")
+    )
