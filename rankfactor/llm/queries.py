@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfactor.llm import bpe, filter_audit, lattice, merkle, mixing, quality, repeats, secrets, simhash, suffix_dedup, topk, warc
+from rankfactor.llm import bpe, collisions, filter_audit, lattice, merkle, mixing, quality, repeats, secrets, simhash, suffix_dedup, topk, warc
 from rankfactor.llm.blocks import written
 from rankfactor.llm.tables import group_key, with_groups, words_of
 from rankfactor.operators.ordering import with_position
@@ -122,3 +122,9 @@ def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(beside, 256).alias("proof_sha256"), "folded_root", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)).alias("verified")
     )
+
+
+def neighbours_by_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, found by collision counting."""
+    vectors = table(spark, folder, "embeddings")
+    return collisions.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
