@@ -23,7 +23,7 @@ WORD_PATTERN = r" ?\p{L}+|'(?:[stmd]|re|ve|ll)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 _NO_RANK = np.int64(1 << 40)
 # Known words of one worker take about this much memory; beyond it they are forgotten and learned again.
-CACHE_BYTES = 64 << 20
+CACHE_BYTES = 48 << 20
 _ENTRY_BYTES = 250
 
 
@@ -160,7 +160,7 @@ def read_definition(path: str) -> str:
         return file.read()
 
 
-def _batches(table: pa.RecordBatch, column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def _batches(table: pa.RecordBatch, column: str, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of a batch that hold about ``most`` bytes of ``column`` each."""
     sizes = np.cumsum([len(x.as_buffer() or b"") if x.is_valid else 0 for x in table[column]])
     start = 0
