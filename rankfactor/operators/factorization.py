@@ -41,7 +41,7 @@ from pyspark.sql import functions as F
 
 from rankfactor.functions.seeded import seeded_vector
 from rankfactor.functions.vectors import all_finite, dot, projected_step, sum_vectors
-from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, hot_keys, hot_threshold, join_spread
+from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, heavy_keys, hot_keys, hot_threshold, join_spread
 from rankfactor.session import StoredTable, default_partitions, store
 
 
@@ -271,8 +271,9 @@ def gradient(cells: DataFrame, factors: DataFrame, k: int, by: str = "src") -> D
     """
     other = "dst" if by == "src" else "src"
     # The updated side joins first: the sums then follow a shuffle by the other side and combine before their own.
-    t = join_spread(fold_cells(cells.select("src", "dst", "weight")), factors, by, "id", other, {f"f_{by}": "features"})
-    t = join_spread(t, factors, other, "id", by, {f"f_{other}": "features"})
+    heavy = {side: heavy_keys(cells, side) for side in ("src", "dst")}
+    t = join_spread(fold_cells(cells.select("src", "dst", "weight")), factors, by, "id", other, {f"f_{by}": "features"}, heavy[by])
+    t = join_spread(t, factors, other, "id", by, {f"f_{other}": "features"}, heavy[other])
     f_other = f"f_{other}"
     e = t.select(by, "copies", (F.col("copies") * (F.col("weight") - dot("f_src", "f_dst", k))).alias("_ce"), f_other)
     return e.groupBy(F.col(by).alias("id")).agg(

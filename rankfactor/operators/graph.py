@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.functions.vectors import sum_vectors
-from rankfactor.operators.skew import join_spread
+from rankfactor.operators.skew import heavy_keys, join_spread
 
 
 def _endpoint_rows(edges: DataFrame) -> DataFrame:
@@ -61,7 +61,8 @@ def dangling_vertices(edges: DataFrame) -> DataFrame:
 def transition_weights(edges: DataFrame) -> DataFrame:
     """One row per edge with ``weight = 1 / out_degree(src)``; any input weight is replaced."""
     deg = edges.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    return join_spread(edges.select("src", "dst"), deg, "src", "src", "dst", {"_deg": "_deg"}).select(
+    edges = edges.select("src", "dst")
+    return join_spread(edges, deg, "src", "src", "dst", {"_deg": "_deg"}).select(
         "src", "dst", (F.lit(1.0) / F.col("_deg")).alias("weight")
     )
 
@@ -74,20 +75,22 @@ def folded_transitions(edges: DataFrame) -> DataFrame:
     """
     pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("_copies"))
     deg = pairs.groupBy("src").agg(F.sum("_copies").alias("_deg"))
-    return join_spread(pairs, deg, "src", "src", "dst", {"_deg": "_deg"}).select(
+    return join_spread(pairs, deg, "src", "src", "dst", {"_deg": "_deg"}, heavy_keys(edges, "src")).select(
         "src", "dst", (F.col("_copies") / F.col("_deg")).cast("double").alias("weight")
     )
 
 
-def triplets(edges: DataFrame, state: DataFrame, sides=("src", "dst"), value: str = "value") -> DataFrame:
+def triplets(edges: DataFrame, state: DataFrame, sides=("src", "dst"), value: str = "value", heavy: dict | None = None) -> DataFrame:
     """Edges with the endpoint values attached as ``src_<value>`` / ``dst_<value>``.
 
     ``state`` is ``(id, <value>)``.  Edges whose requested endpoint has no
-    state row drop out (inner join).
+    state row drop out (inner join).  ``heavy`` gives the heavy keys of each side
+    (``skew.heavy_keys``) where the same edges are joined again and again.
     """
+    heavy = heavy or {side: heavy_keys(edges, side) for side in sides}
     out = edges
     for side in sides:
-        out = join_spread(out, state, side, "id", "dst" if side == "src" else "src", {f"{side}_{value}": value})
+        out = join_spread(out, state, side, "id", "dst" if side == "src" else "src", {f"{side}_{value}": value}, heavy[side])
     return out
 
 
@@ -129,6 +132,29 @@ def aggregate_neighbors(
     return g.filter(F.col("_sent") > 0).select("id", "msg")
 
 
+def exchange(
+    edges: DataFrame,
+    state: DataFrame,
+    to_dst: Callable[[Column, Column], Column] | None = None,
+    to_src: Callable[[Column, Column], Column] | None = None,
+    combine: Callable[[Column], Column] = F.sum,
+    value: str = "value",
+    heavy: dict | None = None,
+) -> DataFrame:
+    """One round of messages that see both ends of their edge and may go to either: ``(id, msg)``.
+
+    ``to_dst`` and ``to_src`` take the values of ``src`` and ``dst`` and may use the
+    edge's own columns; a null message sends nothing.  What a vertex receives,
+    from both directions together, is merged by ``combine``.  Vertices that
+    receive nothing get no row.
+    """
+    t = triplets(edges, state, value=value, heavy=heavy)
+    ends = F.col(f"src_{value}"), F.col(f"dst_{value}")
+    sent = [F.struct(F.col(end).alias("id"), fn(*ends).alias("_msg")) for end, fn in (("dst", to_dst), ("src", to_src)) if fn]
+    received = t.select(F.explode(F.array(*sent)).alias("_sent")).select("_sent.*").groupBy("id")
+    return received.agg(combine(F.col("_msg")).alias("msg"), F.count("_msg").alias("_n")).filter(F.col("_n") > 0).select("id", "msg")
+
+
 def update_vertices(
     state: DataFrame,
     messages: DataFrame,

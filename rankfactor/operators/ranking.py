@@ -35,8 +35,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rankfactor.operators.graph import folded_transitions, vertices
-from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, hot_keys, hot_threshold
+from rankfactor.operators.graph import exchange, folded_transitions, vertices
+from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, heavy_keys, hot_keys, hot_threshold
 from rankfactor.session import StoredTable, default_partitions, store
 
 MessageFn = Callable[[Column, Column], Column]
@@ -69,7 +69,9 @@ class Propagation:
 
 
 @dataclass
-class _Graph:
+class StoredEdges:
+    """Edges stored for sending values from their sources, step after step."""
+
     cold: StoredTable  # transitions of ordinary sources, bucketed by src
     hot: StoredTable | None  # transitions of hot sources, spread evenly
     hot_ids: StoredTable | None  # the hot sources (at most 2 * partitions rows)
@@ -81,20 +83,21 @@ class _Graph:
                 t.drop()
 
 
-def _prepare(transitions: DataFrame, partitions: int, hot_rows: int) -> _Graph:
+def store_edges(transitions: DataFrame, partitions: int, hot_rows: int = MIN_HOT_ROWS) -> StoredEdges:
+    """Store ``transitions (src, dst, weight)`` by source, those of hot sources apart."""
     t = transitions.select("src", "dst", "weight")
     per_src = t.groupBy("src").agg(F.count(F.lit(1)).alias("_rows"))
     stats = per_src.agg(F.sum("_rows").alias("rows"), F.max("_rows").alias("top")).first()
     threshold = hot_threshold(int(stats["rows"] or 0), partitions, hot_rows)
     if (stats["top"] or 0) < threshold:
         cold = store(t.repartition(partitions, "src"), "edges", bucket_by="src", buckets=partitions)
-        return _Graph(cold, None, None, partitions)
+        return StoredEdges(cold, None, None, partitions)
     hot_ids = store(hot_keys(per_src, "src", "_rows", threshold).coalesce(1), "hot_sources")
     flagged = flag_hot(t, "src", hot_ids.df, "_hot")
     cold = store(flagged.filter(~F.col("_hot")).drop("_hot").repartition(partitions, "src"),
                  "edges", bucket_by="src", buckets=partitions)
     hot = store(flagged.filter(F.col("_hot")).drop("_hot").repartition(partitions), "hot_edges")
-    return _Graph(cold, hot, hot_ids, partitions)
+    return StoredEdges(cold, hot, hot_ids, partitions)
 
 
 def _default_message(x: Column, weight: Column) -> Column:
@@ -108,27 +111,32 @@ def _damped_update(reset_prob: float) -> UpdateFn:
     return update
 
 
-def _step(
-    graph: _Graph,
-    state: DataFrame,
-    teleport: Column,
-    message: MessageFn,
-    combine: Callable[[Column], Column],
-    update: UpdateFn,
-) -> DataFrame:
-    """One step: ``(id, x_old, x)`` for every vertex of ``state``."""
-    s = state.select(F.col("id").alias("_sid"), F.col("x").alias("_sx"))
+def sent_values(graph: StoredEdges, state: DataFrame, *values: Column) -> DataFrame:
+    """``dst`` and what each edge carries there.
+
+    ``values`` are expressions over the edge's ``weight`` and the columns of its
+    source's row in ``state``, whose key is ``_sid``.
+    """
     edges = graph.cold.df
-    cold = edges.join(s, edges["src"] == s["_sid"])
-    sent = cold.select("dst", message(F.col("_sx"), F.col("weight")).alias("_m"))
-    if graph.hot is not None:
-        hot_ids = graph.hot_ids.df
-        hot_edges = graph.hot.df
-        hot_scores = s.join(F.broadcast(hot_ids), s["_sid"] == hot_ids["hot_id"], "left_semi")
-        hot = hot_edges.join(F.broadcast(hot_scores), hot_edges["src"] == hot_scores["_sid"])
-        sent = sent.unionByName(hot.select("dst", message(F.col("_sx"), F.col("weight")).alias("_m")))
-    msgs = sent.filter(F.col("_m").isNotNull()).groupBy("dst").agg(combine(F.col("_m")).alias("_msg"))
-    joined = state.join(msgs, state["id"] == msgs["dst"], "left")
+    sent = edges.join(state, edges["src"] == state["_sid"]).select("dst", *values)
+    if graph.hot is None:
+        return sent
+    hot_ids, hot_edges = graph.hot_ids.df, graph.hot.df
+    hot_state = state.join(F.broadcast(hot_ids), state["_sid"] == hot_ids["hot_id"], "left_semi")
+    return sent.unionByName(hot_edges.join(F.broadcast(hot_state), hot_edges["src"] == hot_state["_sid"]).select("dst", *values))
+
+
+def _messages(graph: StoredEdges, state: DataFrame, message: MessageFn, combine: Callable[[Column], Column]) -> DataFrame:
+    """``(id, msg)``: what each vertex receives along its in-edges."""
+    s = state.select(F.col("id").alias("_sid"), F.col("x").alias("_sx"))
+    sent = sent_values(graph, s, message(F.col("_sx"), F.col("weight")).alias("_m"))
+    return sent.filter(F.col("_m").isNotNull()).groupBy(F.col("dst").alias("id")).agg(combine(F.col("_m")).alias("msg"))
+
+
+def _updated(state: DataFrame, messages: DataFrame, teleport: Column, update: UpdateFn) -> DataFrame:
+    """``(id, x_old, x)`` for every vertex of ``state``."""
+    msgs = messages.select(F.col("id").alias("_mid"), F.col("msg").alias("_msg"))
+    joined = state.join(msgs, state["id"] == msgs["_mid"], "left")
     seeded = ["seed"] if "seed" in state.columns else []
     if seeded:
         teleport = F.when(F.col("seed"), teleport).otherwise(F.lit(0.0))
@@ -148,6 +156,8 @@ def propagate(
     update: UpdateFn | None = None,
     partitions: int | None = None,
     hot_rows: int = MIN_HOT_ROWS,
+    to_dst: Callable[[Column, Column], Column] | None = None,
+    to_src: Callable[[Column, Column], Column] | None = None,
 ) -> Propagation:
     """Spread scores from ``start (id, x)`` along ``transitions (src, dst, weight)``.
 
@@ -158,6 +168,9 @@ def propagate(
     ``reset_prob * mean(x_old)``.  The defaults give the damped recurrence
     of the module docstring.  The result is not normalized.
 
+    ``to_dst`` and ``to_src`` take the place of ``message`` where messages depend on
+    both ends of an edge or go to its source (see :func:`graph.exchange`).
+
     With a boolean column ``seed`` in ``start`` the teleport share goes to the
     vertices where it is true, in equal parts; without any there are no scores.
 
@@ -185,13 +198,23 @@ def propagate(
     n, total, shares = (start_obs.get[x] for x in ("n", "total", "receivers"))
     if not shares:
         return Propagation(state.df.select("id", "x").limit(0), n, 0, None, [], state)
-    graph = _prepare(transitions, n_parts, hot_rows)
+    if to_dst or to_src:
+        graph = store(transitions, "edges")
+        heavy = {side: heavy_keys(graph.df, side, n_parts) for side in ("src", "dst")}
+    else:
+        graph = store_edges(transitions, n_parts, hot_rows)
+
+    def received(scores: DataFrame) -> DataFrame:
+        if to_dst or to_src:
+            return exchange(graph.df, scores, to_dst, to_src, combine, value="x", heavy=heavy)
+        return _messages(graph, scores, message, combine)
+
     trace: list[tuple[int, float, float, float]] = []
     try:
         for step in range(1, max_iter + 1):
             teleport = F.lit(reset_prob * (total / shares))
             obs = Observation(f"step{step}")
-            nxt = _step(graph, state.df, teleport, message, combine, update).observe(
+            nxt = _updated(state.df, received(state.df), teleport, update).observe(
                 obs, F.sum(F.abs(F.col("x") - F.col("x_old"))).alias("l1"), F.sum("x").alias("total")
             )
             new = store(nxt.select("id", "x", *seeded), "scores", bucket_by="id", buckets=n_parts)
@@ -269,13 +292,55 @@ def pagerank_step(
     agg = scores.agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("t")).first()
     if not agg["n"]:
         return scores.select("id", F.col("x").alias("value")).limit(0)
-    graph = _prepare(transitions, n_parts, hot_rows)
+    graph = store_edges(transitions, n_parts, hot_rows)
     state = scores.select("id", F.col("x").cast("double").alias("x")).repartition(n_parts, "id")
     teleport = F.lit(reset_prob * agg["t"] / agg["n"])
-    out = _step(graph, state, teleport, _default_message, F.sum, _damped_update(reset_prob))
+    out = _updated(state, _messages(graph, state, _default_message, F.sum), teleport, _damped_update(reset_prob))
     return out.select("id", F.col("x").alias("value"))
 
 
+def hubs_and_authorities(edges: DataFrame, max_iter: int = 100, tol: float = 1e-4) -> DataFrame:
+    """``(id, authority, hub)``: an authority is linked to by good hubs, a hub links to good authorities.
+
+    Both start equal for all vertices.  A step sums the hubs of the pages that
+    link to each page, then the new authorities of the pages it links to, each
+    divided by its total.  It stops after the first step that changes both by
+    less than ``tol`` together.  Repeated edges add weight, self-loops count, and
+    edges with a null end do not.  No edges: no rows.
+    """
+    spark = edges.sparkSession
+    n = default_partitions(spark)
+    links = edges.select("src", "dst").dropna().groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    links = store(links, "links")
+    back = links.df.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight")
+    to_dst, to_src = store_edges(links.df, n), store_edges(back, n)
+    pages = vertices(links.df)
+    size = pages.count()
+    even = F.lit(1.0 / max(size, 1))
+    # "authority" and "hub" hold the sums; a step divides by the totals of the step before.
+    state = store(pages.select("id", even.alias("authority"), even.alias("hub")).repartition(n, "id"), "scores", bucket_by="id", buckets=n)
+    totals = (1.0, 1.0)
+
+    def received(graph: StoredEdges, scores: DataFrame, value: str, name: str) -> DataFrame:
+        sent = sent_values(graph, scores.select(F.col("id").alias("_sid"), value), (F.col(value) * F.col("weight")).alias("_m"))
+        sums = sent.groupBy("dst").agg(F.sum("_m").alias("_sum"))
+        return scores.join(sums, F.col("id") == F.col("dst"), "left").select(*scores.columns, F.coalesce("_sum", F.lit(0.0)).alias(name))
+
+    for _ in range(max_iter if size else 0):
+        old = state.df.select("id", (F.col("authority") / totals[0]).alias("old_authority"), (F.col("hub") / totals[1]).alias("old_hub"))
+        new = received(to_src, received(to_dst, old, "old_hub", "authority"), "authority", "hub")
+        seen = Observation("totals")
+        new = store(new.observe(seen, F.sum("authority").alias("authority"), F.sum("hub").alias("hub")), "scores", bucket_by="id", buckets=n)
+        state.drop()
+        state, totals = new, (seen.get["authority"], seen.get["hub"])
+        moved = [F.sum(F.abs(F.col(c) / total - F.col(f"old_{c}"))) for c, total in zip(("authority", "hub"), totals)]
+        if state.df.agg(moved[0] + moved[1]).first()[0] < tol:
+            break
+    for t in (links, to_dst, to_src):
+        t.drop()
+    return state.df.select("id", (F.col("authority") / totals[0]).alias("authority"), (F.col("hub") / totals[1]).alias("hub"))
+
+
 def normalize_ranks(scores: DataFrame, value: str = "value", total: float | None = None) -> DataFrame:
     """``(id, rank)`` with ``rank = value / sum(value)``.
 

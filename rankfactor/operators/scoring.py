@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfactor.functions.vectors import dot
-from rankfactor.operators.skew import join_spread
+from rankfactor.operators.skew import heavy_keys, join_spread
 
 # Vectors of each side that one task scores against each other.
 BLOCK_ROWS = 4096
@@ -29,8 +29,9 @@ def with_vectors(cells: DataFrame, model: DataFrame) -> DataFrame:
     One item can hold a large share of all cells, so the cells of an id spread
     over several tasks.
     """
-    t = join_spread(cells, model, "src", "id", "dst", {"src_features": "features"})
-    return join_spread(t, model, "dst", "id", "src", {"dst_features": "features"})
+    heavy = {side: heavy_keys(cells, side) for side in ("src", "dst")}
+    t = join_spread(cells, model, "src", "id", "dst", {"src_features": "features"}, heavy["src"])
+    return join_spread(t, model, "dst", "id", "src", {"dst_features": "features"}, heavy["dst"])
 
 
 def residuals(cells: DataFrame, model: DataFrame, k: int = 20) -> DataFrame:

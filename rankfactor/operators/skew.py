@@ -12,8 +12,10 @@ and bounded:
 * all other rows use an ordinary shuffle join, where no key exceeds half of
   a fair partition.
 
-:func:`join_spread` serves joins that run once, where counting keys first would
-cost as much as the join.
+:func:`join_spread` serves joins that run once.  It finds the heavy keys with
+mergeable sketches in one pass over the key column and spreads each over as
+many tasks as its share of the rows asks for; the rows of all other keys meet
+one copy of their dimension row.
 
 Aggregations need none of this unless they group by the key just joined on:
 Spark combines partial sums on the map side before the shuffle, so a hot group
@@ -24,13 +26,18 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rankfactor.session import default_partitions
+
 # Only a key's share of the rows decides, so small and large tables get the same plan.
 MIN_HOT_ROWS = 1
-# How many tasks at least share the rows of one key where keys are not counted first.
+# Lanes that the rows of one task's fair share are dealt into; keys with up to HEAVY lanes stay whole.
 LANES = 16
+HEAVY = 4
+# Keys are sketched in so many groups, each of which tracks and reports a bounded number of keys.
+SKETCHES, TRACKED, REPORTED = 64, 4096, 1024
 
 
 def hot_threshold(rows: int, partitions: int, min_rows: int = MIN_HOT_ROWS) -> int:
@@ -49,15 +56,36 @@ def flag_hot(df: DataFrame, key: str, hot: DataFrame, flag: str) -> DataFrame:
     return out.select(*df.columns, F.coalesce(F.col(flag), F.lit(False)).alias(flag))
 
 
-def join_spread(rows: DataFrame, table: DataFrame, key: str, table_key: str, by: str, columns: dict[str, str], lanes: int = LANES) -> DataFrame:
+def heavy_keys(rows: DataFrame, key: str, partitions: int | None = None) -> list[tuple[int, int]]:
+    """Keys that hold over a quarter of a task's fair share of ``rows``, each with its number of lanes.
+
+    At most ``SKETCHES * REPORTED`` pairs come back, whatever the size of the table.
+    """
+    n = partitions or default_partitions(rows.sparkSession)
+    keys = rows.select(F.col(key).alias("_key")).filter(F.col("_key").isNotNull())
+    sketch = F.expr(f"approx_top_k(_key, {REPORTED}, {TRACKED})")
+    groups = keys.groupBy(F.pmod(F.xxhash64("_key"), F.lit(SKETCHES)).alias("_group")).agg(sketch.alias("_top"), F.count("_key").alias("_rows"))
+    total = F.sum("_rows").over(Window.partitionBy(F.lit(0)))  # one row for each sketch
+    found = groups.withColumn("_total", total).select("_total", F.explode("_top").alias("_top"))
+    lanes = F.ceil(F.col("_top.count") * F.lit(LANES * n) / F.col("_total")).cast("int")
+    return [tuple(r) for r in found.select("_top.item", lanes.alias("lanes")).filter(F.col("lanes") > HEAVY).collect()]
+
+
+def join_spread(rows: DataFrame, table: DataFrame, key: str, table_key: str, by: str, columns: dict[str, str], heavy: list[tuple[int, int]] | None = None) -> DataFrame:
     """Inner-join ``rows`` to ``table`` (one row per ``table_key``) and add ``columns``.
 
-    ``columns`` maps output names to column names of ``table``.  Each row of
-    ``table`` is repeated for every lane, and the rows of a key spread over the
-    lanes by the hash of ``by``, so no task gets a key whole.  No pass over the
-    rows is needed to find the hot keys first.
+    ``columns`` maps output names to column names of ``table``.  The rows of a
+    heavy key spread over its lanes by the hash of ``by``, and only its row of
+    ``table`` is repeated, once for each lane.  ``heavy`` gives the result of
+    :func:`heavy_keys` where it is known already.
     """
-    every = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
-    picked = table.select(F.col(table_key).alias("_key"), *[F.col(c).alias(n) for n, c in columns.items()], every.alias("_lane"))
-    lane = F.pmod(F.xxhash64(F.col(by)), F.lit(lanes))
-    return rows.join(picked, (F.col(key) == F.col("_key")) & (lane == F.col("_lane"))).select(*rows.columns, *columns)
+    heavy = heavy_keys(rows, key) if heavy is None else heavy
+    picked = table.select(F.col(table_key).alias("_key"), *[F.col(c).alias(n) for n, c in columns.items()])
+    if not heavy:
+        return rows.join(picked, F.col(key) == F.col("_key")).select(*rows.columns, *columns)
+    marks = F.broadcast(rows.sparkSession.createDataFrame(heavy, "_heavy long, _lanes int"))
+    dealt = rows.join(marks, F.col(key) == F.col("_heavy"), "left")
+    dealt = dealt.select(*rows.columns, F.coalesce(F.pmod(F.xxhash64(F.col(by)), F.col("_lanes")), F.lit(0)).alias("_lane"))
+    copies = picked.join(marks, F.col("_key") == F.col("_heavy"), "left")
+    copies = copies.select(*picked.columns, F.explode(F.sequence(F.lit(0), F.coalesce("_lanes", F.lit(1)) - 1)).alias("_copy"))
+    return dealt.join(copies, (F.col(key) == F.col("_key")) & (F.col("_lane") == F.col("_copy"))).select(*rows.columns, *columns)

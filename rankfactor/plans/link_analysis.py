@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from rankfactor.operators import graph as G
 from rankfactor.operators import ranking as R
+from rankfactor.operators import reach
 from rankfactor.operators.ordering import top_rows, with_position
 from rankfactor.functions.text import pair_line
 from rankfactor.session import store
@@ -269,3 +270,18 @@ def damped_incoming_mass(spark: SparkSession, folder: str) -> DataFrame:
         state, msgs, lambda value, msg: F.lit(1.0 - RESET_PROB) * F.coalesce(msg, F.lit(0.0)) + F.lit(RESET_PROB) * value,
         missing="null",
     )
+
+
+def link_bow_tie(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's strong component and whether it is in the core, leads to it or is led to by it."""
+    return reach.bow_tie(_edges(spark, folder))
+
+
+def seed_click_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """How many clicks each page is away from the trusted pages of ``seed_pages``, and which is nearest."""
+    return reach.click_depth(_edges(spark, folder), table(spark, folder, "seed_pages"))
+
+
+def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page as an authority that good hubs link to and as a hub that links to good authorities."""
+    return R.hubs_and_authorities(_edges(spark, folder))
