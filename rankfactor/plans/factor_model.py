@@ -21,7 +21,7 @@ from rankfactor.operators import scoring as S
 from rankfactor.operators.ordering import with_position
 from rankfactor.sources.factors import factor_model, malformed_factor_lines as bad_factor_lines, parse_factor_lines
 from rankfactor.sources.ratings import malformed_rating_lines as bad_rating_lines, parse_rating_lines, rating_cells
-from rankfactor.sources.tables import lines_table, ratings_split, table
+from rankfactor.sources.tables import lines_table, ratings_split, set_aside, table
 from rankfactor.sources.writers import write_factors, write_predictions
 from rankfactor.sources.factors import read_factors
 from rankfactor.session import scratch_path, store
@@ -42,13 +42,6 @@ def _model(spark: SparkSession, folder: str, k: int = K) -> DataFrame:
                         lines_table(spark, folder, "item_factor_lines"), k)
 
 
-def _with_side(factors: DataFrame) -> DataFrame:
-    """``(id, side, features)`` without id 0, which is neither a user nor an item."""
-    return factors.filter(F.col("id") != 0).select(
-        "id", F.when(F.col("id") > 0, "W").otherwise("H").alias("side"), "features"
-    )
-
-
 # --- training on the rating log -------------------------------------------------
 
 def nmf_rating_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,9 +153,16 @@ def reconstruct_all_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return S.reconstruct(_model(spark, folder), K)
 
 
-def export_model_predictions(spark: SparkSession, folder: str) -> DataFrame:
-    """Every user-item prediction of the saved model, as written by the export job."""
-    return S.reconstruct(_model(spark, folder), K)
+def _saved_predictions(spark: SparkSession, predictions: DataFrame, output: str) -> DataFrame:
+    """Write ``src dst prediction`` lines at ``<output>/product`` and read them back with the rating reader."""
+    write_predictions(predictions, f"{output}/")
+    lines = spark.read.text(f"{output}/product").select(F.lit("").alias("path"), F.col("value").alias("line"))
+    return parse_rating_lines(lines).select("src", "dst", F.col("weight").alias("prediction"))
+
+
+def export_model_predictions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write every user-item prediction of the saved model under ``output`` (or scratch)."""
+    return _saved_predictions(spark, S.reconstruct(_model(spark, folder), K), output or scratch_path(spark, "predictions"))
 
 
 def log_test_error_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,23 +277,36 @@ def _file_cells(spark: SparkSession, folder: str, folder_prefix: str) -> DataFra
     return cells.filter(F.col("path").startswith(folder_prefix))
 
 
-def train_factors_from_rating_files(spark: SparkSession, folder: str) -> DataFrame:
+def _rejected(spark: SparkSession, folder: str, split: str, model: bool = False) -> DataFrame:
+    """Malformed lines of the rating files of a split and, with ``model``, of the saved model."""
+    bad = malformed_rating_lines(spark, folder).filter(F.col("path").startswith(f"ratings/{split}/"))
+    return bad.unionByName(malformed_factor_lines(spark, folder).drop("source")) if model else bad
+
+
+def _train_files(spark: SparkSession, folder: str, output: str | None, k: int, max_iter: int, resume: bool = False) -> DataFrame:
+    """Train on the training files and save ``W``, ``H`` and ``rejects`` under ``output``; returns the model read back."""
+    output = output or scratch_path(spark, "trained")
+    set_aside(_rejected(spark, folder, "train", model=resume), output)
+    init = _model(spark, folder, k).select("id", "features") if resume else None
+    run = NMF.nmf(_file_cells(spark, folder, "ratings/train/"), k, max_iter, LEARN_RATE, REG, SEED, init=init)
+    write_factors(run.factors, f"{output}/", drop_zero=True)
+    run.drop()
+    return read_factors(spark, f"{output}/", k)[0]
+
+
+def train_factors_from_rating_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The training job over the training rating files: ``(id, side, features)``."""
-    cells = _file_cells(spark, folder, "ratings/train/")
-    return _with_side(NMF.nmf(cells, K, MAX_ITER, LEARN_RATE, REG, SEED).factors)
+    return _train_files(spark, folder, output, K, MAX_ITER)
 
 
-def quick_train_rating_files(spark: SparkSession, folder: str) -> DataFrame:
+def quick_train_rating_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The training job with 4-long vectors and 3 iterations."""
-    cells = _file_cells(spark, folder, "ratings/train/")
-    return _with_side(NMF.nmf(cells, 4, 3, LEARN_RATE, REG, SEED).factors)
+    return _train_files(spark, folder, output, 4, 3)
 
 
-def resume_training_from_saved_model(spark: SparkSession, folder: str) -> DataFrame:
+def resume_training_from_saved_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Five more iterations over the training files, starting from the saved model."""
-    cells = _file_cells(spark, folder, "ratings/train/")
-    saved = _model(spark, folder).select("id", "features")
-    return _with_side(NMF.nmf(cells, K, 5, LEARN_RATE, REG, SEED, init=saved).factors)
+    return _train_files(spark, folder, output, K, 5, resume=True)
 
 
 def test_residuals(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,19 +315,20 @@ def test_residuals(spark: SparkSession, folder: str) -> DataFrame:
     return S.residuals(cells, _model(spark, folder), K)
 
 
-def _evaluate(spark: SparkSession, folder: str, folder_prefix: str) -> DataFrame:
-    cells = _file_cells(spark, folder, folder_prefix).select("src", "dst", "weight")
+def _evaluate(spark: SparkSession, folder: str, split: str, output: str | None) -> DataFrame:
+    set_aside(_rejected(spark, folder, split, model=True), output or scratch_path(spark, "evaluated"))
+    cells = _file_cells(spark, folder, f"ratings/{split}/").select("src", "dst", "weight")
     return S.error_summary(S.residuals(cells, _model(spark, folder), K), scale=5.0)
 
 
-def evaluate_saved_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Error figures of the saved model on the test rating files (RMSE scaled to stars)."""
-    return _evaluate(spark, folder, "ratings/test/")
+def evaluate_saved_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Error figures of the saved model on the test rating files (RMSE scaled to stars); malformed lines go to ``rejects``."""
+    return _evaluate(spark, folder, "test", output)
 
 
-def evaluate_saved_model_on_validation(spark: SparkSession, folder: str) -> DataFrame:
+def evaluate_saved_model_on_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Error figures of the saved model on the validation rating files."""
-    return _evaluate(spark, folder, "ratings/validation/")
+    return _evaluate(spark, folder, "validation", output)
 
 
 def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,7 +397,4 @@ def predict_given_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Score each distinct user-item pair of the rating log, write the predictions as lines and read them back."""
     pairs = table(spark, folder, "ratings").select("src", "dst").filter((F.col("src") > 0) & (F.col("dst") < 0)).distinct()
     scored = S.with_vectors(pairs, _model(spark, folder)).select("src", "dst", dot("src_features", "dst_features", K).alias("prediction"))
-    prefix = scratch_path(spark, "predictions") + "/"
-    write_predictions(scored, prefix)
-    cells = parse_rating_lines(spark.read.text(prefix + "product").select(F.lit("").alias("path"), F.col("value").alias("line")))
-    return cells.select("src", "dst", F.col("weight").alias("prediction"))
+    return _saved_predictions(spark, scored, scratch_path(spark, "predictions"))

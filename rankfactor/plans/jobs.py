@@ -14,8 +14,6 @@ strict mode the first one fails the job instead.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +21,7 @@ from rankfactor.operators import factorization as NMF
 from rankfactor.operators import rating_log as L
 from rankfactor.operators import ranking as R
 from rankfactor.operators import scoring as S
+from rankfactor.plans.ratings_table import merge_sources
 from rankfactor.sources import read_factors, read_links, read_ratings, write_factors, write_predictions, write_ranks
 
 
@@ -111,34 +110,16 @@ def export_predictions(spark: SparkSession, model_prefix: str, output_prefix: st
 
 
 def merge_ratings_table(spark: SparkSession, table_path: str, rows: DataFrame, batch_id: str) -> DataFrame:
-    """Upsert log ``rows`` into the current-ratings table at ``table_path``.
+    """Upsert log ``rows`` into the current-ratings table at ``table_path``; returns the current table.
 
-    Each merge writes a snapshot to a folder of its own and then commits it with
-    one row in a ledger; a merge that stops in between leaves the table as it
-    was and can be repeated.  A batch whose id or whose rows the ledger already
-    has changes nothing.  Returns the current table.
+    A batch whose id or whose rows were merged before changes nothing.  Rows that
+    may come again in other batches are told apart by their files: see
+    :func:`ratings_table.merge_rating_files`.
     """
-    from rankfactor.streaming.common import read_epochs
-
     # Equal rows give equal figures in any order.
     row = F.xxhash64(*sorted(rows.columns))
     figures = rows.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.shiftright(row, 32))).first()
-    content = " ".join(map(str, figures))
-    schema = "batch_id string, content string, version long, snapshot string"
-    ledger = read_epochs(spark, f"{table_path}/ledger", schema)
-    seen = (F.col("batch_id") == batch_id) | (F.col("content") == content)
-    last, known = ledger.agg(F.max(F.struct("version", "snapshot")), F.count_if(seen)).first()
-    if known:
-        return spark.read.parquet(f"{table_path}/{last['snapshot']}")
-    if last is None:
-        merged = L.current_ratings(rows)
-    else:
-        merged = L.merge_current_ratings(spark.read.parquet(f"{table_path}/{last['snapshot']}"), rows)
-    snapshot = f"snapshot-{uuid.uuid4().hex}"
-    merged.write.parquet(f"{table_path}/{snapshot}")
-    entry = (batch_id, content, last["version"] + 1 if last else 1, snapshot)
-    spark.createDataFrame([entry], schema).coalesce(1).write.mode("append").parquet(f"{table_path}/ledger")
-    return spark.read.parquet(f"{table_path}/{snapshot}")
+    return merge_sources(spark, table_path, [batch_id], lambda _: rows, " ".join(map(str, figures)))
 
 
 def write_deduplicated_log(log: DataFrame, path: str) -> None:

@@ -16,10 +16,10 @@ from rankfactor.operators import graph as G
 from rankfactor.operators import ranking as R
 from rankfactor.operators import reach
 from rankfactor.operators.ordering import top_rows, with_position
-from rankfactor.functions.text import pair_line
-from rankfactor.session import store
-from rankfactor.sources.links import link_edges, malformed_link_lines as bad_link_lines, parse_link_lines
-from rankfactor.sources.tables import link_edges_table, lines_table, table
+from rankfactor.session import scratch_path, store
+from rankfactor.sources.links import link_edges, malformed_link_lines as bad_link_lines, parse_link_lines, read_ranks
+from rankfactor.sources.tables import link_edges_table, lines_table, set_aside, table
+from rankfactor.sources.writers import write_ranks
 
 # Damped power iteration defaults of the ranking job.
 RESET_PROB = 0.15
@@ -185,11 +185,16 @@ def strongest_endorsement(spark: SparkSession, folder: str) -> DataFrame:
     return run.scores.select("id", F.col("x").alias("score"))
 
 
-def rank_lines_text(spark: SparkSession, folder: str) -> DataFrame:
-    """``(position, id, rank, line)``: the ``(id,rank)`` text the ranking job writes."""
-    ranks = pagerank_links(spark, folder)
-    pos = with_position(ranks, F.col("rank").desc(), F.col("id").asc())
-    return pos.select("position", "id", "rank", pair_line("id", "rank").alias("line"))
+def _saved_ranks(spark: SparkSession, ranks: DataFrame, output: str) -> DataFrame:
+    """Save ranks as text lines, read them back and number them: ``(position, id, rank, line)``."""
+    write_ranks(ranks, f"{output}/ranks")
+    return with_position(read_ranks(spark, f"{output}/ranks"), F.col("rank").desc(), F.col("id").asc())
+
+
+def rank_lines_text(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The ``(id,rank)`` lines of the ranking, saved under ``output`` (or scratch), which must not hold any yet."""
+    saved = _saved_ranks(spark, pagerank_links(spark, folder), output or scratch_path(spark, "rank_lines"))
+    return saved.select("position", "id", "rank", "line")
 
 
 def _parsed_link_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -229,11 +234,16 @@ def link_lines_pagerank_ten_steps(spark: SparkSession, folder: str) -> DataFrame
     return R.pagerank(edges, max_iter=10, reset_prob=RESET_PROB, tol=0.0).ranks
 
 
-def rank_pages_from_link_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ranking job over the link lines: ``(id, rank, position)``, highest first."""
-    edges = read_link_lines(spark, folder).select("src", "dst")
-    ranks = R.pagerank(edges, max_iter=MAX_ITER, reset_prob=RESET_PROB, tol=TOL).ranks
-    return with_position(ranks, F.col("rank").desc(), F.col("id").asc()).select("id", "rank", "position")
+def rank_pages_from_link_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The ranking job over the link lines: ``(id, rank, position)``, highest first.
+
+    Saves ``ranks`` as text and the malformed lines as ``rejects`` under ``output`` (or scratch).
+    """
+    output = output or scratch_path(spark, "page_ranks")
+    parsed = _parsed_link_lines(spark, folder)
+    set_aside(bad_link_lines(parsed), output)
+    ranks = R.pagerank(link_edges(parsed).select("src", "dst"), max_iter=MAX_ITER, reset_prob=RESET_PROB, tol=TOL).ranks
+    return _saved_ranks(spark, ranks, output).select("id", "rank", "position")
 
 
 def rank_deciles_approx(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rankfactor.operators import rating_log as L
+from rankfactor.plans.jobs import write_deduplicated_log
+from rankfactor.plans.ratings_table import merge_rating_files
+from rankfactor.session import scratch_path
 from rankfactor.sources.tables import table
 
 LOG_COLUMNS = ("src", "dst", "weight", "rated_at", "received_at", "dataset")
@@ -14,14 +17,20 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "ratings").select(*LOG_COLUMNS)
 
 
-def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per user and item: the latest rating and the number of versions."""
-    return L.current_ratings(_log(spark, folder))
+def current_ratings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge the rating log into the current-ratings table at ``output``: the latest rating per user and item.
 
+    Without ``output`` the table is a new one in the scratch folder.  Log files
+    merged before change nothing.
+    """
+    return merge_rating_files(spark, output or scratch_path(spark, "current_ratings"), _log(spark, folder))
 
-def dedupe_rating_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per distinct delivered row, with the number of copies."""
-    return L.dedupe_deliveries(_log(spark, folder))
+
+def dedupe_rating_deliveries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the log without duplicate deliveries to ``output`` (or scratch): distinct rows with their number of copies."""
+    output = output or scratch_path(spark, "distinct_ratings")
+    write_deduplicated_log(_log(spark, folder), output)
+    return spark.read.parquet(output)
 
 
 def rating_matrix_summary(spark: SparkSession, folder: str) -> DataFrame:

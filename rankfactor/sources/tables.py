@@ -32,3 +32,8 @@ def ratings_split(spark: SparkSession, folder: str, split: str, columns=("src",
 
 def lines_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table(spark, folder, name).select("path", "line_no", "line")
+
+
+def set_aside(bad: DataFrame, output: str) -> None:
+    """Write lines that no reader could take, with their path, number and text, beside a job's output."""
+    bad.select("path", "line_no", "line").write.mode("errorifexists").parquet(f"{output}/rejects")
