@@ -22,8 +22,8 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _of_length(v: Column, k: int | None) -> Column:
-    """``v``, or an error when it has not ``k`` elements (an index past the end fails by itself)."""
+def of_length(v: Column, k: int | None) -> Column:
+    """``v``, or an error when it has not ``k`` elements."""
     if k is None:
         return v
     return F.when(F.size(v) == k, v).otherwise(F.raise_error(F.lit(f"expected a vector of length {k}")))
@@ -33,16 +33,17 @@ def dot(a: Column | str, b: Column | str, k: int | None = None) -> Column:
     """Inner product of two vectors of length ``k``.
 
     With ``k`` given and small, the product is the sum ``a[0]*b[0] + ...``;
-    otherwise it is an ``aggregate`` over ``zip_with``.  Out-of-range
-    indexes fail under ANSI mode, so a short vector cannot pass silently.
+    otherwise it is an ``aggregate`` over ``zip_with``.  With ``k`` given, vectors
+    of another length fail.
     """
     a, b = _col(a), _col(b)
     if k is not None and 0 < k <= UNROLL_LIMIT:
         total = a[0] * b[0]
         for i in range(1, k):
             total = total + a[i] * b[i]
-        return total
-    a, b = _of_length(a, k), _of_length(b, k)
+        return F.when((F.size(a) == k) & (F.size(b) == k), total).when(
+            a.isNotNull() & b.isNotNull(), F.raise_error(F.lit(f"expected vectors of length {k}")).cast("double"))
+    a, b = of_length(a, k), of_length(b, k)
     return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
 
 
@@ -71,7 +72,7 @@ def projected_step(f: Column | str, g: Column | str, shrink: float, rate: float,
     zero = F.lit(0.0)
     if k <= UNROLL_LIMIT:
         return F.array(*[F.greatest(zero, F.lit(shrink) * f[i] + F.lit(rate) * g[i]) for i in range(k)])
-    return F.zip_with(_of_length(f, k), _of_length(g, k), lambda x, y: F.greatest(zero, F.lit(shrink) * x + F.lit(rate) * y))
+    return F.zip_with(of_length(f, k), of_length(g, k), lambda x, y: F.greatest(zero, F.lit(shrink) * x + F.lit(rate) * y))
 
 
 def all_finite(v: Column | str) -> Column:

@@ -16,35 +16,42 @@ shrunk).  Starting vectors are seeded (``functions.seeded``), so runs repeat.
 
 Execution plan:
 
-* identical cells are folded into one row with a multiplicity, and the
-  folded cells are written twice, bucketed by ``src`` and by ``dst``;
+* identical cells are folded into one row with a multiplicity and dealt once
+  into blocks: a grid over the hashes of both ids, so that a vector is needed in
+  few blocks, while the cells of heavy ids spread over all of them;
+* a routing table says which blocks need which vector; a half-step sends each
+  vector once to each of them, and the cells never move;
+* a block adds up the gradient of each of its ids before the sums are shuffled;
 * the factor table is rewritten every half-step, bucketed by ``id``, under
   the checkpoint root: lineage stays one half-step long and survives the
   loss of executors;
-* a half-step joins the vectors of the side being updated without moving
-  either table (both bucketed the same way), shuffles the cells once to meet
-  the other side's vectors, and sums gradients with map-side partial sums;
-* ids holding very many cells are split off (``operators.skew``): their cells
-  are spread evenly and meet a broadcast copy of the few hot vectors.
+* several models can train side by side: their vectors lie one after the other,
+  and each block of cells is read once for all of them.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankfactor.functions.seeded import seeded_vector
-from rankfactor.functions.vectors import all_finite, dot, projected_step, sum_vectors
-from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, heavy_keys, hot_keys, hot_threshold, join_spread
+from rankfactor.functions.vectors import all_finite, dot, of_length, projected_step, sum_vectors
+from rankfactor.operators.skew import flag_hot, heavy_keys, join_spread
 from rankfactor.session import StoredTable, default_partitions, store
 
 
+# Vector components, counted for each cell, that a block may hold, and cells that are worked on at a time.
+BLOCK_NUMBERS = 8 << 20
+CHUNK = 1 << 15
+
+
 class NonFiniteFactorsError(ArithmeticError):
     """Training produced an infinite or NaN factor value."""
 
@@ -68,130 +75,80 @@ def fold_cells(cells: DataFrame) -> DataFrame:
 
 
 @dataclass
-class _Side:
-    """Folded cells stored for updating one side (``key``)."""
+class CellBlocks:
+    """Folded cells dealt into blocks, and which blocks need each vector."""
 
-    key: str
-    other: str
-    cold: StoredTable  # bucketed by key
-    hot: StoredTable | None  # cells of hot keys, spread evenly
-    hot_ids: StoredTable | None
+    cells: StoredTable  # (block, src, dst, weight, copies), bucketed by block
+    routes: StoredTable  # (id, block), bucketed by id
 
     def drop(self) -> None:
-        for t in (self.cold, self.hot, self.hot_ids):
-            if t is not None:
-                t.drop()
+        self.cells.drop()
+        self.routes.drop()
 
 
-@dataclass
-class TrainingCells:
-    """Folded cells stored by source and by destination, ready for many half-steps."""
-
-    folded: StoredTable
-    by_src: _Side
-    by_dst: _Side
-    partitions: int
+def _even_labels(spark: SparkSession, blocks: int, tasks: int) -> DataFrame:
+    """``(number, block)``: a label for each block number, chosen so that every task gets as many blocks as the others."""
+    labels = spark.range(32 * (blocks + tasks)).select(F.col("id").cast("int").alias("block")).withColumn("task", F.pmod(F.hash("block"), F.lit(tasks)))
+    place = F.row_number().over(Window.partitionBy("task").orderBy("block")) - 1
+    return labels.select((place * tasks + F.col("task")).alias("number"), "block").filter(F.col("number") < blocks)
 
-    def drop(self) -> None:
-        self.by_src.drop()
-        self.by_dst.drop()
-        self.folded.drop()
-
-
-def _hot_ids(folded: DataFrame, key: str, partitions: int, hot_rows: int) -> DataFrame | None:
-    per_key = folded.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    stats = per_key.agg(F.sum("_rows").alias("rows"), F.max("_rows").alias("top")).first()
-    threshold = hot_threshold(int(stats["rows"] or 0), partitions, hot_rows)
-    if (stats["top"] or 0) < threshold:
-        return None
-    return hot_keys(per_key, key, "_rows", threshold)
-
-
-def prepare_cells(cells: DataFrame, partitions: int | None = None, hot_rows: int = MIN_HOT_ROWS) -> TrainingCells:
-    """Fold and store ``cells (src, dst, weight)`` for training; cells with a null value are left out."""
-    n = partitions or default_partitions(cells.sparkSession)
-    folded_table = store(fold_cells(cells.select("src", "dst", "weight").dropna()), "cells")
-    folded = folded_table.df
-    hot = {}
-    for key in ("src", "dst"):
-        ids = _hot_ids(folded, key, n, hot_rows)
-        hot[key] = None if ids is None else store(ids.coalesce(1), f"hot_{key}")
-    flagged = folded
-    for key in ("src", "dst"):
-        if hot[key] is None:
-            flagged = flagged.withColumn(f"{key}_hot", F.lit(False))
-        else:
-            flagged = flag_hot(flagged, key, hot[key].df, f"{key}_hot")
-
-    def side(key: str, other: str) -> _Side:
-        flag = F.col(f"{key}_hot")
-        cold = store(flagged.filter(~flag).repartition(n, key), f"cells_by_{key}", bucket_by=key, buckets=n)
-        hot_part = None
-        if hot[key] is not None:
-            hot_part = store(flagged.filter(flag).repartition(n), f"hot_cells_by_{key}")
-        return _Side(key, other, cold, hot_part, hot[key])
-
-    return TrainingCells(folded_table, side("src", "dst"), side("dst", "src"), n)
-
-
-def _attach(rows: DataFrame, factors: DataFrame, key: str, out: str, hot: StoredTable | None, flag: str) -> DataFrame:
-    """Add the vector of ``rows[key]`` as ``out``; hot keys use a broadcast copy."""
-    f = factors.select(F.col("id").alias(f"_{out}_id"), F.col("features").alias(out))
-    keep = rows.columns
-    if hot is None:
-        return rows.join(f, rows[key] == f[f"_{out}_id"]).select(*keep, out)
-    hot_ids = hot.df
-    hot_f = f.join(F.broadcast(hot_ids), f[f"_{out}_id"] == hot_ids["hot_id"], "left_semi")
-    cold_rows = rows.filter(~F.col(flag))
-    hot_rows = rows.filter(F.col(flag))
-    cold = cold_rows.join(f, cold_rows[key] == f[f"_{out}_id"]).select(*keep, out)
-    hot_j = hot_rows.join(F.broadcast(hot_f), hot_rows[key] == hot_f[f"_{out}_id"]).select(*keep, out)
-    return cold.unionByName(hot_j)
 
+def deal_cells(cells: DataFrame, partitions: int, numbers: int, block_numbers: int = BLOCK_NUMBERS) -> CellBlocks:
+    """Fold ``cells (src, dst, weight)`` and deal them into blocks; cells with a null value are left out.
 
-@dataclass
-class _Exprs:
-    """Column expressions of a half-step, built once per training run.
-
-    The unrolled K-term expressions are large; building them once and
-    reusing them keeps the per-step planning cost on the driver small.
+    ``numbers`` is the length of a vertex's vectors; a block holds about
+    ``block_numbers`` of them, counted for each cell.
     """
-
-    residual: object
-    gradient: object
-    step: object
-
-
-def _expressions(k: int, learn_rate: float, reg: float) -> _Exprs:
-    residual = (F.col("copies") * (F.col("weight") - dot("fa", "fb", k))).alias("_ce")
-    gradient = sum_vectors(lambda i: F.col("_ce") * F.col("fb")[i], k).alias("_g")
-    step = F.when(F.col("_gid").isNull(), F.col("features")).otherwise(
-        projected_step("features", "_g", 1.0 - learn_rate * reg, learn_rate, k)
-    ).alias("features")
-    return _Exprs(residual, gradient, step)
-
-
-def _half_step(cells: TrainingCells, side: _Side, factors: DataFrame, exprs: _Exprs) -> DataFrame:
-    """Update the vectors of ``side.key`` ids; other vectors pass through."""
-    a, b = side.key, side.other
-    # Vectors of the updated side: both tables are bucketed by that id.
-    fa = factors.select(F.col("id").alias("_fa_id"), F.col("features").alias("fa"))
-    cold = side.cold.df
-    t = cold.join(fa, cold[a] == fa["_fa_id"]).select(a, b, "weight", "copies", f"{b}_hot", "fa")
-    if side.hot is not None:
-        hot_ids = side.hot_ids.df
-        hot_fa = fa.join(F.broadcast(hot_ids), fa["_fa_id"] == hot_ids["hot_id"], "left_semi")
-        hot = side.hot.df
-        t = t.unionByName(
-            hot.join(F.broadcast(hot_fa), hot[a] == hot_fa["_fa_id"]).select(a, b, "weight", "copies", f"{b}_hot", "fa")
-        )
-    # Vectors of the other side: the one shuffle of the cells per half-step.
-    other = cells.by_src if b == "src" else cells.by_dst
-    u = _attach(t, factors, b, "fb", other.hot_ids, f"{b}_hot")
-    scaled = u.select(a, exprs.residual, "fb")
-    grad = scaled.groupBy(F.col(a).alias("_gid")).agg(exprs.gradient)
-    j = factors.join(grad, factors["id"] == grad["_gid"], "left")
-    return j.select("id", exprs.step)
+    spark = cells.sparkSession
+    folded = store(fold_cells(cells.select("src", "dst", "weight").dropna()), "folded_cells")
+    side = math.ceil(math.sqrt(max(partitions, folded.df.count() * numbers / block_numbers)))
+    dealt = folded.df
+    for key in ("src", "dst"):
+        heavy = spark.createDataFrame([(i,) for i, _ in heavy_keys(folded.df, key, side * side)], "hot_id long")
+        dealt = flag_hot(dealt, key, heavy, f"{key}_heavy")
+    grid = F.pmod(F.xxhash64("src"), F.lit(side)) * side + F.pmod(F.xxhash64("dst"), F.lit(side))
+    block = F.when(F.col("src_heavy") | F.col("dst_heavy"), F.pmod(F.xxhash64("src", "dst"), F.lit(side * side))).otherwise(grid)
+    dealt = dealt.withColumn("number", block.cast("int")).join(F.broadcast(_even_labels(spark, side * side, partitions)), "number")
+    dealt = dealt.select("block", "src", "dst", "weight", "copies")
+    blocks = store(dealt.repartition(partitions, "block"), "cell_blocks", bucket_by="block", buckets=partitions)
+    needed = blocks.df.select(F.col("src").alias("id"), "block").union(blocks.df.select("dst", "block")).distinct()
+    routes = store(needed.repartition(partitions, "id"), "routes", bucket_by="id", buckets=partitions)
+    folded.drop()
+    return CellBlocks(blocks, routes)
+
+
+def _block_gradients(key: str, models: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Function that adds up the gradients of a block's ``key`` ids from its vectors and cells."""
+    other = "dst" if key == "src" else "src"
+
+    def run(vectors: pa.Table, cells: pa.Table) -> pa.Table:
+        cells, vectors = cells.sort_by(key), vectors.sort_by("id")
+        ids = vectors["id"].to_numpy()
+        f = vectors["features"].combine_chunks().flatten().to_numpy().reshape(len(ids), models, -1)
+        mine, theirs = (np.searchsorted(ids, cells[c].to_numpy()) for c in (key, other))
+        weight, copies = cells["weight"].to_numpy(), cells["copies"].to_numpy()
+        sums = np.zeros_like(f)
+        with np.errstate(all="ignore"):  # training checks its result for values that are not finite
+            for start in range(0, len(mine), CHUNK):
+                part = slice(start, start + CHUNK)
+                a, b = mine[part], f[theirs[part]]
+                error = copies[part, None] * (weight[part, None] - np.einsum("nmk,nmk->nm", f[a], b))
+                first = np.flatnonzero(np.diff(a, prepend=-1))
+                sums[a[first]] += np.add.reduceat(error[:, :, None] * b, first, axis=0)
+        updated = np.unique(mine)
+        flat = sums[updated].reshape(-1)
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(updated) + 1, dtype=np.int32) * (f.shape[1] * f.shape[2])), pa.array(flat))
+        return pa.table({"id": ids[updated], "gradient": lists})
+
+    return run
+
+
+def _half_step(blocks: CellBlocks, key: str, factors: DataFrame, models: int, k: int, step: Column) -> DataFrame:
+    """Update the vectors of ids on the ``key`` side of a cell; other vectors pass through."""
+    sent = factors.join(blocks.routes.df, "id").select("block", "id", "features")
+    summed = sent.groupBy("block").cogroup(blocks.cells.df.groupBy("block")).applyInArrow(_block_gradients(key, models), "id long, gradient array<double>")
+    grad = summed.groupBy(F.col("id").alias("_gid")).agg(sum_vectors(lambda i: F.col("gradient")[i], models * k).alias("_g"))
+    return factors.join(grad, factors["id"] == grad["_gid"], "left").select("id", step)
 
 
 @dataclass
@@ -206,62 +163,89 @@ class Factorization:
         self.stored.drop()
 
 
-def nmf(
+def train_models(
     cells: DataFrame,
+    learn_rates: list[float],
     k: int = 20,
     max_iter: int = 40,
-    learn_rate: float = 0.01,
     reg: float = 0.1,
     seed: int = 42,
     init: DataFrame | None = None,
     partitions: int | None = None,
-    hot_rows: int = MIN_HOT_ROWS,
+    block_numbers: int = BLOCK_NUMBERS,
     observe: Callable[[int, DataFrame], None] | None = None,
 ) -> Factorization:
-    """Train non-negative factors of ``cells (src, dst, weight)``.
+    """Train one model for each learning rate, all in the same passes over the cells.
 
-    ``init (id, features)`` supplies starting vectors (for example a saved
-    model); other vertices start from the seeded vector, and ``init`` ids
-    on no cell are carried through unchanged.  ``observe(t, factors)`` is
-    called with the vectors after ``t`` iterations, ``t = 0..max_iter``.
-    Non-finite results raise :class:`NonFiniteFactorsError`.
+    ``features`` holds the ``k``-long vectors of the models one after the other
+    (see :func:`model_vectors`).  The other arguments are those of :func:`nmf`;
+    values that are not finite stay.
     """
-    if k <= 0 or max_iter <= 0 or learn_rate <= 0:
+    if k <= 0 or max_iter <= 0 or not learn_rates or min(learn_rates) <= 0:
         raise ValueError("k, max_iter and learn_rate must be > 0")
     if reg < 0:
         raise ValueError("reg must be >= 0")
-    spark = cells.sparkSession
-    n = partitions or default_partitions(spark)
-    prepared = prepare_cells(cells, n, hot_rows)
+    n, models = partitions or default_partitions(cells.sparkSession), len(learn_rates)
+    blocks = deal_cells(cells, n, k * models, block_numbers)
     try:
-        verts = cell_vertices(prepared.folded.df)
+        start = seeded_vector("id", k, seed)
+        verts = blocks.routes.df.select("id").distinct()
         if init is not None:
-            saved = init.select(F.col("id").alias("_iid"), F.col("features").alias("_if"))
-            verts = verts.unionByName(init.select("id")).distinct()
-            seeded = verts.join(saved, verts["id"] == saved["_iid"], "left").select(
-                "id", F.coalesce(F.col("_if"), seeded_vector("id", k, seed)).alias("features")
-            )
-        else:
-            seeded = init_factors(verts, k, seed)
+            saved = init.select(F.col("id").alias("_iid"), of_length(F.col("features"), k).alias("_if"))
+            verts = verts.unionByName(init.select("id")).distinct().join(saved, F.col("id") == F.col("_iid"), "left")
+            start = F.coalesce(F.col("_if"), start)
+        seeded = verts.select("id", F.flatten(F.array_repeat(start, models)).alias("features"))
         state = store(seeded.repartition(n, "id"), "factors", bucket_by="id", buckets=n)
-        exprs = _expressions(k, learn_rate, reg)
+        moved = [
+            F.greatest(F.lit(0.0), F.lit(1.0 - rate * reg) * F.col("features")[i] + F.lit(rate) * F.col("_g")[i])
+            for m, rate in enumerate(learn_rates) for i in range(m * k, (m + 1) * k)
+        ]
+        step = F.when(F.col("_gid").isNull(), F.col("features")).otherwise(F.array(*moved)).alias("features")
         if observe is not None:
             observe(0, state.df)
         for it in range(1, max_iter + 1):
-            for side in (prepared.by_src, prepared.by_dst):
-                new = store(_half_step(prepared, side, state.df, exprs), "factors", bucket_by="id", buckets=n)
+            for key in ("src", "dst"):
+                new = store(_half_step(blocks, key, state.df, models, k, step), "factors", bucket_by="id", buckets=n)
                 state.drop()
                 state = new
             if observe is not None:
                 observe(it, state.df)
     finally:
-        prepared.drop()
-    bad = state.df.filter(~all_finite("features")).limit(1).count()
-    if bad:
-        raise NonFiniteFactorsError("factorization diverged: a factor value is not finite")
+        blocks.drop()
     return Factorization(state.df, state, max_iter)
 
 
+def model_vectors(factors: DataFrame, model: int, k: int) -> DataFrame:
+    """``(id, features)`` of one of the models of :func:`train_models`, counted from 0."""
+    return factors.select("id", F.slice("features", model * k + 1, k).alias("features"))
+
+
+def nmf(
+    cells: DataFrame,
+    k: int = 20,
+    max_iter: int = 40,
+    learn_rate: float = 0.01,
+    reg: float = 0.1,
+    seed: int = 42,
+    init: DataFrame | None = None,
+    partitions: int | None = None,
+    block_numbers: int = BLOCK_NUMBERS,
+    observe: Callable[[int, DataFrame], None] | None = None,
+) -> Factorization:
+    """Train non-negative factors of ``cells (src, dst, weight)``.
+
+    ``init (id, features)`` supplies starting vectors (for example a saved
+    model); other vertices start from the seeded vector, and ``init`` ids
+    on no cell are carried through unchanged.  ``observe(t, factors)`` is
+    called with the vectors after ``t`` iterations, ``t = 0..max_iter``.
+    Non-finite results raise :class:`NonFiniteFactorsError`.
+    """
+    trained = train_models(cells, [learn_rate], k, max_iter, reg, seed, init, partitions, block_numbers, observe)
+    if trained.factors.filter(~all_finite("features")).limit(1).count():
+        raise NonFiniteFactorsError("factorization diverged: a factor value is not finite")
+    return trained
+
+
 def gradient(cells: DataFrame, factors: DataFrame, k: int, by: str = "src") -> DataFrame:
     """Per-``by`` gradient at ``factors``: ``(id, cells, gradient)``.
 

@@ -11,6 +11,8 @@ K = 20, 40 iterations, learning rate 0.01, regularization 0.1, seed 42.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from rankfactor.functions.vectors import dot
 from rankfactor.operators import factorization as NMF
 from rankfactor.operators import scoring as S
 from rankfactor.operators.ordering import with_position
+from rankfactor.operators.rating_log import split_label
 from rankfactor.sources.factors import factor_model, malformed_factor_lines as bad_factor_lines, parse_factor_lines
 from rankfactor.sources.ratings import malformed_rating_lines as bad_rating_lines, parse_rating_lines, rating_cells
 from rankfactor.sources.tables import lines_table, ratings_split, set_aside, table
@@ -29,6 +32,7 @@ from rankfactor.session import scratch_path, store
 K = 20
 MAX_ITER = 40
 LEARN_RATE = 0.01
+LEARN_RATES = [0.01, 0.003, 0.001, 0.0003]
 REG = 0.1
 SEED = 42
 
@@ -108,6 +112,34 @@ def train_and_evaluate_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return _holdout_summary(S.residuals(ratings_split(spark, folder, "test"), factors, K))
 
 
+def tune_learn_rate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Train at four learning rates side by side and choose one by validation error.
+
+    One row per rate with its validation and test error; the chosen model is saved
+    as ``W`` and ``H`` under ``output`` (or scratch).  Test ratings never affect the choice.
+    """
+    trained = NMF.train_models(_train_cells(spark, folder), LEARN_RATES, K, MAX_ITER, REG, SEED)
+    log = table(spark, folder, "ratings").select("src", "dst", "weight", split_label().alias("split"))
+    scored = S.with_vectors(log.filter("split in ('validation', 'test') and weight is not null"), trained.factors)
+    errors = []
+    for i in range(len(LEARN_RATES)):
+        product = dot(F.slice("src_features", i * K + 1, K), F.slice("dst_features", i * K + 1, K))
+        errors.append(F.sqrt(F.mean((product - F.col("weight")) * (product - F.col("weight")))).alias(f"m{i}"))
+    found = {r["split"]: r for r in scored.groupBy("split").agg(*errors).collect()}  # two rows
+
+    def error(split: str, i: int) -> float | None:
+        value = found[split][f"m{i}"] if split in found else None
+        return value if value is not None and math.isfinite(value) else None
+
+    rows = [(rate, error("validation", i), error("test", i)) for i, rate in enumerate(LEARN_RATES)]
+    usable = [(e, -rate, i) for i, (rate, e, _) in enumerate(rows) if e is not None]
+    best = min(usable)[2] if usable else None
+    if best is not None:
+        write_factors(NMF.model_vectors(trained.factors, best, K), (output or scratch_path(spark, "chosen_model")) + "/", drop_zero=True)
+    trained.drop()
+    return spark.createDataFrame([(*r, i == best) for i, r in enumerate(rows)], "learn_rate double, validation_rmse double, test_rmse double, chosen boolean")
+
+
 # --- the saved model -----------------------------------------------------------
 
 def read_factor_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,8 +205,6 @@ def log_test_error_summary(spark: SparkSession, folder: str) -> DataFrame:
 def error_by_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Saved-model error per split of the log."""
     log = table(spark, folder, "ratings").filter(F.col("weight").isNotNull())
-    from rankfactor.operators.rating_log import split_label
-
     cells = log.select("src", "dst", "weight", split_label().alias("dataset"))
     res = S.residuals(cells, _model(spark, folder), K)
     return res.groupBy("dataset").agg(

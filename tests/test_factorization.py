@@ -24,10 +24,10 @@ def as_dict(df):
     return {r.id: list(r.features) for r in df.collect()}
 
 
-@pytest.mark.parametrize("hot_rows", [100_000, 1])
-def test_one_iteration_matches_hand_values(spark, hot_rows):
+@pytest.mark.parametrize("block_numbers", [100_000, 1])
+def test_one_iteration_matches_hand_values(spark, block_numbers):
     cells, start = frames(spark, CELLS, START)
-    got = as_dict(NMF.nmf(cells, k=2, max_iter=1, learn_rate=0.1, reg=0.1, init=start, hot_rows=hot_rows).factors)
+    got = as_dict(NMF.nmf(cells, k=2, max_iter=1, learn_rate=0.1, reg=0.1, init=start, block_numbers=block_numbers).factors)
     for vid, want in AFTER_ONE.items():
         assert got[vid] == pytest.approx(want, abs=1e-12)
 
@@ -140,3 +140,40 @@ def test_reconstruct_and_recommend(spark):
     rec = S.recommend_top_items(model, rated, n=2, block_rows=1)
     got = sorted((r.src, r.position, r.dst) for r in rec.collect())
     assert got == [(1, 1, -3), (1, 2, -2), (2, 1, -2), (2, 2, -3)]
+
+
+def test_models_train_side_by_side(spark):
+    cells, start = frames(spark, [*CELLS, (0, -1, 0.4)], START)
+    rates = [0.1, 0.03, 0.01]
+    together = NMF.train_models(cells, rates, k=2, max_iter=3, init=start).factors
+    for i, rate in enumerate(rates):
+        alone = as_dict(NMF.nmf(cells, k=2, max_iter=3, learn_rate=rate, init=start).factors)
+        got = as_dict(NMF.model_vectors(together, i, 2))
+        assert got.keys() == alone.keys() and all(got[v] == pytest.approx(alone[v], abs=1e-12) for v in alone)
+
+
+def test_cells_stay_in_place(spark):
+    cells, _ = frames(spark, CELLS, START)
+    blocks = NMF.deal_cells(cells, 4, 2)
+    factors = NMF.store(NMF.init_factors(NMF.cell_vertices(cells), 2).repartition(4, "id"), "factors", bucket_by="id", buckets=4).df
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = NMF._half_step(blocks, "src", factors, 1, 2, NMF.F.coalesce("_g", "features"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning(block") == 1 and plan.count("Exchange") == 2  # vectors out, sums back
+
+
+@pytest.mark.parametrize("k", [20, 129])
+def test_vectors_of_another_length_fail(spark, k):
+    from rankfactor.functions.vectors import dot
+
+    rows = spark.createDataFrame([([1.0] * (k + 1), [1.0] * k)], "a array<double>, b array<double>")
+    with pytest.raises(Exception, match=f"length {k}"):
+        rows.select(dot("a", "b", k)).collect()
+
+
+def test_start_vectors_of_another_length_fail(spark):
+    cells, _ = frames(spark, CELLS, START)
+    with pytest.raises(Exception, match="length 2"):
+        NMF.nmf(cells, k=2, max_iter=1, init=spark.createDataFrame([(1, [0.1, 0.2, 0.3])], "id long, features array<double>"))
