@@ -11,6 +11,7 @@ import pytest
 from rankfactor.operators import rating_log as L
 from rankfactor.plans import factor_model, link_analysis, rating_log
 from rankfactor.plans.ratings_table import merge_rating_files, merge_sources
+from rankfactor.sources import read_factors
 from rankfactor.streaming import current_ratings as stream
 
 LOG = "src long, dst long, weight double, rated_at timestamp, received_at timestamp, dataset string"
@@ -90,3 +91,16 @@ def test_jobs_save_results_and_rejects(spark, data_dir, scratch):
 
     distinct = rating_log.dedupe_rating_deliveries(spark, folder, f"{scratch}/distinct")
     assert spark.read.parquet(f"{scratch}/distinct").count() == distinct.count()
+
+
+def test_learning_rate_is_chosen_by_validation_error(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(factor_model, "MAX_ITER", 2)
+    folder = f"{data_dir}/sf0.001"
+    tried = factor_model.tune_learn_rate(spark, folder, f"{scratch}/chosen").collect()
+    assert [r.learn_rate for r in tried] == factor_model.LEARN_RATES
+    best = min(tried, key=lambda r: (r.validation_rmse, -r.learn_rate))
+    assert [r for r in tried if r.chosen] == [best]
+    assert tried[0].test_rmse == pytest.approx(factor_model.train_and_evaluate_holdout(spark, folder).first().rmse, abs=1e-9)
+    saved = read_factors(spark, f"{scratch}/chosen/")[0]
+    alone = factor_model.NMF.nmf(factor_model.ratings_split(spark, folder, "train"), max_iter=2, learn_rate=best.learn_rate).factors
+    assert saved.join(alone.withColumnRenamed("features", "other"), "id").selectExpr("max(abs(features[3] - other[3]))").first()[0] < 1e-12
