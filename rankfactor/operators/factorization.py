@@ -43,6 +43,7 @@ from pyspark.sql import functions as F
 
 from rankfactor.functions.seeded import seeded_vector
 from rankfactor.functions.vectors import all_finite, dot, of_length, projected_step, sum_vectors
+from rankfactor.ledger import StepLedger
 from rankfactor.operators.skew import flag_hot, heavy_keys, join_spread
 from rankfactor.session import StoredTable, default_partitions, store
 
@@ -174,6 +175,7 @@ def train_models(
     partitions: int | None = None,
     block_numbers: int = BLOCK_NUMBERS,
     observe: Callable[[int, DataFrame], None] | None = None,
+    ledger: StepLedger | None = None,
 ) -> Factorization:
     """Train one model for each learning rate, all in the same passes over the cells.
 
@@ -195,23 +197,29 @@ def train_models(
             verts = verts.unionByName(init.select("id")).distinct().join(saved, F.col("id") == F.col("_iid"), "left")
             start = F.coalesce(F.col("_if"), start)
         seeded = verts.select("id", F.flatten(F.array_repeat(start, models)).alias("features"))
-        state = store(seeded.repartition(n, "id"), "factors", bucket_by="id", buckets=n)
+        job = f"train k={k} learn_rates={learn_rates} reg={reg} seed={seed}"
+        finished = ledger.last(job) if ledger else None
+        state, done = finished or (store(seeded.repartition(n, "id"), "factors", bucket_by="id", buckets=n), 0)
         moved = [
             F.greatest(F.lit(0.0), F.lit(1.0 - rate * reg) * F.col("features")[i] + F.lit(rate) * F.col("_g")[i])
             for m, rate in enumerate(learn_rates) for i in range(m * k, (m + 1) * k)
         ]
         step = F.when(F.col("_gid").isNull(), F.col("features")).otherwise(F.array(*moved)).alias("features")
-        if observe is not None:
+        if observe is not None and not done:
             observe(0, state.df)
-        for it in range(1, max_iter + 1):
-            for key in ("src", "dst"):
-                new = store(_half_step(blocks, key, state.df, models, k, step), "factors", bucket_by="id", buckets=n)
-                state.drop()
-                state = new
+        for it in range(done + 1, max_iter + 1):
+            half = store(_half_step(blocks, "src", state.df, models, k, step), "factors", bucket_by="id", buckets=n)
+            new = store(_half_step(blocks, "dst", half.df, models, k, step), "factors", bucket_by="id", buckets=n)
+            half.drop()
+            if ledger:
+                ledger.finish(job, it, new, it)
+            state.drop()
+            state = new
             if observe is not None:
                 observe(it, state.df)
     finally:
         blocks.drop()
+    state.keep_files = state.keep_files or ledger is not None
     return Factorization(state.df, state, max_iter)
 
 
@@ -231,6 +239,7 @@ def nmf(
     partitions: int | None = None,
     block_numbers: int = BLOCK_NUMBERS,
     observe: Callable[[int, DataFrame], None] | None = None,
+    ledger: StepLedger | None = None,
 ) -> Factorization:
     """Train non-negative factors of ``cells (src, dst, weight)``.
 
@@ -238,9 +247,10 @@ def nmf(
     model); other vertices start from the seeded vector, and ``init`` ids
     on no cell are carried through unchanged.  ``observe(t, factors)`` is
     called with the vectors after ``t`` iterations, ``t = 0..max_iter``.
+    With a ``ledger`` a run that was stopped goes on after its last finished iteration.
     Non-finite results raise :class:`NonFiniteFactorsError`.
     """
-    trained = train_models(cells, [learn_rate], k, max_iter, reg, seed, init, partitions, block_numbers, observe)
+    trained = train_models(cells, [learn_rate], k, max_iter, reg, seed, init, partitions, block_numbers, observe, ledger)
     if trained.factors.filter(~all_finite("features")).limit(1).count():
         raise NonFiniteFactorsError("factorization diverged: a factor value is not finite")
     return trained

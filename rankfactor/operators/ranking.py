@@ -35,6 +35,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from rankfactor.ledger import StepLedger
 from rankfactor.operators.graph import exchange, folded_transitions, vertices
 from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, heavy_keys, hot_keys, hot_threshold
 from rankfactor.session import StoredTable, default_partitions, store
@@ -158,6 +159,7 @@ def propagate(
     hot_rows: int = MIN_HOT_ROWS,
     to_dst: Callable[[Column, Column], Column] | None = None,
     to_src: Callable[[Column, Column], Column] | None = None,
+    ledger: StepLedger | None = None,
 ) -> Propagation:
     """Spread scores from ``start (id, x)`` along ``transitions (src, dst, weight)``.
 
@@ -176,7 +178,8 @@ def propagate(
 
     Each step writes the new score table, bucketed by id, under the
     checkpoint root and reads it back; the L1 change and total are observed
-    metrics of that write, so a step is a single Spark action.
+    metrics of that write, so a step is a single Spark action.  With a
+    ``ledger`` a run that was stopped goes on after its last finished step.
     """
     if not 0.0 <= reset_prob <= 1.0:
         raise ValueError("reset_prob must lie in [0, 1]")
@@ -187,15 +190,23 @@ def propagate(
     message = message or _default_message
     update = update or _damped_update(reset_prob)
 
-    start_obs = Observation("start")
     seeded = ["seed"] if "seed" in start.columns else []
-    receivers = F.count_if("seed") if seeded else F.count(F.lit(1))
-    state = store(
-        start.select("id", F.col("x").cast("double").alias("x"), *seeded).repartition(n_parts, "id")
-        .observe(start_obs, F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"), receivers.alias("receivers")),
-        "scores", bucket_by="id", buckets=n_parts,
-    )
-    n, total, shares = (start_obs.get[x] for x in ("n", "total", "receivers"))
+    trace: list[tuple[int, float, float, float]] = []
+    job = f"propagate reset_prob={reset_prob}"
+    finished = ledger.last(job) if ledger else None
+    if finished:
+        state, (n, shares, steps) = finished
+        trace, n_parts = [tuple(s) for s in steps], state.buckets
+        total = trace[-1][2]
+    else:
+        start_obs = Observation("start")
+        receivers = F.count_if("seed") if seeded else F.count(F.lit(1))
+        state = store(
+            start.select("id", F.col("x").cast("double").alias("x"), *seeded).repartition(n_parts, "id")
+            .observe(start_obs, F.count(F.lit(1)).alias("n"), F.sum("x").alias("total"), receivers.alias("receivers")),
+            "scores", bucket_by="id", buckets=n_parts,
+        )
+        n, total, shares = (start_obs.get[x] for x in ("n", "total", "receivers"))
     if not shares:
         return Propagation(state.df.select("id", "x").limit(0), n, 0, None, [], state)
     if to_dst or to_src:
@@ -209,23 +220,25 @@ def propagate(
             return exchange(graph.df, scores, to_dst, to_src, combine, value="x", heavy=heavy)
         return _messages(graph, scores, message, combine)
 
-    trace: list[tuple[int, float, float, float]] = []
     try:
-        for step in range(1, max_iter + 1):
+        for step in range(len(trace) + 1, max_iter + 1):
+            if trace and trace[-1][1] < tol:
+                break
             teleport = F.lit(reset_prob * (total / shares))
             obs = Observation(f"step{step}")
             nxt = _updated(state.df, received(state.df), teleport, update).observe(
                 obs, F.sum(F.abs(F.col("x") - F.col("x_old"))).alias("l1"), F.sum("x").alias("total")
             )
             new = store(nxt.select("id", "x", *seeded), "scores", bucket_by="id", buckets=n_parts)
-            state.drop()
-            state = new
             l1, total = float(obs.get["l1"]), float(obs.get["total"])
             trace.append((step, l1, total, total / n))
-            if l1 < tol:
-                break
+            if ledger:
+                ledger.finish(job, step, new, (n, shares, trace))
+            state.drop()
+            state = new
     finally:
         graph.drop()
+    state.keep_files = state.keep_files or ledger is not None
     return Propagation(state.df.select("id", "x"), n, len(trace), total, trace, state)
 
 
@@ -246,6 +259,7 @@ def pagerank(
     seeds: DataFrame | None = None,
     partitions: int | None = None,
     hot_rows: int = MIN_HOT_ROWS,
+    ledger: StepLedger | None = None,
 ) -> PageRank:
     """PageRank by damped power iteration from the all-ones vector.
 
@@ -256,6 +270,8 @@ def pagerank(
     ``seeds (id)`` makes the ranking personal: it starts from these vertices and
     teleports to them alone, so what they do not lead to has rank 0.  Repeats
     and ids that are no vertices do not count; without any seed no row returns.
+
+    With a ``ledger`` a run that was stopped goes on after its last finished step.
     """
     # The input is read once: every later pass works from the stored transitions.
     transitions = store(folded_transitions(edges.select("src", "dst").dropna()), "transitions")
@@ -270,13 +286,61 @@ def pagerank(
             start = start.withColumn("x", F.col("seed").cast("double"))
         run = propagate(
             transitions.df, start,
-            reset_prob=reset_prob, max_iter=max_iter, tol=tol, partitions=partitions, hot_rows=hot_rows,
+            reset_prob=reset_prob, max_iter=max_iter, tol=tol, partitions=partitions, hot_rows=hot_rows, ledger=ledger,
         )
     finally:
         transitions.drop()
     return PageRank(normalize_ranks(run.scores, "x", total=run.total), run)
 
 
+def pagerank_by_group(edges: DataFrame, max_iter: int = 100, reset_prob: float = 0.15, tol: float = 1e-4, ledger: StepLedger | None = None) -> DataFrame:
+    """``(group, id, rank)``: :func:`pagerank` of many graphs at once, each on its own.
+
+    ``edges`` is ``(group, src, dst)`` with 64-bit integers; rows with a null do not
+    count.  All graphs take their steps together, and each stops by its own change;
+    so the number of steps is that of the slowest graph.  The driver holds a few
+    figures for each group, of which there should be thousands at most.
+    """
+    spark = edges.sparkSession
+    n = default_partitions(spark)
+    page = {end: F.struct("group", F.col(end).alias("id")).alias(end) for end in ("src", "dst")}
+    links = edges.select("group", "src", "dst").dropna().select(page["src"], page["dst"])
+    links = store(links.groupBy("src", "dst").agg(F.count(F.lit(1)).cast("double").alias("weight")), "links")
+    graph = store_edges(links.df, n)
+    job = f"pagerank_by_group reset_prob={reset_prob} tol={tol}"
+    finished = ledger.last(job) if ledger else None
+    if finished:
+        state, (done, groups) = finished
+    else:
+        ends = links.df.select(F.col("src").alias("id"), "weight").unionByName(links.df.select(F.col("dst").alias("id"), F.lit(0.0).alias("weight")))
+        pages = ends.groupBy("id").agg(F.sum("weight").alias("out_degree")).select("id", "out_degree", F.lit(1.0).alias("old_x"), F.lit(1.0).alias("x"))
+        state, done = store(pages.repartition(n, "id"), "scores", bucket_by="id", buckets=n), 0
+        # group, vertices, total, and whether it still moves
+        groups = [(r["group"], r["count"], float(r["count"]), True) for r in state.df.groupBy("id.group").count().collect()]
+    for step in range(done + 1, max_iter + 1):
+        moving = [(g, reset_prob * total / size) for g, size, total, moves in groups if moves]
+        if not moving:
+            break
+        shares = F.broadcast(spark.createDataFrame(moving, "_group long, _teleport double"))
+        now = state.df.join(shares, F.col("id.group") == F.col("_group"), "left")
+        senders = now.filter("_teleport is not null and out_degree > 0").select(F.col("id").alias("_sid"), (F.col("x") / F.col("out_degree")).alias("_share"))
+        sums = sent_values(graph, senders, (F.col("_share") * F.col("weight")).alias("_m")).groupBy("dst").agg(F.sum("_m").alias("_sum"))
+        x = F.lit(1.0 - reset_prob) * F.coalesce("_sum", F.lit(0.0)) + F.col("_teleport")
+        new = now.join(sums, F.col("id") == F.col("dst"), "left").select("id", "out_degree", F.col("x").alias("old_x"), F.coalesce(x, F.col("x")).alias("x"))
+        new = store(new, "scores", bucket_by="id", buckets=n)
+        figures = new.df.groupBy("id.group").agg(F.count(F.lit(1)), F.sum("x"), F.sum(F.abs(F.col("x") - F.col("old_x")))).collect()
+        groups = [(g, size, total, change >= tol) for g, size, total, change in figures]
+        if ledger:
+            ledger.finish(job, step, new, (step, groups))
+        state.drop()
+        state = new
+    links.drop()
+    graph.drop()
+    state.keep_files = state.keep_files or ledger is not None
+    totals = F.broadcast(spark.createDataFrame([(g, total) for g, _, total, _ in groups], "_group long, _total double"))
+    return state.df.join(totals, F.col("id.group") == F.col("_group")).select("id.group", "id.id", (F.col("x") / F.col("_total")).alias("rank"))
+
+
 def pagerank_step(
     transitions: DataFrame,
     scores: DataFrame,

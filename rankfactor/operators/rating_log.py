@@ -11,7 +11,7 @@ user never lands in one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankfactor.functions.text import trimmed_lower
@@ -81,6 +81,25 @@ def merge_current_ratings(current: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def hold_back_latest(current: DataFrame) -> DataFrame:
+    """Split ``current`` ratings by time: ``(src, dst, weight, split)``.
+
+    A user's latest rating is for the test, the one before for validation and the
+    rest for training; users with fewer than three ratings only train.  Equal times
+    go by ``received_at``, then by the larger ``dst``.  Ratings without a finite weight
+    are left out.  Each task passes on at most three rows of a user, so a user may
+    have any number of ratings.
+    """
+    usable = current.filter(F.col("weight").isNotNull() & ~F.isnan("weight") & (F.abs("weight") < float("inf")))
+    latest_first = Window.partitionBy("src").orderBy(F.col("rated_at").desc_nulls_last(), F.col("received_at").desc_nulls_last(), F.col("dst").desc())
+    latest = usable.select("src", "dst", F.row_number().over(latest_first).alias("place")).filter("place <= 3")
+    taken = latest.groupBy("src").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.when(F.col("place") == 1, F.col("dst"))).alias("test"), F.max(F.when(F.col("place") == 2, F.col("dst"))).alias("validation"),
+    ).filter("n = 3")
+    held = taken.select("src", F.explode(F.array(*[F.struct(F.col(s).alias("dst"), F.lit(s).alias("split")) for s in ("test", "validation")])).alias("_h")).select("src", "_h.*")
+    return usable.select("src", "dst", "weight").join(held, ["src", "dst"], "left").select("src", "dst", "weight", F.coalesce("split", F.lit("train")).alias("split"))
+
+
 def dedupe_deliveries(log: DataFrame) -> DataFrame:
     """One row per distinct whole row (nulls equal), with the number of ``copies``."""
     cols = ["src", "dst", "weight", "rated_at", "received_at", "dataset"]

@@ -131,6 +131,35 @@ def recommend_top_items(model: DataFrame, rated: DataFrame, n: int = 10, block_r
     return best_partners(users, items, rated, n, block_rows)
 
 
+def top_list_quality(model: DataFrame, known: DataFrame, held: DataFrame, n: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """How many held-out items the recommendations hold, for each ``list_length`` from 1 to ``n``.
+
+    ``known`` and ``held`` are ``(src, dst)``; known items are not recommended.  Relevant
+    are a user's held-out items that could be recommended; ``users`` counts users
+    that have any, and ``precision``, ``recall`` and ``ndcg`` are means over them,
+    null without any.
+    """
+    users, items = (model.filter(F.col("side") == side) for side in ("W", "H"))
+    pairs = held.select("src", "dst").distinct().join(known.select("src", "dst").distinct(), ["src", "dst"], "left_anti")
+    relevant = join_spread(join_spread(pairs, users, "src", "id", "dst", {}), items, "dst", "id", "src", {})
+    per_user = relevant.groupBy("src").agg(F.count(F.lit(1)).alias("relevant"))
+    # A column of its own, as both sides of the search come from one model.
+    asked = users.join(per_user, F.col("id") == F.col("src"), "left_semi").select("id", F.transform("features", lambda x: x).alias("features"))
+    found = best_partners(asked, items.select("id", "features"), known, n, block_rows).join(relevant, ["src", "dst"], "left_semi")
+    places = found.groupBy("src").agg(F.collect_list("position").alias("places"))  # at most n
+    scored = per_user.join(places, "src", "left").withColumn("places", F.coalesce("places", F.array().cast("array<bigint>")))
+    means = []
+    for length in range(1, n + 1):
+        hits = F.filter("places", lambda p: p <= length)
+        gain = F.aggregate(hits, F.lit(0.0), lambda total, p: total + 1 / F.log2(p + 1))
+        best = F.element_at(F.array(*[F.lit(sum(1 / math.log2(p + 1) for p in range(1, m + 1))) for m in range(1, length + 1)]), F.least("relevant", F.lit(length)).cast("int"))
+        means.append(F.struct(
+            F.lit(length).alias("list_length"), F.count(F.lit(1)).alias("users"), F.mean(F.size(hits) / length).alias("precision"),
+            F.mean(F.size(hits) / F.col("relevant")).alias("recall"), F.mean(gain / best).alias("ndcg"),
+        ))
+    return scored.agg(F.array(*means).alias("_rows")).select(F.inline("_rows"))
+
+
 def similar_items(items: DataFrame, n: int = 10) -> DataFrame:
     """For every item vector, the ``n`` others at the smallest angle: ``(id, position, neighbor, similarity)``.
 

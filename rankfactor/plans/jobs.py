@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankfactor.ledger import StepLedger
 from rankfactor.operators import factorization as NMF
 from rankfactor.operators import rating_log as L
 from rankfactor.operators import ranking as R
@@ -39,11 +40,17 @@ def rank_link_files(
     tol: float = 1e-4,
     strict: bool = False,
     rejects_path: str | None = None,
+    steps_path: str | None = None,
 ) -> R.PageRank:
-    """Rank the pages of the link files under ``input_path`` and save the ranks, highest first."""
+    """Rank the pages of the link files under ``input_path`` and save the ranks, highest first.
+
+    With ``steps_path`` finished steps are noted there, and a job that is started
+    again goes on after the last one; this needs a checkpoint folder that outlives it.
+    """
     edges, bad = read_links(spark, input_path, strict=strict)
+    ledger = StepLedger(spark, steps_path) if steps_path else None
+    result = R.pagerank(edges.select("src", "dst"), max_iter=max_iter, reset_prob=reset_prob, tol=tol, ledger=ledger)
     _set_aside(bad, rejects_path)
-    result = R.pagerank(edges.select("src", "dst"), max_iter=max_iter, reset_prob=reset_prob, tol=tol)
     write_ranks(result.ranks, output_path)
     return result
 
@@ -60,12 +67,13 @@ def train_rating_files(
     init_prefix: str | None = None,
     strict: bool = False,
     rejects_path: str | None = None,
+    steps_path: str | None = None,
 ) -> NMF.Factorization:
     """Learn W and H from the rating files under ``input_path``; save at ``output_prefix + 'W'/'H'``.
 
     With ``init_prefix`` the run continues from a saved model (vectors of
     ids on no cell are carried through).  Vertex 0 is trained but left out
-    of both outputs.
+    of both outputs.  ``steps_path`` works as in :func:`rank_link_files`.
     """
     cells, bad = read_ratings(spark, input_path, strict=strict)
     init = None
@@ -73,8 +81,9 @@ def train_rating_files(
         model, bad_model = read_factors(spark, init_prefix, k, strict=strict)
         bad = bad.unionByName(bad_model)
         init = model.select("id", "features")
+    ledger = StepLedger(spark, steps_path) if steps_path else None
+    result = NMF.nmf(cells.select("src", "dst", "weight"), k, max_iter, learn_rate, reg, seed, init=init, ledger=ledger)
     _set_aside(bad, rejects_path)
-    result = NMF.nmf(cells.select("src", "dst", "weight"), k, max_iter, learn_rate, reg, seed, init=init)
     write_factors(result.factors, output_prefix, drop_zero=True)
     return result
 

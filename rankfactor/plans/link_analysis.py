@@ -12,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rankfactor.ledger import StepLedger
 from rankfactor.operators import graph as G
 from rankfactor.operators import ranking as R
 from rankfactor.operators import reach
+from rankfactor.operators.rating_log import utc_day
 from rankfactor.operators.ordering import top_rows, with_position
 from rankfactor.session import scratch_path, store
 from rankfactor.sources.links import link_edges, malformed_link_lines as bad_link_lines, parse_link_lines, read_ranks
 from rankfactor.sources.tables import link_edges_table, lines_table, set_aside, table
-from rankfactor.sources.writers import write_ranks
+from rankfactor.sources.writers import write_monthly_ranks, write_ranks
 
 # Damped power iteration defaults of the ranking job.
 RESET_PROB = 0.15
@@ -197,6 +199,24 @@ def rank_lines_text(spark: SparkSession, folder: str, output: str | None = None)
     return saved.select("position", "id", "rank", "line")
 
 
+def monthly_rank_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The ranking of each month's crawl, with every page's rank in the month before.
+
+    Saves the ranks of each UTC month as text under ``ranks/month=...`` of ``output`` (or
+    scratch) and notes finished steps under ``steps``: a job that was stopped goes on
+    after the last one when it is started again with the same ``output``.
+    """
+    output = output or scratch_path(spark, "rank_history")
+    day = utc_day("seen_at")
+    links = table(spark, folder, "links").filter("seen_at is not null").select((F.year(day) * 12 + F.month(day) - 1).cast("long").alias("group"), "src", "dst")
+    ranks = R.pagerank_by_group(links, MAX_ITER, RESET_PROB, TOL, StepLedger(spark, f"{output}/steps"))
+    month = F.make_date(F.floor(F.col("group") / 12).cast("int"), (F.col("group") % 12 + 1).cast("int"), F.lit(1))
+    write_monthly_ranks(ranks.select(month.alias("month"), "id", "rank"), f"{output}/ranks")
+    saved = read_ranks(spark, f"{output}/ranks").select(F.col("month").cast("date").alias("month"), "id", "rank")
+    before = saved.select(F.add_months("month", 1).alias("month"), "id", F.col("rank").alias("previous_rank"))
+    return saved.join(before, ["month", "id"], "left")
+
+
 def _parsed_link_lines(spark: SparkSession, folder: str) -> DataFrame:
     return parse_link_lines(lines_table(spark, folder, "link_lines"))
 

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rankfactor.operators import rating_log as L
 from rankfactor.plans.jobs import write_deduplicated_log
 from rankfactor.plans.ratings_table import merge_rating_files
-from rankfactor.session import scratch_path
+from rankfactor.session import scratch_path, store
+from rankfactor.sources import prediction_lines, read_ratings
 from rankfactor.sources.tables import table
 
 LOG_COLUMNS = ("src", "dst", "weight", "rated_at", "received_at", "dataset")
@@ -33,6 +35,22 @@ def dedupe_rating_deliveries(spark: SparkSession, folder: str, output: str | Non
     return spark.read.parquet(output)
 
 
+def split_ratings_by_time(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Training, validation and test files from the log, with each user's latest ratings held back.
+
+    Writes ``src dst weight`` lines under ``ratings/train``, ``ratings/validation`` and
+    ``ratings/test`` of ``output`` (or scratch) and returns them as the rating reader reads them.
+    """
+    output = output or scratch_path(spark, "rating_files")
+    parts = store(L.hold_back_latest(L.current_ratings(_log(spark, folder))), "split_ratings")
+    paths = [f"{output}/ratings/{split}" for split in ("train", "validation", "test")]
+    for path in paths:
+        rows = parts.df.filter(F.col("split") == path.rsplit("/", 1)[1])
+        prediction_lines(rows.withColumnRenamed("weight", "prediction")).write.mode("errorifexists").text(path)
+    parts.drop()
+    return read_ratings(spark, paths)[0].select("src", "dst", "weight", "split")
+
+
 def rating_matrix_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, missing weights, cells, users, items and density per split."""
     return L.matrix_summary(_log(spark, folder))

@@ -77,18 +77,23 @@ class StoredTable:
     that key, so joins and aggregations on the key need no shuffle of it.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str):
+    def __init__(self, spark: SparkSession, name: str, path: str, bucket_by: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.name = name
         self.path = path
+        self.bucket_by = bucket_by
+        self.buckets = buckets
+        self.keep_files = False  # set where another run made the files or will need them
 
     @property
     def df(self) -> DataFrame:
         return self.spark.table(self.name)
 
     def drop(self) -> None:
-        """Forget the table and delete the folder this library created for it."""
+        """Forget the table and delete the folder this run created for it, unless its files are to stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
+        if self.keep_files:
+            return
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
@@ -108,6 +113,17 @@ def store(df: DataFrame, name: str, bucket_by: str | None = None, buckets: int |
     table_name = f"rankfactor_{label}"
     writer = df.write.format("parquet").option("path", path)
     if bucket_by is not None:
-        writer = writer.bucketBy(buckets or default_partitions(spark), bucket_by).sortBy(bucket_by)
+        buckets = buckets or default_partitions(spark)
+        writer = writer.bucketBy(buckets, bucket_by).sortBy(bucket_by)
     writer.saveAsTable(table_name)
-    return StoredTable(spark, table_name, path)
+    return StoredTable(spark, table_name, path, bucket_by, buckets)
+
+
+def stored_again(spark: SparkSession, path: str, bucket_by: str, buckets: int) -> StoredTable:
+    """A bucketed table that :func:`store` wrote in an earlier run; its files are never deleted."""
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    name = f"rankfactor_again_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({bucket_by}) SORTED BY ({bucket_by}) INTO {buckets} BUCKETS LOCATION '{path}'")
+    table = StoredTable(spark, name, path, bucket_by, buckets)
+    table.keep_files = True
+    return table

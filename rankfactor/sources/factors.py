@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rankfactor.functions.text import factor_line_pattern, stripped, to_long
 from rankfactor.functions.vectors import all_finite
 from rankfactor.sources.links import first_malformed
-from rankfactor.sources.text_files import read_text_lines
+from rankfactor.sources.text_files import number_lines, placed_lines
 
 
 def parse_factor_lines(lines: DataFrame, k: int = 20) -> DataFrame:
@@ -64,12 +64,10 @@ def factor_model(user_lines: DataFrame, item_lines: DataFrame, k: int = 20) -> D
 
 
 def read_factors(spark: SparkSession, prefix: str, k: int = 20, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Load ``<prefix>W`` and ``<prefix>H`` into ``(model, malformed)``."""
-    w = read_text_lines(spark, prefix + "W")
-    h = read_text_lines(spark, prefix + "H")
-    bad = malformed_factor_lines(parse_factor_lines(w, k)).unionByName(
-        malformed_factor_lines(parse_factor_lines(h, k))
-    )
+    """Load ``<prefix>W`` and ``<prefix>H`` into ``(model, malformed)``; the model needs no line numbers."""
+    sides = [placed_lines(spark, prefix + side) for side in ("W", "H")]
+    found = [number_lines(parse_factor_lines(lines, k).filter(~F.col("well_formed")).select("path", "place", "line"), lines) for lines in sides]
+    bad = found[0].unionByName(found[1])
     if strict:
         first_malformed(bad)
-    return factor_model(w, h, k), bad
+    return factor_model(*[lines.withColumnRenamed("place", "line_no") for lines in sides], k), bad

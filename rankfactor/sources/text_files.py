@@ -1,17 +1,11 @@
 """Raw text lines with their file and 1-based line number.
 
-Every reader in this package works on a table of ``(path, line_no, line)``
-rows, so malformed lines can be reported precisely.  Spark's text source
-splits large files into several input splits and does not number lines, so
-numbering is done in two cheap passes:
-
-1. each row gets ``(path, split start, row id)``, where the row id is
-   ``monotonically_increasing_id`` and therefore increases within a split;
-2. a small table with one row per split (line count and smallest row id) is
-   turned into per-split starting line numbers with a running sum per file.
-
-Joining the two gives every line its number without ever putting a whole
-file, or a whole table, into one task.
+Spark's text source splits large files into several input splits and does not
+number lines.  :func:`placed_lines` reads each line with a *place*, which orders
+the lines of a file and costs nothing.  Only where a number is wanted, as for
+malformed lines, :func:`number_lines` works it out: a small table with one row
+per split (its line count and first row) gives the number of lines before each
+split.  No file, and no table, ever meets in one task.
 """
 
 from __future__ import annotations
@@ -20,32 +14,36 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
-    """Read text files as ``(path, line_no, line)``.
+def placed_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read text files as ``(path, place, line)``, in a single pass and without a shuffle.
 
     Lines end at ``\\n`` only, so a carriage return before it stays part of the
     line, as the line grammars expect.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    raw = (
-        spark.read.option("lineSep", "\n").text(paths)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").alias("line"),
-        )
-    )
-    splits = raw.groupBy("path", "split_start").agg(
-        F.count(F.lit(1)).alias("split_lines"), F.min("row_id").alias("first_row")
+    place = F.struct(F.col("_metadata.file_block_start").alias("split_start"), F.monotonically_increasing_id().alias("row_id"))
+    return spark.read.option("lineSep", "\n").text(paths).select(F.col("_metadata.file_path").alias("path"), place.alias("place"), F.col("value").alias("line"))
+
+
+def number_lines(some: DataFrame, placed: DataFrame) -> DataFrame:
+    """Put the 1-based ``line_no`` in the place of ``place`` in ``some`` of the lines that ``placed`` holds.
+
+    Only ``some`` are shuffled; all lines are counted once more, split by split.
+    """
+    splits = placed.groupBy("path", F.col("place.split_start").alias("split_start")).agg(
+        F.count(F.lit(1)).alias("split_lines"), F.min("place.row_id").alias("first_row")
     )
     earlier = Window.partitionBy("path").orderBy("split_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.select(
-        "path", "split_start", "first_row",
-        F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)).alias("lines_before"),
-    )
-    return raw.join(splits, ["path", "split_start"]).select(
-        "path",
-        (F.col("lines_before") + F.col("row_id") - F.col("first_row") + 1).alias("line_no"),
-        "line",
+        F.col("path").alias("_path"), "split_start",
+        (F.coalesce(F.sum("split_lines").over(earlier), F.lit(0)) - F.col("first_row") + 1).alias("_shift"),
     )
+    numbered = some.join(splits, (F.col("path") == F.col("_path")) & (F.col("place.split_start") == F.col("split_start")))
+    line_no = (F.col("place.row_id") + F.col("_shift")).alias("line_no")
+    return numbered.select(*[line_no if c == "place" else F.col(c) for c in some.columns])
+
+
+def read_text_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Read text files as ``(path, line_no, line)``, every line with its number."""
+    placed = placed_lines(spark, path)
+    return number_lines(placed, placed)
