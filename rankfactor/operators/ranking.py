@@ -318,11 +318,11 @@ def pagerank_by_group(edges: DataFrame, max_iter: int = 100, reset_prob: float =
         # group, vertices, total, and whether it still moves
         groups = [(r["group"], r["count"], float(r["count"]), True) for r in state.df.groupBy("id.group").count().collect()]
     for step in range(done + 1, max_iter + 1):
-        moving = [(g, reset_prob * total / size) for g, size, total, moves in groups if moves]
+        moving = {g: reset_prob * total / size for g, size, total, moves in groups if moves}
         if not moving:
             break
-        shares = F.broadcast(spark.createDataFrame(moving, "_group long, _teleport double"))
-        now = state.df.join(shares, F.col("id.group") == F.col("_group"), "left")
+        shares = F.map_from_arrays(F.lit(list(moving)).cast("array<bigint>"), F.lit(list(moving.values())))
+        now = state.df.withColumn("_teleport", F.try_element_at(shares, F.col("id.group")))
         senders = now.filter("_teleport is not null and out_degree > 0").select(F.col("id").alias("_sid"), (F.col("x") / F.col("out_degree")).alias("_share"))
         sums = sent_values(graph, senders, (F.col("_share") * F.col("weight")).alias("_m")).groupBy("dst").agg(F.sum("_m").alias("_sum"))
         x = F.lit(1.0 - reset_prob) * F.coalesce("_sum", F.lit(0.0)) + F.col("_teleport")
