@@ -1,7 +1,8 @@
 """Secret scans: candidate strings judged by a random forest.
 
-A pattern finds long strings with digits.  Most are no secrets but numbers,
-file names or checksums, so a forest trained on labelled findings judges each
+Patterns find long strings with digits, and strings of any kind that are given
+to a name such as ``password``.  Most are no secrets but numbers, file names,
+checksums or plain words, so a forest trained on labelled findings judges each
 one by its length, character transitions, dictionary coverage, path and
 neighbouring words.
 """
@@ -12,6 +13,7 @@ import random
 import re
 import string
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,12 +26,15 @@ from pyspark.sql import functions as F
 # "=" only pads the end of a value; elsewhere it parts a name from its value.
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_.~-]{14,}(?:={1,2}(?![A-Za-z0-9+/_=.~-]))?")
 LEAST_LENGTH = 16
+# Values given to a credential's name may be short and without digits.
+_NAMES = r"token|secret|passw|pwd|api.?key|private.?key|access.?key|auth|bearer|credential"
+NAMED = re.compile(rf"(?:{_NAMES})[\w-]*[\"']?\s?(?:=>|:=|[:=])\s?[\"']?(?P<value>[^\s\"'`<>,;()\[\]{{}}]{{5,}}[^\s\"'`<>,;()\[\]{{}}.:!?])", re.I)
 MASK = "[SECRET]"
 # At most this many labelled findings train the forest.
 TRAINING_ROWS = 20_000
 _CONTEXT = 48
 
-CREDENTIAL_WORDS = re.compile(r"token|secret|passw|pwd|api.?key|private.?key|access.?key|auth|bearer|credential", re.I)
+CREDENTIAL_WORDS = re.compile(_NAMES, re.I)
 CHECKSUM_WORDS = re.compile(r"sha\d*|md5|commit|checksum|digest|hash|uuid|revision|build|version|order|card|phone|isbn", re.I)
 # Words that names of files, variables and placeholders are made of.
 DICTIONARY = re.compile(
@@ -61,11 +66,21 @@ def features(before: str, value: str, after: str) -> list[float]:
 _KIND = bytes(1 if chr(c).isupper() else 0 if chr(c).islower() else 2 if chr(c).isdigit() else 3 for c in range(128))
 
 
-def candidates(text: str) -> Iterator[re.Match]:
-    """Long strings with at least one digit, without a leading ``name=``."""
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Start and end of what may be a secret, in order and without overlaps.
+
+    These are the values given to a credential's name, from 6 characters on, and
+    elsewhere strings of ``LEAST_LENGTH`` characters or more with a digit, without a
+    leading ``name=``.
+    """
+    named = [found.span("value") for found in NAMED.finditer(text)]
+    others = []
     for found in CANDIDATE.finditer(text):
-        if found.end() - found.start() >= LEAST_LENGTH and any(c.isdigit() for c in found[0]):
-            yield found
+        before = bisect_left(named, (found.end(),))
+        apart = not before or named[before - 1][1] <= found.start()
+        if apart and len(found[0]) >= LEAST_LENGTH and any(c.isdigit() for c in found[0]):
+            others.append(found.span())
+    return sorted(named + others)
 
 
 def starter_findings(spark: SparkSession, n: int = 6000, seed: int = 7) -> DataFrame:
@@ -92,12 +107,23 @@ def starter_findings(spark: SparkSession, n: int = 6000, seed: int = 7) -> DataF
         prefix = r.choice(["", "", "", "ghp_", "sk_live_", "AKIA", "xoxb-", "AIza", "eyJ"])
         return prefix + r.choice([lambda: draw(base64, 24, 64) + r.choice(["", "=", "=="]), mixed, mixed, lambda: hexed(32, 64)])()
 
+    def chosen() -> str:
+        """A password as people choose them: words with digits or signs, or a short random string."""
+        words = lambda: r.choice([str, str.title])(word() + r.choice(["", word()]))
+        made = r.choice([lambda: words() + draw("0123456789", 1, 4) + r.choice(["", "!", "#", words()]), lambda: draw(string.ascii_letters + string.digits + "!#$%&*@^", 8, 15)])()
+        return made + draw("0123456789", 6 - len(made), 6) if len(made) < 6 else made
+
+    plain = lambda: r.choice([word() + word(), word() + "-" + word(), "required", "string", "optional", "undefined", "None", "changed", "process.env.TOKEN", "config.password", "your_password", "getToken", "********"])
+
     def line() -> tuple[str, str, str, int]:
         lead = " ".join(word() for _ in range(r.randint(0, 5)))
         quote = r.choice(['"', '"', "'", ""])
         sign = r.choice([" = ", "=", ": ", ":"])
         form = r.random()
-        if form < 0.15:
+        if r.random() < 0.25:
+            label = r.choice([0, 1])
+            before, value, after = f"{r.choice(keys)}{sign}{quote}", chosen() if label else plain(), quote
+        elif form < 0.15:
             quote = r.choice([quote, ""])
             before, value, after, label = r.choice(["", "", "with ", "use ", "Bearer "]) + quote, bare(), quote, 1
         elif form < 0.5:
@@ -122,9 +148,8 @@ def starter_findings(spark: SparkSession, n: int = 6000, seed: int = 7) -> DataF
     def findings() -> Iterator[tuple[str, str, str, int]]:
         for before, value, after, label in (line() for _ in range(n)):
             text, start, end = before + value + after, len(before), len(before) + len(value)
-            for found in candidates(text):
-                secret = label and found.start() < end and found.end() > start
-                yield text[: found.start()], found[0], text[found.end() :], int(secret)
+            for first, last in candidates(text):
+                yield text[:first], text[first:last], text[last:], int(label and first < end and last > start)
 
     return spark.createDataFrame(list(findings()), "before string, value string, after string, label int")
 
@@ -196,14 +221,14 @@ def scan_secrets(docs: DataFrame, forest: list[Tree], threshold: float = 0.5, te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch[text].to_pylist()
-            found = [(i, m) for i, t in enumerate(texts) if t for m in candidates(t)]
-            rows = [features(texts[i][max(0, m.start() - _CONTEXT) : m.start()], m[0], texts[i][m.end() : m.end() + 1]) for i, m in found]
+            found = [(i, a, b) for i, t in enumerate(texts) if t for a, b in candidates(t)]
+            rows = [features(texts[i][max(0, a - _CONTEXT) : a], texts[i][a:b], texts[i][b : b + 1]) for i, a, b in found]
             scores = probability(shared.value, rows) if rows else ()
             counts, secrets = np.zeros(len(texts), np.int64), [[] for _ in texts]
-            for (i, m), score in zip(found, scores):
+            for (i, a, b), score in zip(found, scores):
                 counts[i] += 1
                 if score >= threshold:
-                    secrets[i].append({"start": m.start(), "end": m.end(), "score": float(score)})
+                    secrets[i].append({"start": a, "end": b, "score": float(score)})
             for i, spans in enumerate(secrets):
                 for span in reversed(spans):
                     texts[i] = texts[i][: span["start"]] + MASK + texts[i][span["end"] :]

@@ -300,6 +300,15 @@ def test_secrets_are_masked_in_whole_texts(spark):
     assert [x.text for x in found if x.want in harmless] == harmless
 
 
+def test_short_values_are_secrets_where_they_are_named_so(spark):
+    """Passwords and texts are made up."""
+    rows = [("password=", "hunter2hunt3", " here"), ("password: ", "hunter2hunter", "\n"), ('login {"client_secret": "', "qWzRtPlKxVbN", '"}'), ("DB_PASSWORD_MAIN='", "Tr0ub4dor&3", "'; go on")]
+    clean = ["the password: required for all", "token: string", "he kept the secret: nobody knew", "hunter2hunt3 alone", "password=", "", None]
+    texts = spark.createDataFrame([(b + v + a, b + secrets.MASK + a) for b, v, a in rows] + [(t, t) for t in clean], "text string, want string")
+    found = secrets.scan_secrets(texts, secrets.fit_forest(secrets.starter_findings(spark))).collect()
+    assert [r.text for r in found] == [r.want for r in found]
+
+
 def test_forest_tells_secrets_on_held_out_findings(spark):
     findings = secrets.starter_findings(spark, 3000)
     forest = secrets.fit_forest(findings)
