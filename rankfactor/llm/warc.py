@@ -10,6 +10,7 @@ the directory, then one block, and then reads one byte range of an archive.
 from __future__ import annotations
 
 import gzip
+import math
 import re
 import zlib
 from bisect import bisect_left
@@ -32,9 +33,14 @@ LEAST_REVISIT = 100
 BLOCK_LINES = 3000
 # The directory holds at most about this many blocks; beyond that, blocks grow.
 DIRECTORY_BLOCKS = 100_000
+# A new archive starts at this size; a task writes and reads as many as it needs.
+ARCHIVE_BYTES = 128 << 20
 # Captures this close in an archive are read by one task.
-RANGE_BYTES = 64 << 20
-_MEMBER = 8 << 20
+RANGE_BYTES = 16 << 20
+# The writer counts rows, so records are joined to rows of equal size, this many for an archive.
+_ROWS = 64
+_MEMBER = (1 << 24) - 1
+_HELD = 8 << 20
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -85,15 +91,17 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html", date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write a WARC record for each page to new archive files under ``path``, one file per task.
+def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: str = "url", html: str = "html", date: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write a WARC record for each page to new archive files of up to ``archive_bytes`` under ``path``.
 
     Of pages with equal payloads of at least ``LEAST_REVISIT`` bytes, the one with
     the smallest id is stored and the others revisit it.  A null payload is empty.
 
-    Spark's text writer puts a separator after each row.  A gzip member under
-    16 MB always ends in a zero byte (the top of its length), so that byte is
-    left to the separator and the file is plain concatenated gzip.
+    A record is one gzip member, or several from 16 MB on, and never spans two
+    archives; only one larger than a 64th of ``archive_bytes`` can make its archive
+    larger.  Spark's text writer puts a separator after each row.  A gzip member
+    under 16 MB always ends in a zero byte (the top of its length), so that byte
+    is left to the separator and the file is plain concatenated gzip.
     """
     payload = F.coalesce(F.col(html), F.lit(""))
     named = pages.select(F.col(page_id).cast("long").alias("page_id"), F.col(url).alias("url"), payload.alias("html"), F.sha2(payload, 256).alias("digest"))
@@ -102,16 +110,27 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     marked = with_groups(named, written(firsts, "first-captures"), "digest")
     marked = marked.withColumn("refers_to", F.when(large & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")))
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def joined(members: list[bytes]) -> pa.RecordBatch:
+        raw = pa.array([b"\0".join(members)], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.string(), 1, raw.buffers())], ["members"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = [], 0
         for batch in batches:
             for row in batch.to_pylist():
                 record = warc_record(row["page_id"], row["url"], row["html"].encode(), row["digest"], row["refers_to"], date)
                 packed = [gzip.compress(record[i : i + _MEMBER], 5, mtime=0)[:-1] for i in range(0, len(record), _MEMBER)]
-                raw = pa.array(packed, pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.string(), len(raw), raw.buffers())], ["member"])
+                size = sum(map(len, packed)) + len(packed)
+                if waiting and held + size > archive_bytes // _ROWS:
+                    yield joined(waiting)
+                    waiting, held = [], 0
+                waiting += packed
+                held += size
+        if waiting:
+            yield joined(waiting)
 
     columns = marked.select("page_id", "url", "html", "digest", "refers_to")
-    columns.mapInArrow(members, "member string").write.option("lineSep", "\0").text(path)
+    columns.mapInArrow(pack, "members string").write.option("lineSep", "\0").option("maxRecordsPerFile", _ROWS).text(path)
 
 
 def read_records(content: bytes) -> Iterator[tuple[int, int, bytes]]:
@@ -249,13 +268,15 @@ def _capture(packed: bytes) -> dict:
     }
 
 
-def read_captures(archives: Archives, places: DataFrame) -> DataFrame:
+def read_captures(archives: Archives, places: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Read the byte range of each place and parse its record.
 
     Returns ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``,
     ``payload_bytes`` (of the full payload) and ``payload`` (null for revisits).
-    Archives in a store that only Spark can read are loaded whole.
+    There is about one task for every ``range_bytes`` to read.  Archives in a store
+    that only Spark can read are loaded whole.
     """
+    places = written(places, "places")
     kinds = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary())])
     schema = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
 
@@ -270,7 +291,7 @@ def read_captures(archives: Archives, places: DataFrame) -> DataFrame:
                 file.seek(place["offset"])
                 rows.append(_capture(file.read(place["length"])))
                 held += len(rows[-1]["payload"] or b"") + 1000
-                if held > _MEMBER:
+                if held > _HELD:
                     yield pa.RecordBatch.from_pylist(rows, kinds)
                     rows, held = [], 0
         if file:
@@ -283,7 +304,8 @@ def read_captures(archives: Archives, places: DataFrame) -> DataFrame:
         return pa.Table.from_pylist([_capture(content[offset : offset + length]) for offset, length in spans], kinds)
 
     if can_open(archives.files):
-        dealt = places.repartition("path", F.floor(F.col("offset") / RANGE_BYTES))
+        tasks = math.ceil((places.agg(F.sum("length")).first()[0] or 1) / range_bytes)
+        dealt = places.repartition(tasks, "path", F.floor(F.col("offset") / range_bytes))
         return dealt.sortWithinPartitions("path", "offset").mapInArrow(seek, schema)
     return places.groupBy("path").cogroup(archives.files.groupBy("path")).applyInArrow(cut, schema)
 

@@ -223,6 +223,28 @@ def test_lookups_read_ranges_of_archives(spark, scratch, monkeypatch):
     assert sorted((r.page_id, bytes(r.payload)) for r in warc.read_captures(archives, places).collect()) == want
 
 
+def test_archives_and_read_tasks_are_bounded(spark, scratch):
+    drawn = F.concat_ws("", *[F.sha2(F.concat("id", F.lit(f" {i}")), 256) for i in range(20)])
+    pages = spark.range(0, 600, 1, 2).select(F.col("id").alias("page_id"), F.lit("http://a.example/").alias("url"), drawn.alias("html"))
+    warc.write_archives(pages, f"{scratch}/archives", archive_bytes=128 << 10)
+    sizes = [os.path.getsize(f"{scratch}/archives/{f}") for f in os.listdir(f"{scratch}/archives") if f.startswith("part-")]
+    assert len(sizes) > 4 and max(sizes) <= 128 << 10
+    archives = warc.index_archives(spark, f"{scratch}/archives")
+    keys = pages.select(F.concat(F.lit(warc.record_key("http://a.example/", 0)[:-1]), F.col("page_id").cast("string")).alias("key"))
+    read = warc.read_captures(archives, warc.find_captures(archives, keys), range_bytes=64 << 10)
+    tasks = read.withColumn("task", F.spark_partition_id())
+    assert tasks.select("task").distinct().count() > 4
+    assert sorted((r.page_id, bytes(r.payload).decode()) for r in read.collect()) == [(r.page_id, r.html) for r in pages.orderBy("page_id").collect()]
+
+
+def test_a_large_record_keeps_to_one_archive(spark, scratch):
+    r = random.Random(3)
+    large = "".join(r.choices("abcdefgh", k=100_000)) * 200
+    rows = [(1, "http://a.example/", large), (2, "http://b.example/", "small")]
+    got = {x.page_id: bytes(x.payload) for x in warc.archive_and_read(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {1: large.encode(), 2: b"small"}
+
+
 def test_token_ids_match_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
