@@ -45,19 +45,26 @@ def fit_offsets(cells: DataFrame, rounds: int = 40, damping: float = 0.1) -> Off
     def links(sender: str, receiver: str) -> StoredEdges:
         return store_edges(pairs.df.select(F.col(sender).alias("src"), F.col(receiver).alias("dst"), F.col("cells").alias("weight")), n)
 
-    def turn(mine: StoredTable, theirs: StoredTable, graph: StoredEdges) -> StoredTable:
-        sent = sent_values(graph, theirs.df.select(F.col("id").alias("_sid"), "offset"), (F.col("offset") * F.col("weight")).alias("_m"))
+    def turn(mine: DataFrame, theirs: DataFrame, graph: StoredEdges) -> DataFrame:
+        sent = sent_values(graph, theirs.select(F.col("id").alias("_sid"), "offset"), (F.col("offset") * F.col("weight")).alias("_m"))
         sums = sent.groupBy("dst").agg(F.sum("_m").alias("_sum"))
         offset = ((F.col("over") - F.coalesce("_sum", F.lit(0.0))) / (F.col("cells") + damping)).alias("offset")
-        new = store(mine.df.join(sums, F.col("id") == F.col("dst"), "left").select("id", "cells", "over", offset), "offsets", bucket_by="id", buckets=n)
-        mine.drop()
+        return mine.join(sums, F.col("id") == F.col("dst"), "left").select("id", "cells", "over", offset)
+
+    def kept(offsets: DataFrame, old: StoredTable) -> StoredTable:
+        new = store(offsets, "offsets", bucket_by="id", buckets=n)
+        old.drop()
         return new
 
     users, items = side("src"), side("dst")
     to_users, to_items = links("dst", "src"), links("src", "dst")
-    for _ in range(rounds if mean is not None else 0):
-        users = turn(users, items, to_users)
-        items = turn(items, users, to_items)
+    # Users' offsets follow from the items' alone, so both turns of a round are one job and only the last are stored.
+    for left in reversed(range(rounds if mean is not None else 0)):
+        of_users = turn(users.df, items.df, to_users)
+        if not left:
+            users = kept(of_users, users)
+            of_users = users.df
+        items = kept(turn(items.df, of_users, to_items), items)
     for t in (pairs, to_users, to_items):
         t.drop()
     return Offsets(mean, users, items)
