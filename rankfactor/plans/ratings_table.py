@@ -1,4 +1,4 @@
-"""The current-ratings table: merged batch by batch, each source exactly once.
+"""Tables merged batch by batch, each source exactly once, such as the current ratings.
 
 Every merge writes a snapshot to a folder of its own and then commits it with
 one file of ledger rows, which name the sources (files, stream batches) it
@@ -22,10 +22,22 @@ from rankfactor.streaming.common import read_epochs
 LEDGER = "batch_id string, content string, version long, snapshot string"
 
 
-def merge_sources(spark: SparkSession, table_path: str, names: list[str], read: Callable[[list[str]], DataFrame], content: str | None = None) -> DataFrame:
-    """Upsert the log rows of those of ``names`` that were not merged yet; returns the current table.
+def _merge_ratings(current: DataFrame | None, rows: DataFrame) -> DataFrame:
+    return L.merge_current_ratings(current, rows) if current else L.current_ratings(rows)
 
-    ``read`` gets the new names and returns their rows.  With ``content``, a digest
+
+def merge_sources(
+    spark: SparkSession,
+    table_path: str,
+    names: list[str],
+    read: Callable[[list[str]], DataFrame],
+    content: str | None = None,
+    merge: Callable[[DataFrame | None, DataFrame], DataFrame] = _merge_ratings,
+) -> DataFrame:
+    """Upsert the rows of those of ``names`` that were not merged yet; returns the current table.
+
+    ``read`` gets the new names and returns their rows; ``merge`` puts them into the
+    current table, which is None at first.  With ``content``, a digest
     of the rows, rows that were merged under another name change nothing either.
     """
     ledger = read_epochs(spark, f"{table_path}/ledger", LEDGER)
@@ -36,7 +48,7 @@ def merge_sources(spark: SparkSession, table_path: str, names: list[str], read:
     if last and (not new or content is not None and content in {e.content for e in entries}):
         return spark.read.parquet(f"{table_path}/{last[1]}")
     rows = read(new)
-    merged = L.merge_current_ratings(spark.read.parquet(f"{table_path}/{last[1]}"), rows) if last else L.current_ratings(rows)
+    merged = merge(spark.read.parquet(f"{table_path}/{last[1]}") if last else None, rows)
     snapshot = f"snapshot-{uuid.uuid4().hex}"
     merged.write.parquet(f"{table_path}/{snapshot}")
     added = [(name, content, last[0] + 1 if last else 1, snapshot) for name in new]

@@ -8,9 +8,11 @@ with all their columns.  On-time rows are folded into per-batch partial
 counts; the daily table merges them.
 
 A window is *closed* once the latest arrival seen is past its deadline
-(window end plus two days): no on-time row can still arrive for it.
-:func:`closed_daily_ratings` gives only those windows; when the input is
-finished every window is closed.
+(window end plus two days): as long as batches come in order of arrival, no
+on-time row can still come for it.  Windows close day by day, so each batch
+writes the counts of the days it closes, once, to a table of final windows that
+others may read as a stream.  :func:`daily_ratings` counts the open windows as
+well, and on-time rows of batches out of order.
 """
 
 from __future__ import annotations
@@ -30,7 +32,11 @@ PARTIAL_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()), T.StructField("weight_sum", T.DoubleType()),
     T.StructField("weights", T.LongType()),
 ])
-ARRIVAL_SCHEMA = T.StructType([T.StructField("max_received_at", T.TimestampType())])
+ARRIVAL_SCHEMA = T.StructType([T.StructField("max_received_at", T.TimestampType()), T.StructField("epoch", T.LongType())])
+WINDOW_SCHEMA = T.StructType([
+    T.StructField("dst", T.LongType()), T.StructField("day", T.DateType()),
+    T.StructField("ratings", T.LongType()), T.StructField("mean_weight", T.DoubleType()),
+])
 
 
 def deadline(day: Column) -> Column:
@@ -43,7 +49,7 @@ def _classify(batch: DataFrame) -> DataFrame:
     return dated.withColumn("_late", F.col("received_at") > deadline(F.col("day")))
 
 
-def start_item_daily(spark: SparkSession, folder: str, table_path: str, checkpoint: str, until_done: bool = True):
+def start_item_daily(spark: SparkSession, folder: str, table_path: str, checkpoint: str, until_done: bool = True, max_files: int | None = None):
     """Run the daily-count stream over table ``ratings`` in ``folder`` into ``table_path``."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
         rows = _classify(batch).persist()
@@ -56,10 +62,11 @@ def start_item_daily(spark: SparkSession, folder: str, table_path: str, checkpoi
             )
             write_epoch(partial, f"{table_path}/partials", epoch_id)
             write_epoch(batch.agg(F.max("received_at").alias("max_received_at")), f"{table_path}/arrivals", epoch_id)
+            _emit_closed(spark, table_path, epoch_id)
         finally:
             rows.unpersist()
 
-    return run_batches(table_stream(spark, folder, "ratings"), handle, checkpoint, until_done)
+    return run_batches(table_stream(spark, folder, "ratings", max_files), handle, checkpoint, until_done)
 
 
 def daily_ratings(spark: SparkSession, table_path: str) -> DataFrame:
@@ -71,13 +78,22 @@ def daily_ratings(spark: SparkSession, table_path: str) -> DataFrame:
     return g.select("dst", "day", "ratings", F.when(F.col("_wn") > 0, F.col("_ws") / F.col("_wn")).alias("mean_weight"))
 
 
+def _emit_closed(spark: SparkSession, table_path: str, epoch_id: int) -> None:
+    """Write the windows that batch ``epoch_id`` closed; the same ones if it runs again."""
+    arrivals = read_epochs(spark, f"{table_path}/arrivals", ARRIVAL_SCHEMA).filter(F.col("epoch") <= epoch_id)
+    # The last day whose deadline lies before the latest arrival.
+    closed = lambda latest: F.date_from_unix_date((F.ceil(F.unix_micros(latest) / MICROS_PER_DAY) - 2 - ALLOWED_LATENESS_DAYS).cast("int"))
+    before = F.max(F.when(F.col("epoch") < epoch_id, F.col("max_received_at")))
+    start, end = arrivals.agg(closed(before), closed(F.max("max_received_at"))).first()
+    days = F.lit(False) if end is None else F.col("day") <= F.lit(end)
+    if start is not None:
+        days = days & (F.col("day") > F.lit(start))
+    write_epoch(daily_ratings(spark, table_path).filter(days), f"{table_path}/windows", epoch_id)
+
+
 def closed_daily_ratings(spark: SparkSession, table_path: str) -> DataFrame:
-    """Only the windows that can no longer change."""
-    seen = read_epochs(spark, f"{table_path}/arrivals", ARRIVAL_SCHEMA).agg(F.max("max_received_at")).first()[0]
-    daily = daily_ratings(spark, table_path)
-    if seen is None:
-        return daily.limit(0)
-    return daily.filter(deadline(F.col("day")) < F.lit(seen))
+    """The final windows written so far."""
+    return read_epochs(spark, f"{table_path}/windows", WINDOW_SCHEMA).select(WINDOW_SCHEMA.names)
 
 
 def late_ratings(spark: SparkSession, table_path: str, schema: T.StructType) -> DataFrame:

@@ -1,27 +1,22 @@
 """Streaming dedupe of crawled links into distinct edges with sighting counts.
 
 Every micro-batch folds its resolved links into ``(src, dst, sightings,
-first_seen, last_seen)`` partials.  The distinct-edge table is the merge of
-all partials (sum of sightings, earliest and latest crawl time), so it is
-updated in place as batches arrive; :func:`compact_sightings` rewrites the
-partials as one snapshot when the number of batches grows.  No row is
-dropped as late: a link seen again much later only moves ``last_seen``.
+first_seen, last_seen)`` and merges them into the distinct-edge table (sum of
+sightings, earliest and latest crawl time).  The merge is committed under the
+batch's number, so a batch that is run again after a stop changes nothing.  No
+row is dropped as late: a link seen again much later only moves ``last_seen``.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from rankfactor.plans.ratings_table import merge_sources
 from rankfactor.session import scratch_path
-from rankfactor.streaming.common import read_epochs, run_batches, table_stream, write_epoch
+from rankfactor.streaming.common import run_batches, table_stream
 
-PARTIAL_SCHEMA = T.StructType([
-    T.StructField("src", T.LongType()), T.StructField("dst", T.LongType()),
-    T.StructField("sightings", T.LongType()), T.StructField("first_seen", T.TimestampType()),
-    T.StructField("last_seen", T.TimestampType()),
-])
+LINKS = "src long, dst long, seen_at timestamp"
 
 
 def _fold(links: DataFrame) -> DataFrame:
@@ -30,29 +25,26 @@ def _fold(links: DataFrame) -> DataFrame:
     )
 
 
-def _merge(partials: DataFrame) -> DataFrame:
-    return partials.groupBy("src", "dst").agg(
+def _merge(table: DataFrame | None, links: DataFrame) -> DataFrame:
+    new = _fold(links)
+    both = table.unionByName(new) if table else new
+    return both.groupBy("src", "dst").agg(
         F.sum("sightings").cast("bigint").alias("sightings"),
         F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
     )
 
 
-def start_link_sightings(spark: SparkSession, folder: str, table_path: str, checkpoint: str, until_done: bool = True):
+def start_link_sightings(spark: SparkSession, folder: str, table_path: str, checkpoint: str, until_done: bool = True, max_files: int | None = None):
     """Run the dedupe stream over table ``links`` in ``folder`` into ``table_path``."""
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        write_epoch(_fold(batch), f"{table_path}/partials", epoch_id)
+        merge_sources(spark, table_path, [f"{checkpoint}#{epoch_id}"], lambda _: batch, merge=_merge)
 
-    return run_batches(table_stream(spark, folder, "links"), handle, checkpoint, until_done)
+    return run_batches(table_stream(spark, folder, "links", max_files), handle, checkpoint, until_done)
 
 
 def link_sightings_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The distinct-edge table as of the last committed batch."""
-    return _merge(read_epochs(spark, f"{table_path}/partials", PARTIAL_SCHEMA))
-
-
-def compact_sightings(spark: SparkSession, table_path: str, snapshot_path: str) -> None:
-    """Write the merged table as one snapshot (for readers that want no merge)."""
-    link_sightings_table(spark, table_path).write.mode("errorifexists").parquet(snapshot_path)
+    return merge_sources(spark, table_path, [], lambda _: spark.createDataFrame([], LINKS), merge=_merge)
 
 
 def stream_link_sightings(spark: SparkSession, folder: str) -> DataFrame:

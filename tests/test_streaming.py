@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pyarrow as pa
@@ -14,8 +15,6 @@ def write_links(folder, name, rows):
 
 
 def test_sightings_survive_restart_without_double_counting(spark, scratch):
-    import datetime as dt
-
     src = os.path.join(scratch, "in")
     os.makedirs(os.path.join(src, "links.parquet"))
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -43,6 +42,23 @@ def test_item_daily_matches_batch_rule(spark, data_dir):
     assert a == b
 
 
+def test_each_closed_window_is_written_once(spark, scratch):
+    at = lambda *day: dt.datetime(2026, *day, 12, tzinfo=dt.timezone.utc)
+    schema = "src long, dst long, weight double, rated_at timestamp, received_at timestamp, dataset string"
+    batches = [
+        [(1, 7, 2.0, at(1, 1), at(1, 1), "a"), (2, 7, 4.0, at(1, 1), at(1, 3), "a"), (2, 7, 1.0, at(1, 2), at(1, 4), "a")],
+        [(3, 7, 5.0, at(1, 2), at(1, 4), "a"), (3, 8, None, at(1, 5), at(1, 7), "a"), (4, 7, 1.0, at(1, 1), at(1, 7), "a")],
+        [(5, 8, 3.0, at(1, 5), at(1, 7), "a")],
+    ]
+    table, written = f"{scratch}/table", []
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/ratings.parquet")
+        item_daily.start_item_daily(spark, scratch, table, f"{scratch}/checkpoint")
+        written.append(sorted((r.dst, r.day.day, r.ratings, r.mean_weight) for r in item_daily.closed_daily_ratings(spark, table).collect()))
+    assert written == [[(7, 1, 2, 3.0)], [(7, 1, 2, 3.0), (7, 2, 2, 3.0)], [(7, 1, 2, 3.0), (7, 2, 2, 3.0)]]
+    assert {(r.dst, r.day.day): r.ratings for r in item_daily.daily_ratings(spark, table).collect()} == {(7, 1): 2, (7, 2): 2, (8, 5): 2}
+
+
 def test_stream_reads_a_folder_of_part_files_and_no_other_table(spark, data_dir, scratch):
     links = spark.read.parquet(f"{data_dir}/sf0.001/links.parquet")
     links.repartition(3).write.parquet(f"{scratch}/links.parquet")
