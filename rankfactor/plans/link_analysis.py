@@ -16,6 +16,7 @@ from rankfactor.ledger import StepLedger
 from rankfactor.operators import graph as G
 from rankfactor.operators import ranking as R
 from rankfactor.operators import reach
+from rankfactor.operators.communities import communities
 from rankfactor.operators.rating_log import utc_day
 from rankfactor.operators.ordering import top_rows, with_position
 from rankfactor.session import scratch_path, store
@@ -315,3 +316,8 @@ def seed_click_depth(spark: SparkSession, folder: str) -> DataFrame:
 def hubs_and_authorities(spark: SparkSession, folder: str) -> DataFrame:
     """Each page as an authority that good hubs link to and as a hub that links to good authorities."""
     return R.hubs_and_authorities(_edges(spark, folder))
+
+
+def link_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's community: pages that link more among themselves than to the rest."""
+    return communities(_edges(spark, folder))

@@ -145,6 +145,17 @@ SELECT id, list_transform(range(20),
 FROM v
 """
 
+CO_RATED_ITEMS = """
+WITH r AS (SELECT DISTINCT src, dst FROM ratings WHERE src > 0 AND dst IS NOT NULL),
+     n AS (SELECT dst, count(*) AS raters FROM r GROUP BY dst),
+     c AS (SELECT a.dst AS id, b.dst AS neighbor, count(*) AS common
+           FROM r a JOIN r b ON a.src = b.src AND a.dst <> b.dst GROUP BY ALL),
+     s AS (SELECT id, neighbor, common, common / (x.raters + y.raters - common) AS similarity
+           FROM c JOIN n x ON x.dst = id JOIN n y ON y.dst = neighbor),
+     p AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, common DESC, neighbor DESC) AS position FROM s)
+SELECT id, position, neighbor, common, similarity FROM p WHERE position <= 10
+"""
+
 QUERIES = {
     "link_vertices": LINK_VERTICES,
     "out_degrees": OUT_DEGREES,
@@ -163,6 +174,7 @@ QUERIES = {
     "user_rating_stats": USER_RATING_STATS,
     "late_rating_report": LATE_RATING_REPORT,
     "global_mean_baseline": GLOBAL_MEAN_BASELINE,
+    "co_rated_items": CO_RATED_ITEMS,
     "lineitem_ratings": LINEITEM_RATINGS,
     "init_factors": INIT_FACTORS,
 }

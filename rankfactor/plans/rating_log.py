@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankfactor.operators import co_rating
 from rankfactor.operators import rating_log as L
 from rankfactor.plans.jobs import write_deduplicated_log
 from rankfactor.plans.ratings_table import merge_rating_files
@@ -74,3 +75,8 @@ def late_rating_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_item_raters(spark: SparkSession, folder: str) -> DataFrame:
     """Per item: estimated number of distinct raters."""
     return L.approx_raters(_log(spark, folder))
+
+
+def co_rated_items(spark: SparkSession, folder: str) -> DataFrame:
+    """For each item the ten others that most share its raters: people who rated this also rated those."""
+    return co_rating.co_rated_items(_log(spark, folder))
