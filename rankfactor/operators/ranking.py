@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from rankfactor.ledger import StepLedger
 from rankfactor.operators.graph import exchange, folded_transitions, vertices
+from rankfactor.operators.packed import block_count, damped_step, pack_graph, packed_scores, unpacked
 from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, heavy_keys, hot_keys, hot_threshold
 from rankfactor.session import StoredTable, default_partitions, store
 
@@ -187,6 +188,8 @@ def propagate(
         raise ValueError("tol must be >= 0")
     spark = start.sparkSession
     n_parts = partitions or default_partitions(spark)
+    if combine is F.sum and not (message or update or to_dst or to_src):
+        return _propagate_packed(transitions, start, reset_prob, max_iter, tol, partitions, ledger)
     message = message or _default_message
     update = update or _damped_update(reset_prob)
 
@@ -242,6 +245,46 @@ def propagate(
     return Propagation(state.df.select("id", "x"), n, len(trace), total, trace, state)
 
 
+def _propagate_packed(
+    transitions: DataFrame, start: DataFrame, reset_prob: float, max_iter: int, tol: float, partitions: int | None, ledger: StepLedger | None
+) -> Propagation:
+    """:func:`propagate` by the damped recurrence itself, over packed blocks (``operators.packed``)."""
+    seed = F.coalesce("seed", F.lit(False)) if "seed" in start.columns else F.lit(True)
+    begun = store(start.select("id", F.coalesce(F.col("x").cast("double"), F.lit(0.0)).alias("x"), seed.alias("seed")), "start")
+    n, total, shares = begun.df.agg(F.count(F.lit(1)), F.sum("x"), F.count_if("seed")).first()
+    if not shares:
+        return Propagation(begun.df.select("id", "x").limit(0), n, 0, None, [], begun)
+    trace: list[tuple[int, float, float, float]] = []
+    job = f"propagate packed reset_prob={reset_prob}"
+    finished = ledger.last(job) if ledger else None
+    if finished:
+        state, steps = finished
+        trace = [tuple(s) for s in steps]
+        total = trace[-1][2]
+    graph = pack_graph(transitions, begun.df, state.buckets if finished else block_count(start, n, partitions))
+    begun.drop()
+    try:
+        state = state if finished else packed_scores(graph)
+        for step in range(len(trace) + 1, max_iter + 1):
+            if trace and trace[-1][1] < tol:
+                break
+            obs = Observation(f"step{step}")
+            nxt = damped_step(graph, state.df, reset_prob, reset_prob * total / shares)
+            new = store(nxt.observe(obs, F.sum("change").alias("l1"), F.sum("total").alias("total")), "scores", bucket_by="block", buckets=graph.blocks)
+            l1, total = float(obs.get["l1"]), float(obs.get["total"])
+            trace.append((step, l1, total, total / n))
+            if ledger:
+                ledger.finish(job, step, new, trace)
+            state.drop()
+            state = new
+        scores = store(unpacked(graph, state.df), "scores")
+        state.keep_files = state.keep_files or ledger is not None
+        state.drop()
+    finally:
+        graph.drop()
+    return Propagation(scores.df, n, len(trace), total, trace, scores)
+
+
 @dataclass
 class PageRank:
     """``ranks (id, rank)`` sum to 1; ``run`` is the underlying propagation."""
