@@ -177,3 +177,15 @@ def test_start_vectors_of_another_length_fail(spark):
     cells, _ = frames(spark, CELLS, START)
     with pytest.raises(Exception, match="length 2"):
         NMF.nmf(cells, k=2, max_iter=1, init=spark.createDataFrame([(1, [0.1, 0.2, 0.3])], "id long, features array<double>"))
+
+
+def test_error_of_dealt_cells(spark):
+    from rankfactor.operators.scoring import residuals
+
+    cells, start = frames(spark, [*CELLS, CELLS[0], (77, -1, 0.5), (1, -99, 0.5)], START)  # two ids without a vector
+    squares = [r.residual**2 for r in residuals(cells, start, 2).collect()]
+    for size in (NMF.BLOCK_NUMBERS, 1):
+        blocks = NMF.deal_cells(cells, 3, 2, size)
+        assert NMF.block_error(blocks, start) == (len(squares), pytest.approx((sum(squares) / len(squares)) ** 0.5))
+        assert NMF.block_error(blocks, start.limit(0)) == (0, None)
+        blocks.drop()
