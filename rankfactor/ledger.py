@@ -1,8 +1,7 @@
 """Finished steps of a loop, from which a new driver goes on after a stop.
 
-Ranking and training write their state as a table in every step.  With a
-:class:`StepLedger` they also note that table and the figures of the step, so
-that a run which is started again with the same folder takes up the last
+With a :class:`StepLedger` ranking and training write their state as a table in
+every step and note that table and the figures of the step, so that a run which is started again with the same folder takes up the last
 finished step instead of the first.
 """
 

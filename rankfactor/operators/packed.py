@@ -4,7 +4,8 @@ The vertices are dealt into blocks by the hash of their id and numbered within
 them.  A block's scores are one binary value, and so are the links from one
 block to another.  In a step each block adds up what its vertices send to every
 other block, so a vertex gets one number from each block that links to it, and
-neither ids nor links are sorted or moved again.
+neither ids nor links are sorted or moved again.  Blocks also tell each other how
+much their scores changed, so that one Spark job can take several steps.
 
 A block holds up to about ``BLOCK_VERTICES`` vertices and the links that leave
 them; more vertices make more blocks, not larger ones.
@@ -14,10 +15,10 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from typing import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -43,7 +44,11 @@ class PackedGraph:
 
     places: StoredTable  # (id, x, seed, block, slot), bucketed by block
     links: StoredTable  # (block, target, senders, receivers, starts, weights), bucketed by block
-    blocks: int
+    labels: list[int]
+
+    @property
+    def blocks(self) -> int:
+        return len(self.labels)
 
     def drop(self) -> None:
         self.places.drop()
@@ -76,16 +81,24 @@ def pack_graph(transitions: DataFrame, start: DataFrame, blocks: int) -> PackedG
     ends = triplets(transitions.select("src", "dst", "weight").dropna(), places.df.select("id", place), value="place")
     by_block = ends.select("src_place", "dst_place", "weight").groupBy(F.shiftright("src_place", SLOT_BITS).cast("int").alias("block"))
     packed = by_block.applyInArrow(_pack_links, "block int, target int, senders binary, receivers binary, starts binary, weights binary")
-    return PackedGraph(places, store(packed, "packed_links", bucket_by="block", buckets=blocks), blocks)
+    return PackedGraph(places, store(packed, "packed_links", bucket_by="block", buckets=blocks), labels)
 
 
 def _pack_scores(key: tuple, places: pa.Table) -> pa.Table:
     places = places.sort_by("slot")
     seeds = np.packbits(places["seed"].to_numpy())
-    return pa.table({"block": pa.array([key[0].as_py()], pa.int32()), "seeds": [seeds.tobytes()], "x": [places["x"].to_numpy().tobytes()], "change": [0.0], "total": [0.0]})
+    x = places["x"].to_numpy()
+    return _state(key[0].as_py(), seeds.tobytes(), x, math.inf, b"")
+
+
+def _state(block: int, seeds: bytes, x: np.ndarray, change: float, history: bytes) -> pa.Table:
+    return pa.table({"block": pa.array([block], pa.int32()), "seeds": [seeds], "x": [x.tobytes()], "change": [change], "total": [float(x.sum())], "history": [history]})
 
 
-SCORES = "block int, seeds binary, x binary, change double, total double"
+# ``history`` holds the change and total of all vertices before each step of the job that wrote the scores.
+SCORES = "block int, seeds binary, x binary, change double, total double, history binary"
+# A block sends one row to every block, itself included, which also gets the block's scores.
+SENT = f"{SCORES}, reached binary, sums binary"
 
 
 def packed_scores(graph: PackedGraph) -> StoredTable:
@@ -93,42 +106,84 @@ def packed_scores(graph: PackedGraph) -> StoredTable:
     return store(graph.places.df.groupBy("block").applyInArrow(_pack_scores, SCORES), "scores", bucket_by="block", buckets=graph.blocks)
 
 
-def _send(scores: pa.Table, links: pa.Table) -> pa.Table:
-    """What a block's vertices send: for each other block a bit for every vertex that gets something, and the sums."""
-    sent = []
-    for row in links.to_batches(max_chunksize=1) if scores.num_rows else []:
-        x = np.frombuffer(scores["x"][0].as_buffer()) if not sent else x
+def _send(scores: pa.Table, links: pa.Table, labels: list[int]) -> pa.Table:
+    """What a block sends: for each block a bit for every vertex that gets something, the sums, and the block's change and total."""
+    state = scores.to_pylist()[0]
+    x = np.frombuffer(state["x"])
+    sums_to = {}
+    for row in links.to_batches(max_chunksize=1):
         senders, receivers, starts = (np.frombuffer(row[c][0].as_buffer(), np.int32) for c in ("senders", "receivers", "starts"))
         sums = np.add.reduceat(x[senders] * np.frombuffer(row["weights"][0].as_buffer()), starts)
         hit = np.flatnonzero(sums)
         reached = np.zeros(receivers[-1] + 1, bool)
         reached[receivers[hit]] = True
-        sent.append((row["target"][0].as_py(), np.packbits(reached).tobytes(), sums[hit].tobytes()))
-    columns = zip(*sent) if sent else ([], [], [])
-    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()))], ["block", "reached", "sums"])
-
-
-def _receive(kept: float, teleport: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Function that gives the vertices of a block their new scores."""
-
-    def run(scores: pa.Table, sent: pa.Table) -> pa.Table:
-        old = np.frombuffer(scores["x"][0].as_buffer())
-        seeds = scores["seeds"][0].as_buffer()
-        got = np.zeros(len(old))
-        for row in sent.to_batches(max_chunksize=1):
-            reached = np.unpackbits(np.frombuffer(row["reached"][0].as_buffer(), np.uint8))
-            got[np.flatnonzero(reached)] += np.frombuffer(row["sums"][0].as_buffer())
-        new = kept * got + teleport * np.unpackbits(np.frombuffer(seeds, np.uint8), count=len(old))
-        return scores.select(["block", "seeds"]).append_column("x", pa.array([new.tobytes()])).append_column(
-            "change", pa.array([float(np.abs(new - old).sum())])).append_column("total", pa.array([float(new.sum())]))
-
-    return run
-
-
-def damped_step(graph: PackedGraph, scores: DataFrame, reset_prob: float, teleport: float) -> DataFrame:
-    """Scores after one step; ``teleport`` is the share of each vertex whose ``seed`` is true."""
-    sent = scores.groupBy("block").cogroup(graph.links.df.groupBy("block")).applyInArrow(_send, "block int, reached binary, sums binary")
-    return scores.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(_receive(1.0 - reset_prob, teleport), SCORES)
+        sums_to[row["target"][0].as_py()] = (np.packbits(reached).tobytes(), sums[hit].tobytes())
+    kept = (state["seeds"], state["x"], state["history"])
+    rows = []
+    for label in labels:
+        seeds, old, history = kept if label == state["block"] else (None, None, None)
+        rows.append((label, seeds, old, state["change"], state["total"], history, *sums_to.get(label, (None, None))))
+    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.float64(), pa.float64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], [*scores.column_names, "reached", "sums"])
+
+
+def _receive(sent: pa.Table, kept: float, teleport: float, tol: float) -> pa.Table | None:
+    """New scores of a block; the old ones if the step before changed all scores by less than ``tol`` together."""
+    own = sent.filter(pc.is_valid(sent["x"]))
+    if not own.num_rows:
+        return None  # a label without vertices
+    # Exact sums do not depend on the order of the rows, so that all blocks stop at the same step.
+    change, total = math.fsum(sent["change"].to_pylist()), math.fsum(sent["total"].to_pylist())
+    if change < tol:
+        return own.select(["block", "seeds", "x", "change", "total", "history"])
+    state = own.to_pylist()[0]
+    history = state["history"] + np.array([change, total]).tobytes()
+    first = np.frombuffer(history)[1]
+    old = np.frombuffer(state["x"])
+    got = np.zeros(len(old))
+    for row in sent.filter(pc.is_valid(sent["sums"])).to_batches(max_chunksize=1):
+        reached = np.unpackbits(np.frombuffer(row["reached"][0].as_buffer(), np.uint8))
+        got[np.flatnonzero(reached)] += np.frombuffer(row["sums"][0].as_buffer())
+    share = teleport * (total / first) if first else 0.0
+    new = kept * got + share * np.unpackbits(np.frombuffer(state["seeds"], np.uint8), count=len(old))
+    return _state(state["block"], state["seeds"], new, float(np.abs(new - old).sum()), history)
+
+
+def damped_step(graph: PackedGraph, scores: DataFrame, reset_prob: float, teleport: float, tol: float = 0.0, steps: int = 1) -> DataFrame:
+    """Scores after one step or, in the same job, after several.
+
+    ``teleport`` is the share of each vertex whose ``seed`` is true in the first step;
+    in later ones it follows the total of the scores.  Blocks send their change and
+    total along, so steps after the first that changes less than ``tol`` do nothing.
+    """
+    labels, kept = graph.labels, 1.0 - reset_prob
+    empty = pa.table({"block": pa.array([], pa.int32())} | {c: pa.array([], pa.binary()) for c in ("seeds", "x")}
+                     | {c: pa.array([], pa.float64()) for c in ("change", "total")} | {"history": pa.array([], pa.binary())})
+    nothing = empty.append_column("reached", pa.array([], pa.binary())).append_column("sums", pa.array([], pa.binary()))
+
+    def begin(scores: pa.Table, links: pa.Table) -> pa.Table:
+        return _send(scores, links, labels) if scores.num_rows else nothing
+
+    def go_on(sent: pa.Table, links: pa.Table) -> pa.Table:
+        new = _receive(sent, kept, teleport, tol) if sent.num_rows else None
+        return nothing if new is None else _send(new, links, labels)
+
+    def end(sent: pa.Table) -> pa.Table:
+        new = _receive(sent, kept, teleport, tol)
+        return empty if new is None else new
+
+    links = graph.links.df
+    sent = scores.withColumn("history", F.lit(b"")).groupBy("block").cogroup(links.groupBy("block")).applyInArrow(begin, SENT)
+    for _ in range(steps - 1):
+        sent = sent.groupBy("block").cogroup(links.groupBy("block")).applyInArrow(go_on, SENT)
+    return sent.repartition(graph.blocks, "block").groupBy("block").applyInArrow(end, SCORES)
+
+
+def steps_taken(scores: DataFrame) -> list[tuple[float, float]]:
+    """Change and total of all vertices after each step of the job that wrote ``scores``."""
+    rows = scores.select("change", "total", "history").collect()  # one row for each block
+    before = np.frombuffer(rows[0]["history"]).reshape(-1, 2)[1:].tolist()
+    return [*map(tuple, before), (math.fsum(r["change"] for r in rows), math.fsum(r["total"] for r in rows))]
 
 
 def unpacked(graph: PackedGraph, scores: DataFrame) -> DataFrame:

@@ -39,13 +39,16 @@ from pyspark.sql import functions as F
 
 from rankfactor.ledger import StepLedger
 from rankfactor.operators.graph import exchange, folded_transitions, vertices
-from rankfactor.operators.packed import block_count, damped_step, pack_graph, packed_scores, unpacked
+from rankfactor.operators.packed import block_count, damped_step, pack_graph, packed_scores, steps_taken, unpacked
 from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, heavy_keys, hot_keys, hot_threshold
 from rankfactor.session import StoredTable, default_partitions, store
 
 MessageFn = Callable[[Column, Column], Column]
 UpdateFn = Callable[[Column, Column, Column], Column]
 
+# Steps of the damped recurrence between two writes of the scores; with a ledger each step is written.
+STEPS_PER_JOB = 10
+
 
 class RankLostError(ArithmeticError):
     """The score vector's total reached zero, so ranks cannot be normalized."""
@@ -267,16 +270,13 @@ def _propagate_packed(
     begun.drop()
     try:
         state = state if finished else packed_scores(graph)
-        for step in range(len(trace) + 1, max_iter + 1):
-            if trace and trace[-1][1] < tol:
-                break
-            obs = Observation(f"step{step}")
-            nxt = damped_step(graph, state.df, reset_prob, reset_prob * total / shares)
-            new = store(nxt.observe(obs, F.sum("change").alias("l1"), F.sum("total").alias("total")), "scores", bucket_by="block", buckets=graph.blocks)
-            l1, total = float(obs.get["l1"]), float(obs.get["total"])
-            trace.append((step, l1, total, total / n))
+        while len(trace) < max_iter and not (trace and trace[-1][1] < tol):
+            steps = 1 if ledger else min(STEPS_PER_JOB, max_iter - len(trace))
+            new = store(damped_step(graph, state.df, reset_prob, reset_prob * total / shares, tol, steps), "scores", bucket_by="block", buckets=graph.blocks)
+            for l1, total in steps_taken(new.df):
+                trace.append((len(trace) + 1, l1, total, total / n))
             if ledger:
-                ledger.finish(job, step, new, trace)
+                ledger.finish(job, len(trace), new, trace)
             state.drop()
             state = new
         scores = store(unpacked(graph, state.df), "scores")

@@ -33,3 +33,23 @@ def test_a_step_moves_neither_links_nor_scores(spark):
     assert step.agg(F.sum("total")).first()[0] == pytest.approx(50)
     scores.drop()
     graph.drop()
+
+
+def test_one_job_takes_several_steps_and_stops_where_single_steps_do(spark):
+    links = spark.createDataFrame([(i, (7 * i + i * i * j) % 40) for i in range(30) for j in range(3)], "src long, dst long")
+    start = spark.range(45).select("id", F.lit(1.0).alias("x"), (F.col("id") % 4 > 0).alias("seed"))
+    graph = packed.pack_graph(folded_transitions(links), start, 3)
+    began = state = packed.packed_scores(graph)
+    shares = start.filter("seed").count()
+    total, single = 45.0, []
+    for _ in range(4):
+        state = packed.store(packed.damped_step(graph, state.df, 0.15, 0.15 * total / shares), "scores", bucket_by="block", buckets=3)
+        single += packed.steps_taken(state.df)
+        total = single[-1][1]
+    tol = (single[2][0] + single[3][0]) / 2  # only the fourth step changes less
+    assert min(change for change, _ in single[:3]) > tol
+    together = packed.damped_step(graph, began.df, 0.15, 0.15 * 45 / shares, tol, 6)
+    assert [x for step in packed.steps_taken(together) for x in step] == pytest.approx([x for step in single for x in step], rel=1e-12)
+    scores, want = (dict(packed.unpacked(graph, s).collect()) for s in (together, state.df))
+    assert scores == pytest.approx(want, abs=1e-14)
+    graph.drop()
