@@ -84,6 +84,15 @@ def pack_graph(transitions: DataFrame, start: DataFrame, blocks: int) -> PackedG
     return PackedGraph(places, store(packed, "packed_links", bucket_by="block", buckets=blocks), labels)
 
 
+def _to_bytes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then their second bytes and so on, which compresses better."""
+    return numbers.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _to_numbers(data: bytes | pa.Buffer) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(np.float64).ravel()
+
+
 def _pack_scores(key: tuple, places: pa.Table) -> pa.Table:
     places = places.sort_by("slot")
     seeds = np.packbits(places["seed"].to_numpy())
@@ -92,7 +101,7 @@ def _pack_scores(key: tuple, places: pa.Table) -> pa.Table:
 
 
 def _state(block: int, seeds: bytes, x: np.ndarray, change: float, history: bytes) -> pa.Table:
-    return pa.table({"block": pa.array([block], pa.int32()), "seeds": [seeds], "x": [x.tobytes()], "change": [change], "total": [float(x.sum())], "history": [history]})
+    return pa.table({"block": pa.array([block], pa.int32()), "seeds": [seeds], "x": [_to_bytes(x)], "change": [change], "total": [float(x.sum())], "history": [history]})
 
 
 # ``history`` holds the change and total of all vertices before each step of the job that wrote the scores.
@@ -109,7 +118,7 @@ def packed_scores(graph: PackedGraph) -> StoredTable:
 def _send(scores: pa.Table, links: pa.Table, labels: list[int]) -> pa.Table:
     """What a block sends: for each block a bit for every vertex that gets something, the sums, and the block's change and total."""
     state = scores.to_pylist()[0]
-    x = np.frombuffer(state["x"])
+    x = _to_numbers(state["x"])
     sums_to = {}
     for row in links.to_batches(max_chunksize=1):
         senders, receivers, starts = (np.frombuffer(row[c][0].as_buffer(), np.int32) for c in ("senders", "receivers", "starts"))
@@ -117,7 +126,7 @@ def _send(scores: pa.Table, links: pa.Table, labels: list[int]) -> pa.Table:
         hit = np.flatnonzero(sums)
         reached = np.zeros(receivers[-1] + 1, bool)
         reached[receivers[hit]] = True
-        sums_to[row["target"][0].as_py()] = (np.packbits(reached).tobytes(), sums[hit].tobytes())
+        sums_to[row["target"][0].as_py()] = (np.packbits(reached).tobytes(), _to_bytes(sums[hit]))
     kept = (state["seeds"], state["x"], state["history"])
     rows = []
     for label in labels:
@@ -139,11 +148,11 @@ def _receive(sent: pa.Table, kept: float, teleport: float, tol: float) -> pa.Tab
     state = own.to_pylist()[0]
     history = state["history"] + np.array([change, total]).tobytes()
     first = np.frombuffer(history)[1]
-    old = np.frombuffer(state["x"])
+    old = _to_numbers(state["x"])
     got = np.zeros(len(old))
     for row in sent.filter(pc.is_valid(sent["sums"])).to_batches(max_chunksize=1):
         reached = np.unpackbits(np.frombuffer(row["reached"][0].as_buffer(), np.uint8))
-        got[np.flatnonzero(reached)] += np.frombuffer(row["sums"][0].as_buffer())
+        got[np.flatnonzero(reached)] += _to_numbers(row["sums"][0].as_buffer())
     share = teleport * (total / first) if first else 0.0
     new = kept * got + share * np.unpackbits(np.frombuffer(state["seeds"], np.uint8), count=len(old))
     return _state(state["block"], state["seeds"], new, float(np.abs(new - old).sum()), history)
@@ -166,7 +175,10 @@ def damped_step(graph: PackedGraph, scores: DataFrame, reset_prob: float, telepo
 
     def go_on(sent: pa.Table, links: pa.Table) -> pa.Table:
         new = _receive(sent, kept, teleport, tol) if sent.num_rows else None
-        return nothing if new is None else _send(new, links, labels)
+        if new is None:
+            return nothing
+        settled = math.fsum(sent["change"].to_pylist()) < tol
+        return _send(new, links.slice(0, 0) if settled else links, labels)
 
     def end(sent: pa.Table) -> pa.Table:
         new = _receive(sent, kept, teleport, tol)
@@ -191,7 +203,7 @@ def unpacked(graph: PackedGraph, scores: DataFrame) -> DataFrame:
     places = graph.places.df.select("block", "slot", "id")
 
     def run(places: pa.Table, scores: pa.Table) -> pa.Table:
-        x = np.frombuffer(scores["x"][0].as_buffer())
+        x = _to_numbers(scores["x"][0].as_buffer())
         return pa.table({"id": places["id"], "x": x[places["slot"].to_numpy()]})
 
     kind = places.schema["id"].dataType.simpleString()

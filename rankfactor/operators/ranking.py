@@ -260,7 +260,7 @@ def _propagate_packed(
     if not shares:
         return Propagation(begun.df.select("id", "x").limit(0), n, 0, None, [], begun)
     trace: list[tuple[int, float, float, float]] = []
-    job = f"propagate packed reset_prob={reset_prob}"
+    job = f"propagate in blocks reset_prob={reset_prob}"
     finished = ledger.last(job) if ledger else None
     if finished:
         state, steps = finished
