@@ -28,6 +28,8 @@ from rankfactor.session import StoredTable, default_partitions, store
 
 BLOCK_VERTICES = 1 << 20
 SLOT_BITS = 32
+# Factors of one step that differ by less, as a share of what the step takes away, count as equal.
+ROUNDING = 1e-12
 
 
 def block_count(start: DataFrame, vertices: int, partitions: int | None = None, block_vertices: int = BLOCK_VERTICES) -> int:
@@ -108,15 +110,24 @@ def _pack_scores(key: tuple, places: pa.Table) -> pa.Table:
     places = places.sort_by("slot")
     seeds = np.packbits(places["seed"].to_numpy())
     x = places["x"].to_numpy()
-    return _state(key[0].as_py(), seeds.tobytes(), x, math.inf, b"")
+    return _state(key[0].as_py(), seeds.tobytes(), x, math.inf, (0.0, math.inf), b"")
 
 
-def _state(block: int, seeds: bytes, x: np.ndarray, change: float, history: bytes) -> pa.Table:
-    return pa.table({"block": pa.array([block], pa.int32()), "seeds": [seeds], "x": [_to_bytes(x)], "change": [change], "total": [float(x.sum())], "history": [history]})
+def _state(block: int, seeds: bytes, x: np.ndarray, change: float, ratios: tuple[float, float], history: bytes) -> pa.Table:
+    return pa.table({"block": pa.array([block], pa.int32()), "seeds": [seeds], "x": [_to_bytes(x)], "change": [change], "total": [float(x.sum())],
+                     "least_ratio": [ratios[0]], "most_ratio": [ratios[1]], "history": [history]})
+
+
+def _ratios(new: np.ndarray, old: np.ndarray) -> tuple[float, float]:
+    """The least and the greatest factor between the old and new scores; scores that stay 0 do not count."""
+    if (old < 0).any() or new[old == 0].any():
+        return 0.0, math.inf
+    factors = new[old > 0] / old[old > 0]
+    return float(factors.min(initial=math.inf)), float(factors.max(initial=0.0))
 
 
 # ``history`` holds the change and total of all vertices before each step of the job that wrote the scores.
-SCORES = "block int, seeds binary, x binary, change double, total double, history binary"
+SCORES = "block int, seeds binary, x binary, change double, total double, least_ratio double, most_ratio double, history binary"
 # A block sends one row to every block, itself included, which also gets the block's scores.
 SENT = f"{SCORES}, reached binary, sums binary"
 
@@ -142,8 +153,9 @@ def _send(scores: pa.Table, links: pa.Table, labels: list[int]) -> pa.Table:
     rows = []
     for label in labels:
         seeds, old, history = kept if label == state["block"] else (None, None, None)
-        rows.append((label, seeds, old, state["change"], state["total"], history, *sums_to.get(label, (None, None))))
-    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.float64(), pa.float64(), pa.binary(), pa.binary(), pa.binary())
+        figures = (state[c] for c in ("change", "total", "least_ratio", "most_ratio"))
+        rows.append((label, seeds, old, *figures, history, *sums_to.get(label, (None, None))))
+    kinds = (pa.int32(), pa.binary(), pa.binary(), *[pa.float64()] * 4, pa.binary(), pa.binary(), pa.binary())
     return pa.table([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], [*scores.column_names, "reached", "sums"])
 
 
@@ -155,7 +167,7 @@ def _receive(sent: pa.Table, kept: float, teleport: float, tol: float) -> pa.Tab
     # Exact sums do not depend on the order of the rows, so that all blocks stop at the same step.
     change, total = math.fsum(sent["change"].to_pylist()), math.fsum(sent["total"].to_pylist())
     if change < tol:
-        return own.select(["block", "seeds", "x", "change", "total", "history"])
+        return own.drop_columns(["reached", "sums"])
     state = own.to_pylist()[0]
     history = state["history"] + np.array([change, total]).tobytes()
     first = np.frombuffer(history)[1]
@@ -166,7 +178,7 @@ def _receive(sent: pa.Table, kept: float, teleport: float, tol: float) -> pa.Tab
         got[np.flatnonzero(reached)] += _to_numbers(row["sums"][0].as_buffer())
     share = teleport * (total / first) if first else 0.0
     new = kept * got + share * np.unpackbits(np.frombuffer(state["seeds"], np.uint8), count=len(old))
-    return _state(state["block"], state["seeds"], new, float(np.abs(new - old).sum()), history)
+    return _state(state["block"], state["seeds"], new, float(np.abs(new - old).sum()), _ratios(new, old), history)
 
 
 def damped_step(graph: PackedGraph, scores: DataFrame, reset_prob: float, teleport: float, tol: float = 0.0, steps: int = 1) -> DataFrame:
@@ -178,7 +190,7 @@ def damped_step(graph: PackedGraph, scores: DataFrame, reset_prob: float, telepo
     """
     labels, kept = graph.labels, 1.0 - reset_prob
     empty = pa.table({"block": pa.array([], pa.int32())} | {c: pa.array([], pa.binary()) for c in ("seeds", "x")}
-                     | {c: pa.array([], pa.float64()) for c in ("change", "total")} | {"history": pa.array([], pa.binary())})
+                     | {c: pa.array([], pa.float64()) for c in ("change", "total", "least_ratio", "most_ratio")} | {"history": pa.array([], pa.binary())})
     nothing = empty.append_column("reached", pa.array([], pa.binary())).append_column("sums", pa.array([], pa.binary()))
 
     def begin(scores: pa.Table, links: pa.Table) -> pa.Table:
@@ -209,6 +221,16 @@ def steps_taken(scores: DataFrame) -> list[tuple[float, float]]:
     return [*map(tuple, before), (math.fsum(r["change"] for r in rows), math.fsum(r["total"] for r in rows))]
 
 
+def only_scaled(scores: DataFrame, factor: float) -> bool:
+    """Whether the last step multiplied all scores by ``factor``, but for rounding.
+
+    Then every later step does the same: a step is linear and its weights are not
+    negative, so bounds on the factors of one step hold for the next one too.
+    """
+    least, most = scores.agg(F.min("least_ratio"), F.max("most_ratio")).first()
+    return 0 < least <= most and most - least <= ROUNDING * abs(1 - factor)
+
+
 def unpacked(graph: PackedGraph, scores: DataFrame) -> DataFrame:
     """``(id, x)`` for every vertex."""
     places = graph.places.df.select("block", "slot", "id")

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from rankfactor.ledger import StepLedger
 from rankfactor.operators.graph import exchange, folded_transitions, vertices
-from rankfactor.operators.packed import block_count, damped_step, pack_graph, packed_scores, steps_taken, unpacked
+from rankfactor.operators.packed import ROUNDING, block_count, damped_step, only_scaled, pack_graph, packed_scores, steps_taken, unpacked
 from rankfactor.operators.skew import MIN_HOT_ROWS, flag_hot, heavy_keys, hot_keys, hot_threshold
 from rankfactor.session import StoredTable, default_partitions, store
 
@@ -260,7 +260,7 @@ def _propagate_packed(
     if not shares:
         return Propagation(begun.df.select("id", "x").limit(0), n, 0, None, [], begun)
     trace: list[tuple[int, float, float, float]] = []
-    job = f"propagate in blocks reset_prob={reset_prob}"
+    job = f"propagate in blocks with ratios reset_prob={reset_prob}"
     finished = ledger.last(job) if ledger else None
     if finished:
         state, steps = finished
@@ -268,6 +268,7 @@ def _propagate_packed(
         total = trace[-1][2]
     graph = pack_graph(transitions, begun.df, state.buckets if finished else block_count(start, n, partitions))
     begun.drop()
+    scale = 1.0
     try:
         state = state if finished else packed_scores(graph)
         while len(trace) < max_iter and not (trace and trace[-1][1] < tol):
@@ -279,7 +280,16 @@ def _propagate_packed(
                 ledger.finish(job, len(trace), new, trace)
             state.drop()
             state = new
-        scores = store(unpacked(graph, state.df), "scores")
+            totals = [t for _, _, t, _ in trace[-3:]]
+            factors = [b / a for a, b in zip(totals, totals[1:]) if a]
+            if len(factors) == 2 and abs(factors[1] - factors[0]) <= ROUNDING and only_scaled(state.df, factors[1]):
+                # No later step needs the links: each multiplies scores, change and total by the same factor.
+                while len(trace) < max_iter and trace[-1][1] >= tol:
+                    step, l1, total, _ = trace[-1]
+                    scale, total = scale * factors[1], total * factors[1]
+                    trace.append((step + 1, l1 * factors[1], total, total / n))
+                break
+        scores = store(unpacked(graph, state.df).select("id", (F.col("x") * scale).alias("x")), "scores")
         state.keep_files = state.keep_files or ledger is not None
         state.drop()
     finally:

@@ -53,3 +53,20 @@ def test_one_job_takes_several_steps_and_stops_where_single_steps_do(spark):
     scores, want = (dict(packed.unpacked(graph, s).collect()) for s in (together, state.df))
     assert scores == pytest.approx(want, abs=1e-14)
     graph.drop()
+
+
+def test_steps_that_only_scale_the_scores_need_no_more_jobs(spark, monkeypatch):
+    # Every page links to three others and to one of the pages without links, so all scores soon shrink alike.
+    links = [(i, (5 * i + j * j + 1) % 30) for i in range(30) for j in range(3)] + [(i, 100 + i % 6) for i in range(30)]
+    weights = folded_transitions(spark.createDataFrame(links, "src long, dst long"))
+    start = spark.createDataFrame([(i, 1.0) for i in {x for link in links for x in link}], "id long, x double")
+    jobs = []
+    taken = ranking.damped_step
+    monkeypatch.setattr(ranking, "damped_step", lambda *a: jobs.append(a[-1]) or taken(*a))
+    few = ranking.propagate(weights, start, max_iter=90, tol=1e-6, partitions=3)
+    assert sum(jobs) < few.steps < 90
+    monkeypatch.setattr(ranking, "only_scaled", lambda *a: False)
+    all_steps = ranking.propagate(weights, start, max_iter=90, tol=1e-6, partitions=3)
+    assert few.steps == all_steps.steps
+    assert dict(few.scores.collect()) == pytest.approx(dict(all_steps.scores.collect()), rel=1e-10, abs=0)
+    assert [x for step in few.trace for x in step] == pytest.approx([x for step in all_steps.trace for x in step], rel=1e-10, abs=0)
